@@ -12,7 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.operators import checks, models, profiles, reports
-from ordermart.session import read_table
+from ordermart.plans import loader, marts, refresh
+from ordermart.plans.publish import SnapshotStore
+from ordermart.sources import load_log, snapshots
+from ordermart.session import new_run_folder, read_table
 
 
 def raw_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -212,3 +215,93 @@ def verify_week_detail(spark: SparkSession, folder: str) -> DataFrame:
 
 def verify_missing_contacts(spark: SparkSession, folder: str) -> DataFrame:
     return reports.verify_missing_contacts(_models(spark, folder).dim_customer)
+
+
+# ---- snapshot files and the loader -------------------------------------------
+
+def snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered snapshot files (file_name, delivered_at, content bytes)."""
+    return read_table(spark, folder, "snapshot_files")
+
+
+def snapshot_validate(spark: SparkSession, folder: str) -> DataFrame:
+    return snapshots.snapshot_validate(snapshot_files(spark, folder))
+
+
+def source_fingerprint(spark: SparkSession, folder: str) -> DataFrame:
+    return snapshots.source_fingerprint(snapshot_files(spark, folder))
+
+
+def repeated_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
+    return snapshots.repeated_snapshot_files(snapshot_files(spark, folder))
+
+
+def csv_strict_scan(spark: SparkSession, folder: str) -> DataFrame:
+    return snapshots.csv_strict_scan(snapshot_files(spark, folder))
+
+
+def load_gate(spark: SparkSession, folder: str) -> DataFrame:
+    return load_log.load_gate(read_table(spark, folder, "load_attempts"),
+                              read_table(spark, folder, "copy_results"))
+
+
+def load_attempt_report(spark: SparkSession, folder: str) -> DataFrame:
+    return load_log.load_attempt_report(read_table(spark, folder, "load_attempts"),
+                                        read_table(spark, folder, "copy_results"),
+                                        snapshot_files(spark, folder))
+
+
+def snapshot_validate_only(spark: SparkSession, folder: str) -> DataFrame:
+    return loader.validate_only(snapshot_files(spark, folder))
+
+
+def _new_store(spark: SparkSession, job: str) -> SnapshotStore:
+    return SnapshotStore(spark, new_run_folder(spark, job))
+
+
+def snapshot_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every delivery into a new store; one report row per file."""
+    return loader.load_snapshots(spark, snapshot_files(spark, folder), _new_store(spark, "snapshot_load"))
+
+
+def snapshot_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """The published raw table after loading every delivery in order."""
+    store = _new_store(spark, "snapshot_publish")
+    loader.load_snapshots(spark, snapshot_files(spark, folder), store)
+    return store.read_current()
+
+
+def snapshot_load_restart(spark: SparkSession, folder: str) -> DataFrame:
+    """Stop the loader at several points, restart it each time, and return the
+    published raw table after the final, uninterrupted run."""
+    files = snapshot_files(spark, folder)
+    store = _new_store(spark, "snapshot_load_restart")
+    last = files.count() - 1
+    for stop_at in (("staged", 0), ("gated", last), ("published", last), ("recorded", 0)):
+        try:
+            loader.load_snapshots(spark, files, store, stop_at=stop_at)
+        except loader.LoadInterrupted:
+            pass
+    loader.load_snapshots(spark, files, store)
+    return store.read_current()
+
+
+# ---- mart builds -------------------------------------------------------------
+
+def mart_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild the star schema from the raw snapshot; rows per object."""
+    return marts.mart_build(spark, raw_orders(spark, folder), new_run_folder(spark, "mart_build")).report
+
+
+def quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """All 65 data checks, run on the tables of a fresh build."""
+    build = marts.mart_build(spark, raw_orders(spark, folder), new_run_folder(spark, "quality_report"))
+    return checks.quality_report(build.models)
+
+
+def nightly_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Load deliveries, rebuild and check the marts, serve the weekly table."""
+    run = new_run_folder(spark, "nightly_refresh")
+    done = refresh.nightly_refresh(spark, snapshot_files(spark, folder),
+                                   SnapshotStore(spark, f"{run}/store"), f"{run}/marts")
+    return done.weekly
