@@ -16,6 +16,8 @@ from ordermart.plans import loader, marts, refresh
 from ordermart.plans.publish import SnapshotStore
 from ordermart.sources import load_log, snapshots
 from ordermart.session import new_run_folder, read_table
+from ordermart.streaming import file_watch
+from ordermart.streaming import weekly as weekly_stream
 
 
 def raw_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -305,3 +307,24 @@ def nightly_refresh(spark: SparkSession, folder: str) -> DataFrame:
     done = refresh.nightly_refresh(spark, snapshot_files(spark, folder),
                                    SnapshotStore(spark, f"{run}/store"), f"{run}/marts")
     return done.weekly
+
+
+# ---- streams -----------------------------------------------------------------
+
+def weekly_top_sellers_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the raw order rows into the incrementally kept weekly table and
+    return the table once all available input is processed."""
+    state = weekly_stream.WeeklyTopSellerState(spark, new_run_folder(spark, "weekly_top_sellers_stream"))
+    query = weekly_stream.start_weekly_stream(spark, folder, state)
+    query.awaitTermination()
+    return state.table()
+
+
+def snapshot_file_watch(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the delivered snapshot files through the loader and return the
+    published raw table once every available file is processed."""
+    run = new_run_folder(spark, "snapshot_file_watch")
+    store = SnapshotStore(spark, f"{run}/store")
+    query = file_watch.start_file_watch(spark, folder, store, f"{run}/checkpoint")
+    query.awaitTermination()
+    return store.read_current()

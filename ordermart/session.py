@@ -53,6 +53,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def stream_reader(spark: SparkSession, folder: str, name: str, schema) -> tuple:
+    """A stream reader and path for the Parquet table ``<folder>/<name>.parquet``.
+
+    A table stored as a folder of part files is watched directly; a table
+    stored as one file is watched through its parent folder, filtered to
+    that file name, so further deliveries can land beside it.
+    """
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    reader = spark.readStream.schema(schema)
+    if Files(spark).is_dir(path):
+        return reader, path
+    return reader.option("pathGlobFilter", f"{name}*.parquet"), folder.rstrip("/")
+
+
 class Files:
     """Hadoop file-system operations for small markers and folder moves.
 
@@ -72,6 +86,9 @@ class Files:
     def exists(self, path: str) -> bool:
         return bool(self._fs(path).exists(self._path(path)))
 
+    def is_dir(self, path: str) -> bool:
+        return self.exists(path) and bool(self._fs(path).getFileStatus(self._path(path)).isDirectory())
+
     def list_names(self, folder: str) -> list[str]:
         if not self.exists(folder):
             return []
