@@ -188,6 +188,10 @@ def profile_top_seller_weeks(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.profile_top_seller_weeks(raw_orders(spark, folder))
 
 
+def snapshot_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.snapshot_profile(raw_orders(spark, folder), snapshot_files(spark, folder))
+
+
 def contact_defect_counts(spark: SparkSession, folder: str) -> DataFrame:
     m = _models(spark, folder)
     return profiles.contact_defect_counts(m.raw, m.dim_customer)

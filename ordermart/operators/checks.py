@@ -54,6 +54,19 @@ RELATIONSHIPS = (
 
 MONEY_TOLERANCE = "0.01"
 
+# Reference SQL (DuckDB, over ``order_rows``) for the raw contract check.
+RAW_CONTRACT_VIOLATIONS_SQL = """
+SELECT *
+FROM order_rows
+WHERE NOT coalesce(regexp_full_match(customer_id, '[0-9]+'), false)
+   OR NOT coalesce(regexp_full_match(order_id, '[0-9]+'), false)
+   OR coalesce(trim(customer_name, ' '), '') = ''
+   OR NOT coalesce(regexp_full_match(order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}'), false)
+   OR try_strptime(order_date, '%Y-%m-%d') IS NULL
+   OR NOT coalesce(regexp_full_match(order_total, '[0-9]+([.][0-9]{1,2})?'), false)
+   OR try_cast(order_total AS DECIMAL(18, 2)) IS NULL
+"""
+
 
 def relation(m: Models, name: str) -> DataFrame:
     return m.raw if name == "order_rows" else getattr(m, name)

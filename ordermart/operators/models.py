@@ -174,6 +174,20 @@ def agg_weekly_product(fct_items: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+# Reference SQL (DuckDB, over ``order_rows``) for the order-date to week map.
+ORDER_WEEKS_SQL = """
+WITH d AS (
+  SELECT CASE WHEN regexp_full_match(order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+              THEN try_strptime(order_date, '%Y-%m-%d')::DATE END AS order_date
+  FROM order_rows)
+SELECT order_date, (order_date - CAST(isodow(order_date) - 1 AS INTEGER))::DATE AS week_start,
+       count(*) AS orders
+FROM d
+WHERE order_date IS NOT NULL
+GROUP BY order_date
+"""
+
+
 def order_weeks(stg: DataFrame) -> DataFrame:
     """Each distinct order date with its Monday week start and its row count."""
     return (stg.where(F.col("order_date").isNotNull())

@@ -8,6 +8,36 @@ from pyspark.sql import functions as F
 from ordermart.sources.snapshots import source_fingerprint
 
 
+# Reference SQL (DuckDB, over ``load_attempts`` and ``copy_results``).
+LOAD_GATE_SQL = """
+WITH a AS (SELECT DISTINCT * FROM load_attempts),
+r AS (
+  SELECT attempt_id, count(*) AS results, sum(rows_loaded) AS rows_loaded,
+         CASE WHEN count(*) = count(errors_seen) THEN sum(errors_seen) END AS errors,
+         bool_and(coalesce(status = 'LOADED' AND errors_seen = 0, false)) AS clean
+  FROM (SELECT DISTINCT * FROM copy_results)
+  GROUP BY attempt_id)
+SELECT a.attempt_id, a.expected_rows, coalesce(r.results, 0)::BIGINT AS results,
+       r.rows_loaded::BIGINT AS rows_loaded, r.errors::BIGINT AS errors,
+       coalesce(a.mode = 'load' AND a.raised_error IS NULL AND a.expected_rows IS NOT NULL
+                AND coalesce(r.results, 0) >= 1 AND r.clean
+                AND r.rows_loaded = a.expected_rows AND a.candidate_rows = a.expected_rows,
+                false) AS ok
+FROM a LEFT JOIN r USING (attempt_id)
+"""
+
+LOAD_ATTEMPT_REPORT_SQL = """
+WITH g AS (""" + LOAD_GATE_SQL + """),
+a AS (SELECT DISTINCT * FROM load_attempts),
+f AS (SELECT file_name, sha256(content) AS sha256 FROM snapshot_files)
+SELECT a.attempt_id, a.file_name, a.mode, timezone('UTC', a.requested_at) AS requested_at,
+       f.sha256, a.expected_rows AS source_rows,
+       CASE WHEN g.ok THEN a.candidate_rows END AS rows_loaded,
+       coalesce(g.ok, false) AS published
+FROM a LEFT JOIN g USING (attempt_id) LEFT JOIN f USING (file_name)
+"""
+
+
 def load_gate(attempts: DataFrame, results: DataFrame) -> DataFrame:
     """Whether each logged attempt's candidate could be published.
 

@@ -33,6 +33,26 @@ RECORD_PATTERN = f"{_FIELD}(?:,{_FIELD})*+(?:\\r\\n|\\n|\\r|\\z)"
 # One field followed by its comma (a comma is appended to every record).
 FIELD_PATTERN = f'(?:{_QUOTED}|[^",][^,]*+|),'
 
+# Reference SQL (DuckDB, over ``snapshot_files``) for the byte-level jobs.
+SOURCE_FINGERPRINT_SQL = """
+SELECT file_name, timezone('UTC', delivered_at) AS delivered_at,
+       octet_length(content) AS bytes, sha256(content) AS sha256
+FROM snapshot_files
+"""
+
+REPEATED_SNAPSHOT_FILES_SQL = """
+WITH f AS (
+  SELECT file_name, delivered_at, sha256(content) AS sha256, octet_length(content) AS bytes
+  FROM snapshot_files),
+r AS (
+  SELECT file_name, sha256,
+         first_value(file_name) OVER (PARTITION BY sha256, bytes
+                                      ORDER BY delivered_at, file_name) AS first_file_name,
+         row_number() OVER (PARTITION BY sha256, bytes ORDER BY delivered_at, file_name) AS k
+  FROM f)
+SELECT file_name, first_file_name, sha256 FROM r WHERE k > 1
+"""
+
 VALIDATION_RULES = ("encoding", "header", "field_count", "items_json", "items_array", "no_records")
 
 
