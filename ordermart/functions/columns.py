@@ -6,7 +6,7 @@ code generation and never leaves the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.schema import (
@@ -104,22 +104,48 @@ def top_seller_flag(measure: Column | str, group: Column | str | list) -> Column
     return F.when(m == best, F.lit(1)).otherwise(F.lit(0))
 
 
+def items_json_sentinel(c: Column | str) -> Column:
+    """The text wrapped as ``[<text>\n,<hash of text>]`` and parsed.
+
+    Spark's parser stops after the first value, so the item text is parsed as
+    the first element of a two-element array whose second element is a hash
+    of the text itself: trailing text shifts or breaks that second element.
+    Use with :func:`items_from_sentinel`.
+    """
+    text = _col(c)
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("\n,"), F.xxhash64(text).cast("string"),
+                                     F.lit("]")))
+
+
+def items_from_sentinel(wrapped: Column | str, text: Column | str) -> Column:
+    """The parsed item JSON from :func:`items_json_sentinel`, or NULL when the
+    text was not exactly one JSON value."""
+    w = _col(wrapped)
+    intact = (F.try_variant_get(w, "$[2]", "variant").isNull()
+              & (F.try_variant_get(w, "$[1]", "bigint") == F.xxhash64(_col(text))))
+    return F.when(F.coalesce(intact, F.lit(False)), F.try_variant_get(w, "$[0]", "variant"))
+
+
 def parse_items(c: Column | str) -> Column:
     """Parse item JSON text into a variant, strictly.
 
     The text must be exactly one JSON value: surrounding white space is fine,
     trailing text or a repeated object key gives NULL, and a JSON null stays a
-    JSON null. Spark's parser stops after the first value, so the text is
-    parsed as the first element of a two-element array whose second element
-    is a hash of the text itself: any trailing text shifts or breaks that
-    second element and is caught.
+    JSON null. Where a DataFrame step is available, prefer
+    :func:`with_parsed_items`, which parses each text once.
     """
-    text = _col(c)
-    tag = F.xxhash64(text)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("\n,"), tag.cast("string"), F.lit("]")))
-    intact = (F.array_size(F.try_variant_get(wrapped, "$", "array<variant>")) == 2) & (
-        F.try_variant_get(wrapped, "$[1]", "bigint") == tag)
-    return F.when(F.coalesce(intact, F.lit(False)), F.try_variant_get(wrapped, "$[0]", "variant"))
+    return items_from_sentinel(items_json_sentinel(c), c)
+
+
+def with_parsed_items(df: DataFrame, text: str, out: str) -> DataFrame:
+    """Add column ``out`` with the strictly parsed item JSON of column ``text``.
+
+    The wrapped parse is its own projection, and the optimizer keeps an
+    expensive expression referenced twice out of the next projection, so each
+    text is parsed exactly once per row.
+    """
+    staged = df.withColumn("_items_sentinel", items_json_sentinel(text))
+    return staged.withColumn(out, items_from_sentinel("_items_sentinel", text)).drop("_items_sentinel")
 
 
 def items_array(items: Column | str) -> Column:

@@ -22,7 +22,7 @@ from ordermart.streaming import weekly as weekly_stream
 
 def raw_orders(spark: SparkSession, folder: str) -> DataFrame:
     """The raw order snapshot table (eight text columns)."""
-    return read_table(spark, folder, "order_rows")
+    return read_table(spark, folder, "order_rows", spread_by=("order_id", "order_date"))
 
 
 def _models(spark: SparkSession, folder: str) -> models.Models:
@@ -227,7 +227,7 @@ def verify_missing_contacts(spark: SparkSession, folder: str) -> DataFrame:
 
 def snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
     """Delivered snapshot files (file_name, delivered_at, content bytes)."""
-    return read_table(spark, folder, "snapshot_files")
+    return read_table(spark, folder, "snapshot_files", spread_by=("file_name",))
 
 
 def snapshot_validate(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ordermart.functions import (
     blank_to_null, clean_email, clean_phone, field_text, items_array, line_revenue,
-    parse_items, strict_date, to_id, to_money, to_quantity, top_seller_flag, week_start,
+    strict_date, to_id, to_money, to_quantity, top_seller_flag, week_start, with_parsed_items,
 )
 from ordermart.schema import RAW_COLUMNS, REVENUE_SUM_TYPE, UNITS_SUM_TYPE
 
@@ -31,7 +31,8 @@ def stg_orders(raw: DataFrame) -> DataFrame:
 
     One row per raw row, repeats kept. Phone and email pass through unchanged.
     """
-    return raw.select(
+    parsed = with_parsed_items(raw, "order_items", "_items")
+    return parsed.select(
         to_id("customer_id").alias("customer_id"),
         blank_to_null("customer_name").alias("customer_name"),
         F.col("customer_phone"),
@@ -39,7 +40,7 @@ def stg_orders(raw: DataFrame) -> DataFrame:
         to_id("order_id").alias("order_id"),
         strict_date("order_date").alias("order_date"),
         to_money("order_total").alias("order_total"),
-        parse_items("order_items").alias("order_items"),
+        F.col("_items").alias("order_items"),
     )
 
 
