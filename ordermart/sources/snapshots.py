@@ -53,6 +53,11 @@ r AS (
 SELECT file_name, first_file_name, sha256 FROM r WHERE k > 1
 """
 
+# The whole text splits into runs outside strings and complete JSON strings
+# without raw control characters (JSON requires those to be escaped, but the
+# path reader tolerates them).
+JSON_STRINGS_CLEAN = r'\A(?:[^"]++|"(?:[^"\\\x00-\x1f]++|\\.)*+")*+\z'
+
 VALIDATION_RULES = ("encoding", "header", "field_count", "items_json", "items_array", "no_records")
 
 
@@ -109,7 +114,8 @@ def _json_complete(text: Column) -> Column:
     """
     tag = F.xxhash64(text).cast("string")
     wrapped = F.concat(F.lit("["), text, F.lit("\n,"), tag, F.lit("]"))
-    return F.coalesce(F.get_json_object(wrapped, "$[1]") == tag, F.lit(False))
+    return F.coalesce((F.get_json_object(wrapped, "$[1]") == tag) & text.rlike(JSON_STRINGS_CLEAN),
+                      F.lit(False))
 
 
 def validation_counts(files: DataFrame) -> DataFrame:
@@ -124,7 +130,7 @@ def validation_counts(files: DataFrame) -> DataFrame:
     header_ok = F.col("fields") == F.array(*[F.lit(c) for c in RAW_COLUMNS])
     body = F.col("record_number") > 0
     eight = body & (n == len(RAW_COLUMNS)) & ~F.col("malformed")
-    items = F.col("fields")[len(RAW_COLUMNS) - 1]
+    items = F.get(F.col("fields"), len(RAW_COLUMNS) - 1)
     json_ok = _json_complete(items)
     array_len = F.json_array_length(items)
     per_file = rec.groupBy("file_name").agg(
@@ -215,10 +221,10 @@ def csv_strict_scan(files: DataFrame) -> DataFrame:
     good = verdict.where((F.col("_bad") == 0) & (F.col("_headers") == 1)).select("file_name")
     body = rec.where(F.col("record_number") > 0).join(good, "file_name", "left_semi")
     return body.select("file_name", "record_number",
-                       *[F.col("fields")[i].alias(c) for i, c in enumerate(RAW_COLUMNS)])
+                       *[F.get(F.col("fields"), i).alias(c) for i, c in enumerate(RAW_COLUMNS)])
 
 
 def records_as_raw(records: DataFrame) -> DataFrame:
     """The eight text columns of decoded body records."""
     return records.where(F.col("record_number") > 0).select(
-        *[F.col("fields")[i].alias(c) for i, c in enumerate(RAW_COLUMNS)])
+        *[F.get(F.col("fields"), i).alias(c) for i, c in enumerate(RAW_COLUMNS)])
