@@ -104,3 +104,14 @@ def test_weekly_golden_ties_and_new_year(spark):
 def test_odd_tables_run(spark, data_root):
     odd = os.path.join(data_root, "odd")
     assert jobs.weekly_top_sellers(spark, odd).count() > 0
+
+
+def test_weekly_order_count_estimates_within_five_percent(spark, sf):
+    exact = {(r.week_start, r.product_id): (r.order_count, r.revenue)
+             for r in jobs.weekly_top_sellers(spark, sf).collect()}
+    approx = {(r.week_start, r.product_id): (r.order_count_estimate, r.revenue)
+              for r in jobs.weekly_order_count_approx(spark, sf).collect()}
+    assert approx.keys() == exact.keys()
+    for key, (count, revenue) in exact.items():
+        assert abs(approx[key][0] - count) <= 0.05 * count
+        assert approx[key][1] == revenue
