@@ -224,17 +224,21 @@ def weekly_revenue_totals(fct_items: DataFrame) -> DataFrame:
                  F.countDistinct("order_id").alias("order_count")))
 
 
-def weekly_order_count_approx(fct_items: DataFrame, rsd: float = 0.01) -> DataFrame:
+def weekly_order_count_approx(fct_items: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Weekly product rows with an estimated distinct-order count.
 
-    HyperLogLog++ sketches merge map-side and never hold the distinct order
-    ids, so memory per group stays fixed however many orders a week has.
+    Uses Apache DataSketches HLL sketches: a small group is kept as an exact
+    list of hashed ids, a large one as 2^lg_config_k registers (relative
+    standard error 1.04/sqrt(2^k), 0.8% at k=14, so a 5% bound sits six
+    standard errors out). Sketches merge map-side in bounded memory and never
+    hold the order ids themselves.
     """
     lines = fct_items.where(F.col("product_id").isNotNull())
-    return (lines.select(week_start("order_date").alias("week_start"), "product_id", "order_id",
-                         "line_revenue")
+    return (lines.select(week_start("order_date").alias("week_start"), "product_id",
+                         F.col("order_id").cast("string").alias("order_id"), "line_revenue")
             .groupBy("week_start", "product_id")
-            .agg(F.approx_count_distinct("order_id", rsd).cast("double").alias("order_count_estimate"),
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("order_id", lg_config_k)).cast("double")
+                 .alias("order_count_estimate"),
                  F.sum("line_revenue").cast(REVENUE_SUM_TYPE).alias("revenue")))
 
 
