@@ -257,12 +257,18 @@ class Models:
     agg_weekly_product: DataFrame
 
 
-def build_models(raw: DataFrame) -> Models:
-    """Compose every model lazily from one raw snapshot."""
+def build_models(raw: DataFrame, orders: DataFrame | None = None,
+                 items: DataFrame | None = None) -> Models:
+    """Compose every model lazily from one raw snapshot.
+
+    ``orders`` and ``items`` may pass in already materialised ``stg_orders``
+    and ``stg_order_items`` of the same snapshot, so that jobs reading several
+    models parse the item JSON once.
+    """
     raw = raw.select(*RAW_COLUMNS)
-    orders = stg_orders(raw)
+    orders = stg_orders(raw) if orders is None else orders
+    items = stg_order_items(orders) if items is None else items
     customers = stg_customers(orders)
-    items = stg_order_items(orders)
     products = dim_product(items)
     fact_items = fct_order_items(items)
     return Models(
