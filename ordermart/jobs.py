@@ -31,20 +31,18 @@ def _models(spark: SparkSession, folder: str) -> models.Models:
 
 
 def _staged_models(spark: SparkSession, folder: str) -> models.Models:
-    """The models of one snapshot over staged orders and lines written once.
+    """The models of one snapshot over order lines written once.
 
-    Jobs that read several models, or the lines twice, would otherwise parse
-    the item JSON once per model. The staged tables are written as Parquet
-    to a fresh run folder in the shared folder; every model then reads them
-    with column pruning, and their lineage starts at the written files.
+    Jobs that read the lines in several models would otherwise parse the item
+    JSON once per model. The lines are written as Parquet to a fresh run
+    folder in the shared folder; every model then reads them with column
+    pruning, and their lineage starts at the written files.
     """
     run = new_run_folder(spark, "staged")
     raw = raw_orders(spark, folder)
     orders = models.stg_orders(raw)
-    orders.write.parquet(f"{run}/stg_orders")
-    staged_orders = spark.read.parquet(f"{run}/stg_orders")
-    models.stg_order_items(staged_orders).write.parquet(f"{run}/stg_order_items")
-    return models.build_models(raw, staged_orders, spark.read.parquet(f"{run}/stg_order_items"))
+    models.stg_order_items(orders).write.parquet(f"{run}/stg_order_items")
+    return models.build_models(raw, orders, spark.read.parquet(f"{run}/stg_order_items"))
 
 
 # ---- models ---------------------------------------------------------------
@@ -80,7 +78,7 @@ def fct_order_items(spark: SparkSession, folder: str) -> DataFrame:
 def weekly_top_sellers(spark: SparkSession, folder: str) -> DataFrame:
     """Flagship: weekly units, distinct orders and revenue per product, with
     the current product name and every tied revenue leader flagged."""
-    return _staged_models(spark, folder).agg_weekly_product
+    return _models(spark, folder).agg_weekly_product
 
 
 def clean_phones(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,11 +102,11 @@ def order_weeks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weekly_order_count_leaders(spark: SparkSession, folder: str) -> DataFrame:
-    return models.weekly_order_count_leaders(_staged_models(spark, folder).agg_weekly_product)
+    return models.weekly_order_count_leaders(_models(spark, folder).agg_weekly_product)
 
 
 def tied_top_seller_weeks(spark: SparkSession, folder: str) -> DataFrame:
-    return models.tied_top_seller_weeks(_staged_models(spark, folder).agg_weekly_product)
+    return models.tied_top_seller_weeks(_models(spark, folder).agg_weekly_product)
 
 
 def weekly_revenue_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,7 +124,7 @@ def not_null_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
-    return checks.duplicate_keys(_staged_models(spark, folder))
+    return checks.duplicate_keys(_models(spark, folder))
 
 
 def orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,7 +132,7 @@ def orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flag_values_outside(spark: SparkSession, folder: str) -> DataFrame:
-    return checks.flag_values_outside(_staged_models(spark, folder).agg_weekly_product)
+    return checks.flag_values_outside(_models(spark, folder).agg_weekly_product)
 
 
 def raw_contract_violations(spark: SparkSession, folder: str) -> DataFrame:
@@ -154,16 +152,16 @@ def order_item_grain_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weekly_grain_violations(spark: SparkSession, folder: str) -> DataFrame:
-    return checks.weekly_grain_violations(_staged_models(spark, folder).agg_weekly_product)
+    return checks.weekly_grain_violations(_models(spark, folder).agg_weekly_product)
 
 
 def order_total_mismatches(spark: SparkSession, folder: str) -> DataFrame:
-    m = _staged_models(spark, folder)
+    m = _models(spark, folder)
     return checks.order_total_mismatches(m.fct_orders, m.fct_order_items)
 
 
 def source_count_mismatches(spark: SparkSession, folder: str) -> DataFrame:
-    m = _staged_models(spark, folder)
+    m = _models(spark, folder)
     return checks.source_count_mismatches(m.raw, m.stg_orders, m.fct_orders, m.fct_order_items)
 
 
@@ -211,7 +209,7 @@ def snapshot_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def contact_defect_counts(spark: SparkSession, folder: str) -> DataFrame:
-    m = _staged_models(spark, folder)
+    m = _models(spark, folder)
     return profiles.contact_defect_counts(m.raw, m.dim_customer)
 
 
@@ -222,19 +220,19 @@ def duplicate_product_orders(spark: SparkSession, folder: str) -> DataFrame:
 # ---- mart reports -----------------------------------------------------------
 
 def verify_row_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.verify_row_counts(_staged_models(spark, folder))
+    return reports.verify_row_counts(_models(spark, folder))
 
 
 def verify_weekly_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.verify_weekly_coverage(_staged_models(spark, folder).agg_weekly_product)
+    return reports.verify_weekly_coverage(_models(spark, folder).agg_weekly_product)
 
 
 def verify_top_seller_weeks(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.verify_top_seller_weeks(_staged_models(spark, folder).agg_weekly_product)
+    return reports.verify_top_seller_weeks(_models(spark, folder).agg_weekly_product)
 
 
 def verify_week_detail(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.verify_week_detail(_staged_models(spark, folder), "2024-05-27")
+    return reports.verify_week_detail(_models(spark, folder), "2024-05-27")
 
 
 def verify_missing_contacts(spark: SparkSession, folder: str) -> DataFrame:

@@ -106,7 +106,10 @@ def orphan_keys(m: Models) -> DataFrame:
     for child, col, parent, pcol in RELATIONSHIPS:
         keys = (relation(m, child).where(F.col(col).isNotNull())
                 .groupBy(F.col(col).alias("k")).agg(F.count(F.lit(1)).alias("n")))
-        parents = relation(m, parent).select(F.col(pcol).alias("k")).where(F.col("k").isNotNull())
+        # Distinct parents combine map-side, so a parent key repeated on many
+        # rows reaches the anti-join once.
+        parents = (relation(m, parent).select(F.col(pcol).alias("k")).where(F.col("k").isNotNull())
+                   .distinct())
         parts.append(keys.join(parents, "k", "left_anti").select(
             F.lit(f"{child}.{col}").alias("relationship"), _as_text(F.col("k")).alias("key_value"),
             "n"))

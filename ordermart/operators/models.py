@@ -92,7 +92,8 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[str], payload: li
 
 def latest_order_per_customer(stg: DataFrame) -> DataFrame:
     """Per customer, the latest order by date then order number, and the row count."""
-    return latest_per_key(stg, ["customer_id"], ["order_date", "order_id"], [], count_as="orders")
+    latest = latest_per_key(stg, ["customer_id"], ["order_date", "order_id"], [], count_as="orders")
+    return latest.select("customer_id", "order_id", "order_date", "orders")
 
 
 def stg_customers(stg: DataFrame) -> DataFrame:
@@ -117,8 +118,9 @@ def dim_customer(customers: DataFrame) -> DataFrame:
 
 def latest_line_per_product(items: DataFrame) -> DataFrame:
     """Per product code, the line that names it: latest date, order, position."""
-    return latest_per_key(items, ["product_id"], ["order_date", "order_id", "line_number"], [],
-                          count_as="lines")
+    latest = latest_per_key(items, ["product_id"], ["order_date", "order_id", "line_number"], [],
+                            count_as="lines")
+    return latest.select("product_id", "order_id", "order_date", "line_number", "lines")
 
 
 def dim_product(items: DataFrame) -> DataFrame:
