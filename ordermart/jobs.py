@@ -258,6 +258,12 @@ def repeated_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
     return snapshots.repeated_snapshot_files(snapshot_files(spark, folder))
 
 
+def snapshot_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per valid delivery, order ids added, dropped, changed and unchanged
+    against the previous valid delivery."""
+    return snapshots.snapshot_changes(snapshot_files(spark, folder))
+
+
 def csv_strict_scan(spark: SparkSession, folder: str) -> DataFrame:
     return snapshots.csv_strict_scan(snapshot_files(spark, folder))
 

@@ -20,7 +20,7 @@ right after decoding, so every later step is spread over rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.schema import RAW_COLUMNS
@@ -228,3 +228,49 @@ def records_as_raw(records: DataFrame) -> DataFrame:
     """The eight text columns of decoded body records."""
     return records.where(F.col("record_number") > 0).select(
         *[F.get(F.col("fields"), i).alias(c) for i, c in enumerate(RAW_COLUMNS)])
+
+
+def snapshot_changes(files: DataFrame) -> DataFrame:
+    """What each valid delivery changes when it replaces the previous one.
+
+    Valid deliveries are taken in order (delivered_at, file_name) and each is
+    compared with the valid delivery before it, by raw order_id text: ids only
+    in the new file are added, ids only in the previous one dropped, ids in
+    both are changed when their records differ (as a multiset, so a repeated
+    record counts) and unchanged otherwise. The first valid delivery has no
+    previous file and adds all its ids.
+
+    Records are reduced per (file, order id) to a count and two independent
+    64-bit hash sums of their fields (summed as decimals, so they never wrap), an order-free fingerprint that
+    combines map-side, so a hot order id never gathers its records in one
+    place.
+    """
+    verdicts = file_verdicts(files).where("valid").select("file_name")
+    order = source_fingerprint(files).join(verdicts, "file_name", "left_semi") \
+        .select("file_name", "delivered_at")
+    pairs = order.select(
+        "file_name",
+        F.lag("file_name").over(Window.orderBy("delivered_at", "file_name")).alias("previous_file_name"))
+    records = csv_strict_scan(files).join(verdicts, "file_name", "left_semi")
+    fields = [F.col(c) for c in RAW_COLUMNS]
+    per_id = (records.groupBy("file_name", "order_id")
+              .agg(F.count(F.lit(1)).alias("n"),
+                   F.sum(F.xxhash64(*fields).cast("decimal(20,0)")).alias("h1"),
+                   F.sum(F.xxhash64(F.lit("other"), *fields).cast("decimal(20,0)")).alias("h2")))
+    current = per_id.join(pairs, "file_name")
+    previous = per_id.join(pairs.withColumnRenamed("file_name", "next_file_name")
+                           .withColumnRenamed("previous_file_name", "file_name"), "file_name") \
+        .select(F.col("next_file_name").alias("file_name"), "order_id",
+                F.col("n").alias("p_n"), F.col("h1").alias("p_h1"), F.col("h2").alias("p_h2"))
+    both = current.join(previous, ["file_name", "order_id"], "full")
+    same = ((F.col("n") == F.col("p_n")) & (F.col("h1") == F.col("p_h1")) & (F.col("h2") == F.col("p_h2")))
+    classified = both.select(
+        "file_name",
+        F.when(F.col("p_n").isNull(), "added").when(F.col("n").isNull(), "dropped")
+        .when(same, "unchanged").otherwise("changed").alias("change"))
+    counts = classified.groupBy("file_name").agg(
+        *[F.count_if(F.col("change") == c).alias(c) for c in ("added", "dropped", "changed", "unchanged")])
+    return pairs.join(counts, "file_name", "left").select(
+        "file_name", "previous_file_name",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+          for c in ("added", "dropped", "changed", "unchanged")])
