@@ -69,13 +69,54 @@ def _unquote(token: Column) -> Column:
     return F.when(raw.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(raw)
 
 
+def decode_files(files: DataFrame) -> DataFrame:
+    """One row per file with its records decoded, before any explode.
+
+    Columns: file_name, file_malformed (the record splitter could not cover
+    the whole text), record_strings (the records as text, header first) and
+    records: array of struct(fields array<string>, malformed boolean,
+    bad_bytes boolean), in the same order.
+    """
+    raw_text = F.col("content").cast("string")
+    decoded = files.select(
+        "file_name",
+        F.is_valid_utf8(raw_text).alias("_utf8"),
+        F.regexp_replace(F.make_valid_utf8(raw_text), F.lit("\\A\ufeff"), F.lit("")).alias("_text"))
+    matches = F.regexp_extract_all(F.col("_text"), F.lit(RECORD_PATTERN), F.lit(0))
+    # The expression always ends with one empty match at the end of the text.
+    records = F.slice(matches, 1, F.greatest(F.array_size(matches) - 1, F.lit(0)))
+    covered = F.aggregate(records, F.lit(0).cast("bigint"), lambda acc, r: acc + F.length(r))
+    split = decoded.select(
+        "file_name", "_utf8", (covered != F.length("_text")).alias("file_malformed"),
+        F.transform(records, lambda r: F.struct(
+            r.alias("record"),
+            F.regexp_replace(r, F.lit("(?:\\r\\n|\\n|\\r)\\z"), F.lit("")).alias("body"))).alias("_records"))
+    tokenized = split.select(
+        "file_name", "_utf8", "file_malformed",
+        F.transform("_records", lambda r: F.struct(
+            r["record"].alias("record"), r["body"].alias("body"),
+            F.regexp_extract_all(F.concat(r["body"], F.lit(",")), F.lit(FIELD_PATTERN), F.lit(0))
+            .alias("tokens"))).alias("_records"))
+    return tokenized.select(
+        "file_name", "file_malformed",
+        F.transform("_records", lambda r: r["record"]).alias("record_strings"),
+        F.transform("_records", lambda r: F.struct(
+            F.transform(r["tokens"], _unquote).alias("fields"),
+            (F.aggregate(r["tokens"], F.lit(0).cast("bigint"), lambda acc, t: acc + F.length(t))
+             != F.length(r["body"]) + 1).alias("malformed"),
+            (~F.col("_utf8") & r["record"].contains("\ufffd")).alias("bad_bytes"))).alias("records"))
+
+
 def decode_records(files: DataFrame) -> DataFrame:
     """One row per CSV record of each file.
 
     Columns: file_name, record_number (0 for the header), fields
     (array<string>), bad_bytes (the record holds bytes that are not UTF-8),
-    malformed (the record, or the file's record structure, could not be
-    covered by the dialect), file_malformed.
+    malformed (the record could not be covered by the dialect),
+    file_malformed (nor could the file's record structure).
+
+    Records are exploded as plain strings right after splitting and
+    tokenised row by row, so no exploded row carries the file along.
     """
     raw_text = F.col("content").cast("string")
     decoded = files.select(
@@ -83,11 +124,8 @@ def decode_records(files: DataFrame) -> DataFrame:
         F.is_valid_utf8(raw_text).alias("_utf8"),
         F.regexp_replace(F.make_valid_utf8(raw_text), F.lit("\\A\ufeff"), F.lit("")).alias("_text"))
     matches = F.regexp_extract_all(F.col("_text"), F.lit(RECORD_PATTERN), F.lit(0))
-    # The expression always ends with one empty match at the end of the text.
     records = F.slice(matches, 1, F.greatest(F.array_size(matches) - 1, F.lit(0)))
     covered = F.aggregate(records, F.lit(0).cast("bigint"), lambda acc, r: acc + F.length(r))
-    # Compute the per-file columns before exploding, so that no exploded row
-    # carries the whole file text along.
     per_file = decoded.select("file_name", "_utf8", records.alias("_records"),
                               (covered != F.length("_text")).alias("file_malformed"))
     split = per_file.select("file_name", "_utf8", "file_malformed",
@@ -118,45 +156,27 @@ def _json_complete(text: Column) -> Column:
                       F.lit(False))
 
 
+def _header() -> Column:
+    return F.array(*[F.lit(c) for c in RAW_COLUMNS])
+
+
+def _eight(r: Column) -> Column:
+    return (F.array_size(r["fields"]) == len(RAW_COLUMNS)) & ~r["malformed"]
+
+
+def _count(arr: Column, cond) -> Column:
+    return F.array_size(F.filter(arr, cond)).cast("bigint")
+
+
 def validation_counts(files: DataFrame) -> DataFrame:
     """Per file: violations of each loader rule and the number of records.
 
     Columns: file_name, source_rows, and one bigint column per rule in
-    ``VALIDATION_RULES``. Files with no records at all (empty content) still
-    get a row, since the header record is missing.
+    ``VALIDATION_RULES``. The rules are evaluated on each file's decoded
+    record array before anything is exploded, so validation is a single map
+    over the files, with no shuffle.
     """
-    rec = decode_records(files)
-    n = F.array_size("fields")
-    header_ok = F.col("fields") == F.array(*[F.lit(c) for c in RAW_COLUMNS])
-    body = F.col("record_number") > 0
-    eight = body & (n == len(RAW_COLUMNS)) & ~F.col("malformed")
-    items = F.get(F.col("fields"), len(RAW_COLUMNS) - 1)
-    json_ok = _json_complete(items)
-    array_len = F.json_array_length(items)
-    per_file = rec.groupBy("file_name").agg(
-        F.count_if("bad_bytes").alias("encoding"),
-        F.count_if((F.col("record_number") == 0) & ~(header_ok & ~F.col("malformed"))).alias("_bad_header"),
-        F.count_if(body & ((n != len(RAW_COLUMNS)) | F.col("malformed"))).alias("_bad_fields"),
-        F.max(F.col("file_malformed").cast("int")).alias("_file_malformed"),
-        F.count_if(eight & ~json_ok).alias("items_json"),
-        F.count_if(eight & json_ok & (F.coalesce(array_len, F.lit(0)) == 0)).alias("items_array"),
-        F.count_if(body).alias("source_rows"))
-    names = files.select("file_name")
-    out = names.join(per_file, "file_name", "left")
-    zero = F.lit(0).cast("bigint")
-    return out.select(
-        "file_name",
-        F.coalesce("source_rows", zero).alias("source_rows"),
-        F.coalesce("encoding", zero).alias("encoding"),
-        F.when(F.col("_bad_header").isNull() | (F.col("_bad_header") > 0), F.lit(1).cast("bigint"))
-        .otherwise(zero).alias("header"),
-        (F.coalesce("_bad_fields", zero) + F.coalesce("_file_malformed", zero)).cast("bigint")
-        .alias("field_count"),
-        F.coalesce("items_json", zero).alias("items_json"),
-        F.coalesce("items_array", zero).alias("items_array"),
-        F.when(F.coalesce("source_rows", zero) == 0, F.lit(1).cast("bigint")).otherwise(zero)
-        .alias("no_records"),
-    )
+    return _file_checks(files).select("file_name", "source_rows", *VALIDATION_RULES)
 
 
 def snapshot_validate(files: DataFrame) -> DataFrame:
@@ -174,10 +194,9 @@ def snapshot_validate(files: DataFrame) -> DataFrame:
 
 def file_verdicts(files: DataFrame) -> DataFrame:
     """Per file: valid, and source_rows (records after the header) when valid."""
-    counts = validation_counts(files)
-    valid = sum((F.col(r) for r in VALIDATION_RULES[1:]), F.col(VALIDATION_RULES[0])) == 0
-    return counts.select("file_name", valid.alias("valid"),
-                         F.when(valid, F.col("source_rows")).alias("source_rows"))
+    checks = _file_checks(files)
+    return checks.select("file_name", "valid",
+                         F.when(F.col("valid"), F.col("source_rows")).alias("source_rows"))
 
 
 def source_fingerprint(files: DataFrame) -> DataFrame:
@@ -203,25 +222,69 @@ def repeated_snapshot_files(files: DataFrame) -> DataFrame:
             .select("file_name", F.col("_first.file_name").alias("first_file_name"), "sha256"))
 
 
+def _file_checks(files: DataFrame) -> DataFrame:
+    """Per file: its record strings plus the rule counts and strict verdict.
+
+    Columns: file_name, record_strings (array<string>, header first),
+    source_rows, one count per rule in ``VALIDATION_RULES``, valid (no rule
+    violated) and accepted (a strict reader takes it: UTF-8, exact header,
+    eight fields everywhere). Evaluated once per file, with no shuffle.
+
+    Callers select rows with ``posexplode(when(flag, records))`` rather than a
+    filter: a filter on these columns would be pushed below the projection
+    and re-evaluate the array functions row by row, which is far slower.
+    """
+    dec = decode_files(files)
+    recs = F.col("records")
+    body = F.slice(recs, 2, F.greatest(F.array_size(recs) - 1, F.lit(0)))
+    header = F.get(recs, 0)
+    header_ok = F.coalesce((header["fields"] == _header()) & ~header["malformed"], F.lit(False))
+
+    def items(r: Column) -> Column:
+        return F.get(r["fields"], len(RAW_COLUMNS) - 1)
+
+    n = F.array_size(body).cast("bigint")
+    counts = dec.select(
+        "file_name", "record_strings", "file_malformed", "records",
+        n.alias("source_rows"),
+        _count(recs, lambda r: r["bad_bytes"]).alias("encoding"),
+        (~header_ok).cast("bigint").alias("header"),
+        (_count(body, lambda r: ~_eight(r)) + F.col("file_malformed").cast("bigint")).alias("field_count"),
+        _count(body, lambda r: _eight(r) & ~_json_complete(items(r))).alias("items_json"),
+        _count(body, lambda r: _eight(r) & _json_complete(items(r))
+               & (F.coalesce(F.json_array_length(items(r)), F.lit(0)) == 0)).alias("items_array"),
+        (n == 0).cast("bigint").alias("no_records"),
+        header_ok.alias("_header_ok"))
+    valid = sum((F.col(r) for r in VALIDATION_RULES[1:]), F.col(VALIDATION_RULES[0])) == 0
+    accepted = (F.col("_header_ok") & ~F.col("file_malformed") & (F.col("encoding") == 0)
+                & (F.col("field_count") == 0))
+    return counts.select("file_name", "record_strings", "source_rows", *VALIDATION_RULES,
+                         valid.alias("valid"), accepted.alias("accepted"))
+
+
+def accepted_records(files: DataFrame, flag: str = "accepted") -> DataFrame:
+    """Body records (file_name, record_number from 1, eight text columns) of
+    the files whose ``flag`` (accepted or valid) is true."""
+    checked = _file_checks(files)
+    strings = F.col("record_strings")
+    body = F.slice(strings, 2, F.greatest(F.array_size(strings) - 1, F.lit(0)))
+    rows = checked.select("file_name", F.posexplode(F.when(F.col(flag), body)).alias("i", "_record"))
+    text = F.regexp_replace("_record", F.lit("(?:\\r\\n|\\n|\\r)\\z"), F.lit(""))
+    fields = F.transform(F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(FIELD_PATTERN), F.lit(0)),
+                         _unquote)
+    return rows.select("file_name", (F.col("i") + 1).cast("bigint").alias("record_number"),
+                       *[F.get(fields, i).alias(c) for i, c in enumerate(RAW_COLUMNS)])
+
+
 def csv_strict_scan(files: DataFrame) -> DataFrame:
     """Records of every file a strict reader accepts, as eight text columns.
 
     A file is read only when it decodes as UTF-8, its first record is exactly
     the header and every later record has exactly eight fields; JSON is not
-    checked. Empty fields stay empty strings and nothing is trimmed.
+    checked. Empty fields stay empty strings and nothing is trimmed. Files are
+    judged and their records exploded in one pass, with no join back.
     """
-    rec = decode_records(files)
-    n = F.array_size("fields")
-    header_ok = F.col("fields") == F.array(*[F.lit(c) for c in RAW_COLUMNS])
-    bad = (F.col("bad_bytes") | F.col("malformed") | F.col("file_malformed")
-           | ((F.col("record_number") == 0) & ~header_ok)
-           | ((F.col("record_number") > 0) & (n != len(RAW_COLUMNS))))
-    verdict = rec.groupBy("file_name").agg(
-        F.count_if(bad).alias("_bad"), F.count_if(F.col("record_number") == 0).alias("_headers"))
-    good = verdict.where((F.col("_bad") == 0) & (F.col("_headers") == 1)).select("file_name")
-    body = rec.where(F.col("record_number") > 0).join(good, "file_name", "left_semi")
-    return body.select("file_name", "record_number",
-                       *[F.get(F.col("fields"), i).alias(c) for i, c in enumerate(RAW_COLUMNS)])
+    return accepted_records(files, "accepted")
 
 
 def records_as_raw(records: DataFrame) -> DataFrame:
@@ -240,18 +303,25 @@ def snapshot_changes(files: DataFrame) -> DataFrame:
     record counts) and unchanged otherwise. The first valid delivery has no
     previous file and adds all its ids.
 
-    Records are reduced per (file, order id) to a count and two independent
+    Deliveries are judged once, in one pass over the files, and the records
+    of valid ones are exploded in the same pass. Records are reduced per
+    (file, order id) to a count and two independent
     64-bit hash sums of their fields (summed as decimals, so they never wrap), an order-free fingerprint that
     combines map-side, so a hot order id never gathers its records in one
     place.
     """
-    verdicts = file_verdicts(files).where("valid").select("file_name")
-    order = source_fingerprint(files).join(verdicts, "file_name", "left_semi") \
-        .select("file_name", "delivered_at")
-    pairs = order.select(
-        "file_name",
-        F.lag("file_name").over(Window.orderBy("delivered_at", "file_name")).alias("previous_file_name"))
-    records = csv_strict_scan(files).join(verdicts, "file_name", "left_semi")
+    checks = _file_checks(files).select("file_name", "valid")
+    delivered = files.select("file_name", "delivered_at")
+    # The previous valid delivery of every file. Nothing filters on validity:
+    # only valid deliveries have exploded records, so the inner join with
+    # their counts below keeps exactly them.
+    before = Window.orderBy("delivered_at", "file_name").rowsBetween(Window.unboundedPreceding, -1)
+    pairs = (delivered.join(checks, "file_name")
+             .select("file_name",
+                     F.when(F.col("valid"),
+                            F.last(F.when(F.col("valid"), F.col("file_name")), ignorenulls=True)
+                            .over(before)).alias("previous_file_name")))
+    records = accepted_records(files, "valid")
     fields = [F.col(c) for c in RAW_COLUMNS]
     per_id = (records.groupBy("file_name", "order_id")
               .agg(F.count(F.lit(1)).alias("n"),
@@ -270,7 +340,7 @@ def snapshot_changes(files: DataFrame) -> DataFrame:
         .when(same, "unchanged").otherwise("changed").alias("change"))
     counts = classified.groupBy("file_name").agg(
         *[F.count_if(F.col("change") == c).alias(c) for c in ("added", "dropped", "changed", "unchanged")])
-    return pairs.join(counts, "file_name", "left").select(
+    return pairs.join(counts, "file_name").select(
         "file_name", "previous_file_name",
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
           for c in ("added", "dropped", "changed", "unchanged")])
