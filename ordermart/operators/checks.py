@@ -273,7 +273,7 @@ ROW_CHECKS = (
 def quality_report(m: Models) -> DataFrame:
     """All 65 checks of a build: check_name, relation, failures, status.
 
-    Pass models read back from the written tables so the checks judge what was
+    Pass models read back from the written tables so the checks see what was
     actually stored.
     """
     def named(df: DataFrame, name: Column, rel: Column, failures: Column) -> DataFrame:

@@ -192,7 +192,7 @@ def snapshot_validate(files: DataFrame) -> DataFrame:
             .where(F.col("violations") > 0))
 
 
-def file_verdicts(files: DataFrame) -> DataFrame:
+def file_validity(files: DataFrame) -> DataFrame:
     """Per file: valid, and source_rows (records after the header) when valid."""
     checks = _file_checks(files)
     return checks.select("file_name", "valid",
@@ -223,7 +223,7 @@ def repeated_snapshot_files(files: DataFrame) -> DataFrame:
 
 
 def _file_checks(files: DataFrame) -> DataFrame:
-    """Per file: its record strings plus the rule counts and strict verdict.
+    """Per file: its record strings plus the rule counts and strict acceptance.
 
     Columns: file_name, record_strings (array<string>, header first),
     source_rows, one count per rule in ``VALIDATION_RULES``, valid (no rule
@@ -282,7 +282,7 @@ def csv_strict_scan(files: DataFrame) -> DataFrame:
     A file is read only when it decodes as UTF-8, its first record is exactly
     the header and every later record has exactly eight fields; JSON is not
     checked. Empty fields stay empty strings and nothing is trimmed. Files are
-    judged and their records exploded in one pass, with no join back.
+    checked and their records exploded in one pass, with no join back.
     """
     return accepted_records(files, "accepted")
 
@@ -303,7 +303,7 @@ def snapshot_changes(files: DataFrame) -> DataFrame:
     record counts) and unchanged otherwise. The first valid delivery has no
     previous file and adds all its ids.
 
-    Deliveries are judged once, in one pass over the files, and the records
+    Deliveries are checked once, in one pass over the files, and the records
     of valid ones are exploded in the same pass. Records are reduced per
     (file, order id) to a count and two independent
     64-bit hash sums of their fields (summed as decimals, so they never wrap), an order-free fingerprint that
