@@ -19,9 +19,14 @@ def norm(values) -> tuple:
     return tuple("" if v is None else str(v) for v in values)
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def table_set(request, data_root):
+    return os.path.join(data_root, request.param)
+
+
 @pytest.fixture(scope="module")
-def raw_rows(spark, sf):
-    return [r.asDict() for r in jobs.raw_orders(spark, sf).collect()]
+def raw_rows(spark, table_set):
+    return [r.asDict() for r in jobs.raw_orders(spark, table_set).collect()]
 
 
 @pytest.fixture(scope="module")
@@ -34,8 +39,8 @@ def expected(raw_rows):
                 weekly=bf.weekly_top_sellers(lines, products))
 
 
-def test_stg_orders_keeps_every_row(spark, sf, raw_rows, expected):
-    got = jobs.stg_orders(spark, sf).select(
+def test_stg_orders_keeps_every_row(spark, table_set, raw_rows, expected):
+    got = jobs.stg_orders(spark, table_set).select(
         "customer_id", "customer_name", "order_id", "order_date", "order_total",
         F.col("order_items").isNull().alias("bad")).collect()
     assert len(got) == len(raw_rows)
@@ -44,23 +49,23 @@ def test_stg_orders_keeps_every_row(spark, sf, raw_rows, expected):
     assert sorted(map(norm, got)) == sorted(map(norm, want))
 
 
-def test_stg_order_items(spark, sf, expected):
+def test_stg_order_items(spark, table_set, expected):
     cols = ["order_id", "line_number", "order_item_id", "customer_id", "order_date", "product_id",
             "product_name", "quantity", "unit_price", "line_revenue"]
-    got = jobs.stg_order_items(spark, sf).select(*cols).collect()
+    got = jobs.stg_order_items(spark, table_set).select(*cols).collect()
     want = [tuple(ln[c] for c in cols) for ln in expected["lines"]]
     assert len(got) == len(want)
     assert sorted(map(norm, got)) == sorted(map(norm, want))
 
 
-def test_dim_product(spark, sf, expected):
-    got = {r.product_id: r.product_name for r in jobs.dim_product(spark, sf).collect()}
+def test_dim_product(spark, table_set, expected):
+    got = {r.product_id: r.product_name for r in jobs.dim_product(spark, table_set).collect()}
     assert got == expected["products"]
 
 
-def test_stg_customers(spark, sf, expected):
+def test_stg_customers(spark, table_set, expected):
     got = {r.customer_id: (r.customer_name, r.customer_phone, r.customer_email)
-           for r in jobs.stg_customers(spark, sf).collect()}
+           for r in jobs.stg_customers(spark, table_set).collect()}
     want = {k: (v["customer_name"], v["customer_phone"], v["customer_email"])
             for k, v in expected["customers"].items()}
     assert got.keys() == want.keys()
@@ -68,8 +73,8 @@ def test_stg_customers(spark, sf, expected):
     assert not mismatched
 
 
-def test_weekly_top_sellers(spark, sf, expected):
-    df = jobs.weekly_top_sellers(spark, sf)
+def test_weekly_top_sellers(spark, table_set, expected):
+    df = jobs.weekly_top_sellers(spark, table_set)
     assert [f.dataType.simpleString() for f in df.schema.fields] == [
         "date", "string", "string", "decimal(28,0)", "bigint", "decimal(30,2)", "int"]
     got = {(r.week_start, r.product_id): dict(
