@@ -120,3 +120,77 @@ def test_weekly_order_count_estimates_within_five_percent(spark, sf):
     for key, (count, revenue) in exact.items():
         assert abs(approx[key][0] - count) <= 0.05 * count
         assert approx[key][1] == revenue
+
+
+def test_latest_order_per_customer(spark, table_set, expected):
+    best = {}
+    for o in expected["orders"]:
+        key = bf._rank_key(o["order_date"], o["order_id"])
+        k = o["customer_id"]
+        n = best.get(k, (None, None, 0))[2] + 1
+        if k not in best or key > bf._rank_key(*best[k][:2]):
+            best[k] = (o["order_date"], o["order_id"], n)
+        else:
+            best[k] = (*best[k][:2], n)
+    got = {r.customer_id: (r.order_date, r.order_id, r.orders)
+           for r in jobs.latest_order_per_customer(spark, table_set).collect()}
+    assert got == best
+
+
+def test_duplicate_staged_ids(spark, table_set, expected):
+    from collections import Counter
+    counts = Counter(str(o["order_id"]) for o in expected["orders"] if o["order_id"] is not None)
+    want = {k: n for k, n in counts.items() if n > 1}
+    got = {r.key_value: r.n for r in jobs.duplicate_keys(spark, table_set).collect()
+           if r.relation == "stg_orders"}
+    assert got == want
+
+
+def test_order_total_mismatches(spark, table_set, expected):
+    from decimal import Decimal
+    sums, has = {}, set()
+    for ln in expected["lines"]:
+        if ln["order_id"] is None:
+            continue
+        has.add(ln["order_id"])
+        if ln["line_revenue"] is not None:
+            sums[ln["order_id"]] = sums.get(ln["order_id"], Decimal(0)) + ln["line_revenue"]
+    want = []
+    for o in expected["orders"]:
+        k, total = o["order_id"], o["order_total"]
+        item = sums.get(k) if k in has else None
+        if k not in has or item is None or total is None or abs(total - item) > Decimal("0.01"):
+            want.append(norm((k, total, item)))
+    got = [norm(tuple(r)) for r in jobs.order_total_mismatches(spark, table_set).collect()]
+    assert sorted(got) == sorted(want)
+
+
+def test_items_not_arrays(spark, table_set, expected):
+    want = sorted(norm((o["order_id"],)) for o in expected["orders"]
+                  if not o["items_ok"] or not isinstance(o["items"], list) or not o["items"])
+    got = sorted(norm(tuple(r)) for r in jobs.items_not_arrays(spark, table_set).collect())
+    assert got == want
+
+
+def test_item_contract_violations(spark, table_set, expected):
+    import re
+    whole, money = re.compile(r"[0-9]+([.]0+)?"), re.compile(r"[0-9]+([.][0-9]{1,2})?")
+
+    def good_text(item, key):
+        v = item.get(key)
+        return isinstance(v, str) and v.strip(" ") != ""
+
+    def ok(item):
+        if not isinstance(item, dict):
+            return False
+        q, p = bf.field(item, "quantity"), bf.field(item, "price")
+        qd = bf.to_decimal(q, 0, 18)
+        return (good_text(item, "product_id") and good_text(item, "product_name")
+                and q is not None and bool(whole.fullmatch(q)) and qd is not None and qd > 0
+                and p is not None and bool(money.fullmatch(p)) and bf.to_decimal(p, 2, 18) is not None)
+
+    want = sorted(norm((o["order_id"], i)) for o in expected["orders"]
+                  if o["items_ok"] and isinstance(o["items"], list)
+                  for i, item in enumerate(o["items"]) if not ok(item))
+    got = sorted(norm(tuple(r)) for r in jobs.item_contract_violations(spark, table_set).collect())
+    assert got == want
