@@ -48,30 +48,37 @@ def _staged_models(spark: SparkSession, folder: str) -> models.Models:
 # ---- models ---------------------------------------------------------------
 
 def stg_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw rows typed: numeric ids, strict date, money total, parsed items; nothing removed."""
     return _models(spark, folder).stg_orders
 
 
 def stg_order_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Item arrays flattened to typed lines keyed by order and zero-based position."""
     return _models(spark, folder).stg_order_items
 
 
 def stg_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's attributes from their latest order, contacts cleaned."""
     return _models(spark, folder).stg_customers
 
 
 def dim_customer(spark: SparkSession, folder: str) -> DataFrame:
+    """Type 1 customer dimension."""
     return _models(spark, folder).dim_customer
 
 
 def dim_product(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per exact product code with the name of its latest line."""
     return _models(spark, folder).dim_product
 
 
 def fct_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Order header fact, one row per staged row."""
     return _models(spark, folder).fct_orders
 
 
 def fct_order_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Order line fact, one row per array position, without the name."""
     return _models(spark, folder).fct_order_items
 
 
@@ -82,160 +89,197 @@ def weekly_top_sellers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_phones(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct raw phone with its cleaned value (quotes, spaces, placeholders)."""
     return profiles.clean_phones(raw_orders(spark, folder))
 
 
 def clean_emails(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct raw email with its cleaned value (plain address or NULL)."""
     return profiles.clean_emails(raw_orders(spark, folder))
 
 
 def latest_order_per_customer(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer the latest order by date then number, with the row count."""
     return models.latest_order_per_customer(_models(spark, folder).stg_orders)
 
 
 def latest_line_per_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product code the line that names it, with the line count."""
     return models.latest_line_per_product(_models(spark, folder).stg_order_items)
 
 
 def order_weeks(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order date with the Monday starting its week and its row count."""
     return models.order_weeks(_models(spark, folder).stg_orders)
 
 
 def weekly_order_count_leaders(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly rows flagged where the distinct order count is the week's highest."""
     return models.weekly_order_count_leaders(_models(spark, folder).agg_weekly_product)
 
 
 def tied_top_seller_weeks(spark: SparkSession, folder: str) -> DataFrame:
+    """Weeks where several products share the highest revenue, with the products."""
     return models.tied_top_seller_weeks(_models(spark, folder).agg_weekly_product)
 
 
 def weekly_revenue_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-week totals across products, distinct orders counted once per week."""
     return models.weekly_revenue_totals(_models(spark, folder).fct_order_items)
 
 
 def weekly_order_count_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly product rows with sketch-estimated distinct orders and exact revenue."""
     return models.weekly_order_count_approx(_models(spark, folder).fct_order_items)
 
 
 # ---- data checks ----------------------------------------------------------
 
 def not_null_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """NULL counts for the 43 declared not-null columns of the raw table and models."""
     return checks.not_null_violations(_staged_models(spark, folder))
 
 
 def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Key values occurring more than once, for the 8 declared unique keys."""
     return checks.duplicate_keys(_models(spark, folder))
 
 
 def orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Foreign key values with no parent row, for the 5 declared relationships."""
     return checks.orphan_keys(_staged_models(spark, folder))
 
 
 def flag_values_outside(spark: SparkSession, folder: str) -> DataFrame:
+    """Top-seller flag values other than 0 and 1."""
     return checks.flag_values_outside(_models(spark, folder).agg_weekly_product)
 
 
 def raw_contract_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw rows with non-digit ids, blank names, bad dates or bad totals."""
     return checks.raw_contract_violations(raw_orders(spark, folder))
 
 
 def items_not_arrays(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged orders whose items are missing, unparsable, not an array or empty."""
     return checks.items_not_arrays(_models(spark, folder).stg_orders)
 
 
 def item_contract_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Array elements breaking the item rules, as (order_id, line_number)."""
     return checks.item_contract_violations(_models(spark, folder).stg_orders)
 
 
 def order_item_grain_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """(order_id, line_number) pairs on more than one line."""
     return checks.order_item_grain_violations(_models(spark, folder).fct_order_items)
 
 
 def weekly_grain_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """(week_start, product_id) pairs on more than one weekly row."""
     return checks.weekly_grain_violations(_models(spark, folder).agg_weekly_product)
 
 
 def order_total_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders whose header total is off the line sum by more than 0.01."""
     m = _models(spark, folder)
     return checks.order_total_mismatches(m.fct_orders, m.fct_order_items)
 
 
 def source_count_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    """Entities whose counts disagree between raw, staged and fact tables."""
     m = _models(spark, folder)
     return checks.source_count_mismatches(m.raw, m.stg_orders, m.fct_orders, m.fct_order_items)
 
 
 def weekly_results_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    """Differences between the weekly table and an independent recomputation."""
     m = _staged_models(spark, folder)
     return checks.weekly_results_mismatches(m.fct_order_items, m.agg_weekly_product)
 
 
 def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """One-row money reconciliation of lines, weekly rows and header totals."""
     return checks.revenue_reconciliation(_staged_models(spark, folder))
 
 
 # ---- profiles of the raw text ----------------------------------------------
 
 def profile_source_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, distinct order and customer id texts, first and last readable date."""
     return profiles.profile_source_summary(raw_orders(spark, folder))
 
 
 def profile_source_summary_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """As profile_source_summary with sketch-estimated distinct counts."""
     return profiles.profile_source_summary_approx(raw_orders(spark, folder))
 
 
 def profile_top_phones(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 most frequent raw phone values."""
     return profiles.profile_top_phones(raw_orders(spark, folder))
 
 
 def profile_invalid_emails(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw rows whose email is not a plain address after cleaning."""
     return profiles.profile_invalid_emails(raw_orders(spark, folder))
 
 
 def profile_total_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw-text count of orders whose total is unreadable or off the lines (strict)."""
     return profiles.profile_total_mismatches(raw_orders(spark, folder))
 
 
 def profile_product_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Line count and distinct prices per raw product code and name (strict)."""
     return profiles.profile_product_prices(raw_orders(spark, folder))
 
 
 def profile_top_seller_weeks(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw-text count of weeks each product code led revenue (strict)."""
     return profiles.profile_top_seller_weeks(raw_orders(spark, folder))
 
 
 def snapshot_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Seventeen whole-snapshot metrics computed from the raw text."""
     return profiles.snapshot_profile(raw_orders(spark, folder), snapshot_files(spark, folder))
 
 
 def contact_defect_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Phone placeholders and invalid emails per raw row and per customer."""
     m = _models(spark, folder)
     return profiles.contact_defect_counts(m.raw, m.dim_customer)
 
 
 def duplicate_product_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw rows listing one product code on several elements."""
     return profiles.duplicate_product_orders(raw_orders(spark, folder))
 
 
 # ---- mart reports -----------------------------------------------------------
 
 def verify_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts of the raw table and the four mart tables."""
     return reports.verify_row_counts(_models(spark, folder))
 
 
 def verify_weekly_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct weeks and week-product rows of the weekly table."""
     return reports.verify_weekly_coverage(_models(spark, folder).agg_weekly_product)
 
 
 def verify_top_seller_weeks(spark: SparkSession, folder: str) -> DataFrame:
+    """Flagged weeks per product in the weekly table."""
     return reports.verify_top_seller_weeks(_models(spark, folder).agg_weekly_product)
 
 
 def verify_week_detail(spark: SparkSession, folder: str) -> DataFrame:
+    """The weekly rows of the week starting 2024-05-27, highest revenue first."""
     return reports.verify_week_detail(_models(spark, folder), "2024-05-27")
 
 
 def verify_missing_contacts(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers whose cleaned phone or email is missing."""
     return reports.verify_missing_contacts(_models(spark, folder).dim_customer)
 
 
@@ -247,14 +291,17 @@ def snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def snapshot_validate(spark: SparkSession, folder: str) -> DataFrame:
+    """Violations of each loader rule per delivered file."""
     return snapshots.snapshot_validate(snapshot_files(spark, folder))
 
 
 def source_fingerprint(spark: SparkSession, folder: str) -> DataFrame:
+    """Byte size and SHA-256 of each delivered file."""
     return snapshots.source_fingerprint(snapshot_files(spark, folder))
 
 
 def repeated_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered files whose bytes repeat an earlier delivery."""
     return snapshots.repeated_snapshot_files(snapshot_files(spark, folder))
 
 
@@ -265,21 +312,25 @@ def snapshot_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def csv_strict_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Records of the delivered files a strict CSV reader accepts."""
     return snapshots.csv_strict_scan(snapshot_files(spark, folder))
 
 
 def load_gate(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each logged load attempt's candidate could be published."""
     return load_log.load_gate(read_table(spark, folder, "load_attempts"),
                               read_table(spark, folder, "copy_results"))
 
 
 def load_attempt_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per logged attempt: file digest, counts and whether it published."""
     return load_log.load_attempt_report(read_table(spark, folder, "load_attempts"),
                                         read_table(spark, folder, "copy_results"),
                                         snapshot_files(spark, folder))
 
 
 def snapshot_validate_only(spark: SparkSession, folder: str) -> DataFrame:
+    """Validate and fingerprint every delivered file; writes nothing."""
     return loader.validate_only(snapshot_files(spark, folder))
 
 
