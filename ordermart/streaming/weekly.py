@@ -31,6 +31,8 @@ from ordermart.operators import models
 from ordermart.schema import RAW_SCHEMA, REVENUE_SUM_TYPE, UNITS_SUM_TYPE
 from ordermart.session import Files, stream_reader
 
+MAX_ROWS_PER_FILE = 5_000_000
+
 WEEKLY_COLUMNS = ("week_start", "product_id", "product_name", "units_sold", "order_count",
                   "revenue", "is_top_seller")
 
@@ -47,7 +49,14 @@ class WeeklyTopSellerState:
         self.checkpoint = f"{self.root}/checkpoint"
 
     def _write(self, df: DataFrame, path: str, *partitions: str) -> None:
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        """Replace exactly the given partitions, one file per partition value.
+
+        Grouping the batch's rows by the partition columns before writing
+        gives one file per partition instead of one per task and partition;
+        a micro-batch is bounded, and files are capped in rows.
+        """
+        (df.repartition(*partitions).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
          .partitionBy(*partitions).parquet(path))
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
