@@ -108,6 +108,11 @@ def latest_line_per_product(spark: SparkSession, folder: str) -> DataFrame:
     return models.latest_line_per_product(_models(spark, folder).stg_order_items)
 
 
+def product_name_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each product code's names with first and last order date and lines."""
+    return models.product_name_history(_models(spark, folder).stg_order_items)
+
+
 def order_weeks(spark: SparkSession, folder: str) -> DataFrame:
     """Each order date with the Monday starting its week and its row count."""
     return models.order_weeks(_models(spark, folder).stg_orders)

@@ -130,6 +130,27 @@ def dim_product(items: DataFrame) -> DataFrame:
     return latest.select("product_id", "product_name")
 
 
+def product_name_history(items: DataFrame) -> DataFrame:
+    """Every name each product code was sold under, with its first and last
+    order date and its line count, to audit which name the dimension keeps.
+
+    NULL codes and NULL names form groups of their own; ``is_current`` marks
+    the name the product dimension takes.
+    """
+    names = (items.groupBy("product_id", "product_name")
+             .agg(F.min("order_date").alias("first_order_date"),
+                  F.max("order_date").alias("last_order_date"),
+                  F.count(F.lit(1)).alias("lines")))
+    current = dim_product(items).select("product_id", F.col("product_name").alias("_current"),
+                                        F.lit(True).alias("_known"))
+    joined = names.join(current, names["product_id"].eqNullSafe(current["product_id"]), "left") \
+        .drop(current["product_id"])
+    return joined.select(
+        "product_id", "product_name", "first_order_date", "last_order_date", "lines",
+        F.coalesce(F.col("product_name").eqNullSafe(F.col("_current")) & F.col("_known"), F.lit(False))
+        .alias("is_current"))
+
+
 def fct_orders(stg: DataFrame) -> DataFrame:
     """Order header fact, one row per staged row (not deduplicated)."""
     return stg.select("order_id", "customer_id", "order_date", "order_total")

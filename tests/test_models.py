@@ -194,3 +194,19 @@ def test_item_contract_violations(spark, table_set, expected):
                   for i, item in enumerate(o["items"]) if not ok(item))
     got = sorted(norm(tuple(r)) for r in jobs.item_contract_violations(spark, table_set).collect())
     assert got == want
+
+
+def test_product_name_history(spark, table_set, expected):
+    groups = {}
+    for ln in expected["lines"]:
+        g = groups.setdefault((ln["product_id"], ln["product_name"]), [None, None, 0])
+        d = ln["order_date"]
+        if d is not None:
+            g[0] = d if g[0] is None else min(g[0], d)
+            g[1] = d if g[1] is None else max(g[1], d)
+        g[2] += 1
+    got = {(r.product_id, r.product_name): (r.first_order_date, r.last_order_date, r.lines, r.is_current)
+           for r in jobs.product_name_history(spark, table_set).collect()}
+    want = {k: (a, b, n, expected["products"].get(k[0], object()) == k[1] and k[0] in expected["products"])
+            for k, (a, b, n) in groups.items()}
+    assert got == want
