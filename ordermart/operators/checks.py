@@ -183,12 +183,16 @@ def order_total_mismatches(fct_orders: DataFrame, fct_items: DataFrame,
     sums = (fct_items.where(F.col("order_id").isNotNull())
             .groupBy("order_id")
             .agg(F.sum("line_revenue").alias("item_total"), F.lit(True).alias("_has_lines")))
-    joined = fct_orders.join(sums, "order_id", "left")
+    # Headers without an order id can match no line; they bypass the join, so
+    # however many there are they never gather in one join partition.
+    keyed = fct_orders.where(F.col("order_id").isNotNull()).join(sums, "order_id", "left")
     limit = F.lit(tolerance).cast("decimal(3,2)")
     bad = (F.col("_has_lines").isNull() | F.col("item_total").isNull()
            | F.col("order_total").isNull()
            | (F.abs(F.col("order_total") - F.col("item_total")) > limit))
-    return joined.where(bad).select("order_id", "order_total", "item_total")
+    unkeyed = fct_orders.where(F.col("order_id").isNull()).select(
+        "order_id", "order_total", F.lit(None).cast(sums.schema["item_total"].dataType).alias("item_total"))
+    return keyed.where(bad).select("order_id", "order_total", "item_total").unionByName(unkeyed)
 
 
 def source_count_mismatches(raw: DataFrame, stg: DataFrame, fct_orders: DataFrame,
