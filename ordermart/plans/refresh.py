@@ -39,8 +39,8 @@ def nightly_refresh(spark: SparkSession, files: DataFrame, store: SnapshotStore,
     loads = load_snapshots(spark, files, store)
     build = mart_build(spark, store.read_current(), location, database)
     loads.write.mode("errorifexists").parquet(f"{build.folder}/_load_report")
-    quality_report(build.models).write.mode("errorifexists").parquet(f"{build.folder}/_checks")
-    checks = spark.read.parquet(f"{build.folder}/_checks")
+    quality_report(build.models).write.mode("errorifexists").parquet(f"{build.folder}/_quality_report")
+    checks = spark.read.parquet(f"{build.folder}/_quality_report")
     failed = checks.where(F.col("status") == "fail").select("check_name", "failures").collect()
     for row in failed:
         log.warning("data check failed: %s (%d)", row.check_name, row.failures)
