@@ -355,6 +355,14 @@ def snapshot_publish(spark: SparkSession, folder: str) -> DataFrame:
     return store.read_current()
 
 
+def published_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every delivery into a new store and list each version the raw
+    table pointed to, in publication order, to audit what readers saw."""
+    store = _new_store(spark, "published_versions")
+    loader.load_snapshots(spark, snapshot_files(spark, folder), store)
+    return store.history()
+
+
 def snapshot_load_restart(spark: SparkSession, folder: str) -> DataFrame:
     """Stop the loader at several points, restart it each time, and return the
     published raw table after the final, uninterrupted run."""

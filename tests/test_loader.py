@@ -92,3 +92,10 @@ def test_jobs_on_delivered_files(spark, data_root):
     valid = [r for r in report if r.valid]
     assert all(r.published and r.rows_loaded == r.source_rows for r in valid)
     assert len(published) == max(valid, key=lambda r: r.file_name).source_rows
+
+
+def test_published_versions_in_order(spark, store):
+    files = files_df(spark, [("a.csv", snapshot(1, 2)), ("b.csv", b"bad"), ("c.csv", snapshot(3))])
+    loader.load_snapshots(spark, files, store)
+    got = [(r.file_name, r.rows) for r in store.history().collect()]
+    assert got == [("a.csv", 2), ("c.csv", 1)]
