@@ -404,7 +404,8 @@ def nightly_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def weekly_top_sellers_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the raw order rows into the incrementally kept weekly table and
     return the table once all available input is processed."""
-    state = weekly_stream.WeeklyTopSellerState(spark, new_run_folder(spark, "weekly_top_sellers_stream"))
+    state = weekly_stream.WeeklyTopSellerState(spark, new_run_folder(spark, "weekly_top_sellers_stream"),
+                                               compact_every=50)
     query = weekly_stream.start_weekly_stream(spark, folder, state)
     query.awaitTermination()
     return state.table()

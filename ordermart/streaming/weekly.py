@@ -16,11 +16,16 @@ partition overwrite), so a batch replayed after a failure rewrites the same
 files instead of adding rows twice; the stream's checkpoint tracks which input
 is done. Late rows for old weeks simply touch those weeks again, and their
 flags are recomputed. Product names are joined when the table is read, so a
-renamed product never forces a rewrite of every week it sold in.
+renamed product never forces a rewrite of every week it sold in. Every few
+batches the partials are merged into a new state generation, so reads do not
+grow with the number of batches (see ``WeeklyTopSellerState``).
 """
 
 from __future__ import annotations
 
+import json
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,21 +37,69 @@ from ordermart.schema import RAW_SCHEMA, REVENUE_SUM_TYPE, UNITS_SUM_TYPE
 from ordermart.session import Files, stream_reader
 
 MAX_ROWS_PER_FILE = 5_000_000
+# Partial sums keep one type in every batch and generation.
+PARTIAL_UNITS = "decimal(38,0)"
+PARTIAL_REVENUE = "decimal(38,2)"
 
 WEEKLY_COLUMNS = ("week_start", "product_id", "product_name", "units_sold", "order_count",
                   "revenue", "is_top_seller")
 
 
 class WeeklyTopSellerState:
-    """State folders of the streaming weekly table."""
-
-    def __init__(self, spark: SparkSession, root: str):
+    """State folders of the streaming weekly table.
+
+    With ``compact_every=k``, every k-th batch first merges all partials so
+    far into a new state generation: a fresh folder holding one combined
+    partial per (week, product, order) and one latest line per product, made
+    current by writing its pointer entry. Reads then touch one partial per
+    key plus the batches since, instead of every batch ever written. A
+    generation left half-written by a failed attempt has no pointer and is
+    never read; a replayed batch finds the pointer and does not merge twice.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, compact_every: int = 0):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.lines = f"{self.root}/lines"
-        self.names = f"{self.root}/names"
         self.weekly = f"{self.root}/weekly"
         self.checkpoint = f"{self.root}/checkpoint"
+        self.compact_every = compact_every
+        self.files = Files(spark)
+
+    def generation(self) -> dict:
+        """The current generation: number, folder and last merged batch."""
+        folder = f"{self.root}/generations"
+        names = [n for n in self.files.list_names(folder) if n.endswith(".json") and not n.startswith(".")]
+        if not names:
+            return {"number": 0, "folder": self.root, "through": -1}
+        return json.loads(self.files.read_text(f"{folder}/{max(names)}"))
+
+    @property
+    def lines(self) -> str:
+        return f"{self.generation()['folder']}/lines"
+
+    @property
+    def names(self) -> str:
+        return f"{self.generation()['folder']}/names"
+
+    def _compact(self, gen: dict, through: int) -> None:
+        """Merge the partials of batches up to ``through`` into a new generation."""
+        number = gen["number"] + 1
+        folder = f"{self.root}/generation-{number:06d}-{uuid.uuid4().hex}"
+        partials = self.spark.read.parquet(f"{gen['folder']}/lines").where(F.col("batch_id") <= through)
+        merged = (partials.groupBy("week_start", "product_id", "order_id")
+                  .agg(F.sum("units").cast(PARTIAL_UNITS).alias("units"),
+                       F.sum("revenue").cast(PARTIAL_REVENUE).alias("revenue"))
+                  .withColumn("batch_id", F.lit(-1)))
+        self._write(merged, f"{folder}/lines", "week_start", "batch_id")
+        names = (self.spark.read.parquet(f"{gen['folder']}/names").where(F.col("batch_id") <= through)
+                 .drop("batch_id"))
+        latest = (models.latest_per_key(names, ["product_id"], ["order_date", "order_id", "line_number"],
+                                        ["product_name"]).withColumn("batch_id", F.lit(-1)))
+        self._write(latest, f"{folder}/names", "batch_id")
+        pointer = f"{self.root}/generations/{number:06d}.json"
+        if not self.files.exists(pointer):
+            self.files.write_text(pointer, json.dumps({"number": number, "folder": folder,
+                                                       "through": through}))
 
     def _write(self, df: DataFrame, path: str, *partitions: str) -> None:
         """Replace exactly the given partitions, one file per partition value.
@@ -60,12 +113,17 @@ class WeeklyTopSellerState:
          .partitionBy(*partitions).parquet(path))
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
+        gen = self.generation()
+        if (self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0
+                and gen["through"] < batch_id - 1):
+            self._compact(gen, batch_id - 1)
         items = models.stg_order_items(models.stg_orders(batch.select(*RAW_SCHEMA.fieldNames())))
         lines = items.where(F.col("product_id").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             partials = (lines.groupBy(week_start("order_date").alias("week_start"), "product_id",
                                       "order_id")
-                        .agg(F.sum("quantity").alias("units"), F.sum("line_revenue").alias("revenue"))
+                        .agg(F.sum("quantity").cast(PARTIAL_UNITS).alias("units"),
+                             F.sum("line_revenue").cast(PARTIAL_REVENUE).alias("revenue"))
                         .withColumn("batch_id", F.lit(batch_id)))
             self._write(partials, self.lines, "week_start", "batch_id")
             names = (models.latest_per_key(lines, ["product_id"],

@@ -54,3 +54,15 @@ def test_file_watch_matches_batch_publication(spark, data_root):
     again = file_watch.start_file_watch(spark, folder, store, f"{run}/checkpoint")
     again.awaitTermination()
     assert len(Files(spark).list_names(f"{store.root}/ledger")) == jobs.snapshot_files(spark, folder).count()
+
+
+def test_compacted_state_gives_the_same_table(spark, data_root):
+    raw = jobs.raw_orders(spark, os.path.join(data_root, "sf0.001"))
+    state = weekly_stream.WeeklyTopSellerState(spark, new_run_folder(spark, "tests"), compact_every=2)
+    # Every row lands in exactly one of six batches.
+    part = F.pmod(F.xxhash64("order_id", "customer_id", "order_items"), F.lit(6))
+    for batch_id in range(6):
+        state.process_batch(raw.where(part == batch_id), batch_id)
+    state.process_batch(raw.where(part == 4), 4)
+    assert state.generation()["number"] == 2 and state.generation()["through"] == 3
+    assert rows(state.table()) == rows(models.build_models(raw).agg_weekly_product)
