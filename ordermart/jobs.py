@@ -30,17 +30,21 @@ def _models(spark: SparkSession, folder: str) -> models.Models:
     return models.build_models(raw_orders(spark, folder))
 
 
-def _staged_models(spark: SparkSession, folder: str) -> models.Models:
+def _staged_models(spark: SparkSession, folder: str, stage_orders: bool = False) -> models.Models:
     """The models of one snapshot over order lines written once.
 
     Jobs that read the lines in several models would otherwise parse the item
-    JSON once per model. The lines are written as Parquet to a fresh run
-    folder in the shared folder; every model then reads them with column
-    pruning, and their lineage starts at the written files.
+    JSON once per model. The lines (and, with ``stage_orders``, the typed
+    orders, for jobs reading several order-level models) are written as
+    Parquet to a fresh run folder in the shared folder; every model then reads
+    them with column pruning, and their lineage starts at the written files.
     """
     run = new_run_folder(spark, "staged")
     raw = raw_orders(spark, folder)
     orders = models.stg_orders(raw)
+    if stage_orders:
+        orders.write.parquet(f"{run}/stg_orders")
+        orders = spark.read.parquet(f"{run}/stg_orders")
     models.stg_order_items(orders).write.parquet(f"{run}/stg_order_items")
     return models.build_models(raw, orders, spark.read.parquet(f"{run}/stg_order_items"))
 
@@ -142,7 +146,7 @@ def weekly_order_count_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 def not_null_violations(spark: SparkSession, folder: str) -> DataFrame:
     """NULL counts for the 43 declared not-null columns of the raw table and models."""
-    return checks.not_null_violations(_staged_models(spark, folder))
+    return checks.not_null_violations(_staged_models(spark, folder, stage_orders=True))
 
 
 def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
