@@ -78,3 +78,20 @@ def test_profile_jobs_run_on_delivered_rows(spark, data_root):
     approx = jobs.profile_source_summary_approx(spark, folder).first()
     assert abs(approx.orders_estimate - exact.orders) <= 0.02 * exact.orders
     assert abs(approx.customers_estimate - exact.customers) <= 0.02 * exact.customers
+
+
+def test_snapshot_profile_agrees_with_dedicated_jobs(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    p = jobs.snapshot_profile(spark, folder).first()
+    summary = jobs.profile_source_summary(spark, folder).first()
+    assert (p.orders, p.distinct_orders, p.customers) == (summary.source_rows, summary.orders,
+                                                           summary.customers)
+    assert (p.date_min, p.date_max) == (summary.first_order, summary.last_order)
+    assert p.invalid_emails == jobs.profile_invalid_emails(spark, folder).first().invalid_emails
+    contacts = jobs.contact_defect_counts(spark, folder).first()
+    assert p.phone_sentinels == contacts.sentinel_phone_rows
+    repeats = jobs.duplicate_product_orders(spark, folder).first()
+    assert p.duplicate_product_orders == repeats.orders_repeating_a_product
+    assert p.line_items == jobs.stg_order_items(spark, folder).count()
+    published = [r for r in jobs.snapshot_load(spark, folder).collect() if r.published]
+    assert p.sha256 == max(published, key=lambda r: r.file_name).sha256
