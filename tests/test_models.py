@@ -210,3 +210,21 @@ def test_product_name_history(spark, table_set, expected):
     want = {k: (a, b, n, expected["products"].get(k[0], object()) == k[1] and k[0] in expected["products"])
             for k, (a, b, n) in groups.items()}
     assert got == want
+
+
+def test_weekly_totals_laws(spark, table_set):
+    from decimal import Decimal
+    rows = {}
+    for r in jobs.weekly_top_sellers(spark, table_set).collect():
+        units, revenue, orders = rows.get(r.week_start, (None, None, 0))
+        if r.units_sold is not None:
+            units = (units or Decimal(0)) + r.units_sold
+        if r.revenue is not None:
+            revenue = (revenue or Decimal(0)) + r.revenue
+        rows[r.week_start] = (units, revenue, orders + r.order_count)
+    totals = {r.week_start: r for r in jobs.weekly_revenue_totals(spark, table_set).collect()}
+    assert totals.keys() == rows.keys()
+    for week, (units, revenue, orders) in rows.items():
+        t = totals[week]
+        assert (t.units_sold, t.revenue) == (units, revenue)
+        assert t.order_count <= orders
