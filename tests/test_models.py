@@ -228,3 +228,11 @@ def test_weekly_totals_laws(spark, table_set):
         t = totals[week]
         assert (t.units_sold, t.revenue) == (units, revenue)
         assert t.order_count <= orders
+
+
+def test_revenue_reconciliation_law(spark, table_set):
+    from decimal import Decimal
+    r = jobs.revenue_reconciliation(spark, table_set).first()
+    zero = Decimal(0)
+    assert (r.line_revenue or zero) == (r.weekly_revenue or zero) + (r.unmatched_revenue or zero)
+    assert r.header_total is not None
