@@ -236,3 +236,20 @@ def test_revenue_reconciliation_law(spark, table_set):
     zero = Decimal(0)
     assert (r.line_revenue or zero) == (r.weekly_revenue or zero) + (r.unmatched_revenue or zero)
     assert r.header_total is not None
+
+
+def test_repartitioning_changes_nothing_and_every_week_has_a_leader(spark, table_set):
+    raw = jobs.raw_orders(spark, table_set)
+
+    def weekly(df):
+        return sorted(norm(tuple(r)) for r in models.build_models(df).agg_weekly_product.collect())
+
+    base = weekly(raw)
+    assert weekly(raw.repartition(3)) == base == weekly(raw.repartition(11, "customer_id"))
+    leaders, revenue_weeks = set(), set()
+    for r in models.build_models(raw).agg_weekly_product.collect():
+        if r.revenue is not None:
+            revenue_weeks.add(r.week_start)
+        if r.is_top_seller == 1:
+            leaders.add(r.week_start)
+    assert revenue_weeks <= leaders
