@@ -120,7 +120,7 @@ def top_k(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
              .agg(F.sort_array(F.collect_list(F.struct("term", rarity.alias("rarity")))).alias("terms")))
     rows = docs.select(F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(shards)).alias("shard"),
                        F.lit(False).alias("asks"), "doc_id", text.alias("text"))
-    every = asked.select(F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).cast("bigint").alias("shard"), F.lit(True).alias("asks"), "query_id", "terms")
+    every = asked.select(F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(shards - 1).cast("bigint"))).alias("shard"), F.lit(True).alias("asks"), "query_id", "terms")
 
     def search(batches):
         shard, held, index, ids = None, [], None, None
