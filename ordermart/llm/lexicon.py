@@ -21,8 +21,8 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.llm.tokens import chunk_codes, encode_chunks, load_tokenizer
-from ordermart.llm.words import map_texts, ranges
+from ordermart.llm.tokens import chunk_codes, encoder
+from ordermart.llm.words import map_texts, parts
 
 FREQUENT = 30_000
 
@@ -85,7 +85,7 @@ def look_up(automaton: np.ndarray, words: list[bytes]) -> np.ndarray:
 def frequent_chunks(docs: DataFrame, limit: int = FREQUENT) -> list[bytes]:
     """The most frequent chunks over all documents, sorted."""
     def count(batches):
-        for batch in batches:
+        for batch in (part for whole in batches for part in parts(whole, 0)):
             codes, _, chunks = chunk_codes(batch.column(0).to_pylist())
             yield pa.RecordBatch.from_arrays([pa.array(chunks, pa.string()), pa.array(np.bincount(codes, minlength=len(chunks)))], ["chunk", "n"])
 
@@ -105,10 +105,10 @@ class Codec:
     """Encodes distinct chunks and turns ids back into bytes."""
 
     def __init__(self, definition: str, automaton: np.ndarray, words: list[bytes]):
-        self.tokenizer, self.automaton = load_tokenizer(definition), automaton
-        self.ids, self.at = encode_chunks(self.tokenizer, [w.decode() for w in words])
+        self.merge, self.automaton = encoder(definition), automaton
+        self.ids, self.at = self.merge.encode([w.decode() for w in words])
         values = _byte_values()
-        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        vocabulary = self.merge.tokenizer.get_vocab(with_added_tokens=True)
         self.bytes = [b""] * (max(vocabulary.values()) + 1)
         for token, i in vocabulary.items():
             self.bytes[i] = bytes(values[c] for c in token) if all(c in values for c in token) else token.encode()
@@ -116,7 +116,7 @@ class Codec:
     def encode(self, chunks: list[str]) -> list[list[int]]:
         rows = look_up(self.automaton, [c.encode() for c in chunks])
         new = np.flatnonzero(rows < 0)
-        ids, at = encode_chunks(self.tokenizer, [chunks[i] for i in new])
+        ids, at = self.merge.encode([chunks[i] for i in new])
         out = [None] * len(chunks)
         for i, k in enumerate(new):
             out[k] = ids[at[i]:at[i + 1]].tolist()

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermart.llm.words import map_texts, ranges, word_codes
+from ordermart.llm.words import map_texts, parts, ranges, word_codes
 
 K1, B = 1.2, 0.75
 SHARD_BYTES = 32_000_000
@@ -84,7 +84,7 @@ class Shard:
 def corpus_counts(docs: DataFrame) -> DataFrame:
     """term and the number of documents that hold it; for term null, the number of words."""
     def run(batches):
-        for batch in batches:
+        for batch in (part for whole in batches for part in parts(whole, 0)):
             keys, bounds = _terms(batch.column(0))
             term, code = np.unique(keys, return_inverse=True)
             doc = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))

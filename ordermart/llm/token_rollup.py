@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.llm.tokens import load_tokenizer, token_counts
+from ordermart.llm.tokens import token_counts
 from ordermart.llm.words import map_texts
 
 KEYS = ["source", "lang", "tokenizer"]
@@ -21,7 +21,7 @@ def count_tokens(docs: DataFrame, definition: str, version: str) -> DataFrame:
     """source, lang, tokenizer and n_tokens of every whole text; a null text has none."""
     sent = docs.sparkSession.sparkContext.broadcast(definition)
     tagged = docs.select(F.struct("doc_id", "source", "lang").alias("doc_id"), "text")
-    counted = map_texts(tagged, "n_tokens bigint", lambda texts: [token_counts(texts, load_tokenizer(sent.value))])
+    counted = map_texts(tagged, "n_tokens bigint", lambda texts: [token_counts(texts, sent.value)])
     return counted.select("doc_id.*", F.lit(version).alias("tokenizer"), "n_tokens")
 
 

@@ -8,6 +8,7 @@ tokenizers library, and the ids are gathered back in order.
 from __future__ import annotations
 
 import re
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -16,14 +17,37 @@ from tokenizers import Tokenizer
 # Unicode's White_Space characters.
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 CHUNK = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+PART = 20_000  # chunks encoded at a time
+REMEMBERED = 500_000
 
 
-def load_tokenizer(definition: str) -> Tokenizer:
-    """A tokenizer from the text of its JSON file, without truncation or padding."""
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
+class Encoder:
+    """A tokenizer, without truncation or padding, that remembers the first chunks it met."""
+
+    def __init__(self, definition: str):
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.known: dict[str, bytes] = {}
+
+    def encode(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the chunks, and where each chunk's ids begin."""
+        ids = [self.known.get(c) for c in chunks]
+        new = [i for i, x in enumerate(ids) if x is None]
+        for at in range(0, len(new), PART):
+            part = new[at:at + PART]
+            for i, e in zip(part, self.tokenizer.encode_batch_fast([chunks[i] for i in part], add_special_tokens=False)):
+                ids[i] = np.array(e.ids, np.uint32).tobytes()
+        for i in new[:max(0, REMEMBERED - len(self.known))]:
+            if len(chunks[i]) <= 40:
+                self.known[chunks[i]] = ids[i]
+        return np.frombuffer(b"".join(ids), np.uint32), np.cumsum([0, *(len(x) // 4 for x in ids)], dtype=np.int64)
+
+
+@lru_cache(maxsize=2)
+def encoder(definition: str) -> Encoder:
+    """The worker's encoder for the text of a tokenizers JSON file."""
+    return Encoder(definition)
 
 
 def chunk_codes(texts: list[str]) -> tuple[np.ndarray, np.ndarray, list[str]]:
@@ -37,22 +61,14 @@ def chunk_codes(texts: list[str]) -> tuple[np.ndarray, np.ndarray, list[str]]:
     return np.concatenate(codes) if codes else np.empty(0, np.int64), np.array(bounds), list(seen)
 
 
-def encode_chunks(tokenizer: Tokenizer, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """All ids of the chunks, and where each chunk's ids begin."""
-    ids = [e.ids for part in range(0, len(chunks), 20_000)
-           for e in tokenizer.encode_batch_fast(chunks[part:part + 20_000], add_special_tokens=False)]
-    bounds = np.concatenate([[0], np.cumsum([len(x) for x in ids], dtype=np.int64)])
-    return np.fromiter((i for x in ids for i in x), np.uint32, int(bounds[-1])), bounds
-
-
 def read_definition(path: str) -> str:
     with open(path, encoding="utf-8") as file:
         return file.read()
 
 
-def token_counts(texts: pa.Array, tokenizer: Tokenizer) -> np.ndarray:
+def token_counts(texts: pa.Array, definition: str) -> np.ndarray:
     """Number of tokens of each text."""
     codes, bounds, chunks = chunk_codes(texts.to_pylist())
-    lengths = np.diff(encode_chunks(tokenizer, chunks)[1])
+    lengths = np.diff(encoder(definition).encode(chunks)[1])
     total = np.concatenate([[0], np.cumsum(lengths[codes])]).astype(np.int64)
     return total[bounds[1:]] - total[bounds[:-1]]

@@ -27,6 +27,7 @@ EPOCHS = 120
 REFRESH = 10  # epochs between searches for each text's highest window
 MAX_TRAINING_TEXTS = 6000  # the bounded labelled sample that the network is fitted on
 NGRAMS = (3, 4, 5, 6)
+MIN_TEXTS = 3  # toxic texts that a word or n-gram must occur in to count
 GROUP = 50_000  # windows scored at a time
 STRIP = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
@@ -49,10 +50,14 @@ class Evidence:
 
     def __init__(self, texts: list[str], toxic: np.ndarray):
         words, pieces = (Counter(), Counter()), (Counter(), Counter())
-        for text, label in zip(texts, toxic):
-            own = {_plain(w) for w in text.lower().split()}
-            words[label].update(own)
-            pieces[label].update(set().union(*(_pieces(w) for w in own)) if own else ())
+        for label in (1, 0):  # clean texts count only what toxic texts hold repeatedly
+            for text in (t for t, x in zip(texts, toxic) if x == label):
+                own = {_plain(w) for w in text.lower().split()}
+                found = set().union(*(_pieces(w) for w in own)) if own else set()
+                words[label].update(own if label else own & frequent[0])
+                pieces[label].update(found if label else found & frequent[1])
+            if label:
+                frequent = [{k for k, n in c[1].items() if n >= MIN_TEXTS} for c in (words, pieces)]
         totals = [max(1, int((toxic == k).sum())) for k in (0, 1)]
         self.words, self.pieces = (self._odds(c, totals) for c in (words, pieces))
         self.starts = {p[:3] for p in self.pieces}
@@ -63,7 +68,7 @@ class Evidence:
         prior = totals[1] / sum(totals)
         odds = {}
         for key, n in bad.items():
-            if n >= 3:
+            if n >= MIN_TEXTS:
                 value = np.log((n + prior) / (n + clean[key] + 1) / prior) - 1
                 if value > 0:
                     odds[key] = float(value)

@@ -9,6 +9,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+PART_BYTES = 4_000_000
+
+
+def parts(batch: pa.RecordBatch, column: int):
+    """Slices of a batch with some PART_BYTES of text each, so that memory stays bounded."""
+    size = np.cumsum(pc.binary_length(batch.column(column)).fill_null(0).to_numpy().astype(np.int64))
+    cuts = np.flatnonzero(np.diff(size // PART_BYTES)) + 1
+    for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), batch.num_rows]):
+        if b > a:
+            yield batch.slice(a, b - a)
+
+
 def map_texts(docs: DataFrame, columns: str, compute) -> DataFrame:
     """``doc_id`` and what ``compute`` returns for each batch of texts.
 
@@ -20,10 +32,10 @@ def map_texts(docs: DataFrame, columns: str, compute) -> DataFrame:
     schema = f"doc_id {id_type}, {columns}"
 
     def run(batches):
-        for batch in batches:
-            if batch.num_rows:
+        names = [c.split()[0] for c in schema.split(", ")]
+        for whole in batches:
+            for batch in parts(whole, 1):
                 found = compute(batch.column(1))
-                names = [c.split()[0] for c in schema.split(", ")]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0), *(x if isinstance(x, pa.Array) else pa.array(x) for x in found)], names)
 
