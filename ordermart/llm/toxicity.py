@@ -12,6 +12,7 @@ currently scores highest in each text.
 from __future__ import annotations
 
 from collections import Counter
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,13 +26,14 @@ STEP = 8
 HIDDEN = 6
 EPOCHS = 120
 REFRESH = 10  # epochs between searches for each text's highest window
-MAX_TRAINING_TEXTS = 6000  # the bounded labelled sample that the network is fitted on
+MAX_TRAINING_TEXTS = 3000  # the bounded labelled sample that the network is fitted on
 NGRAMS = (3, 4, 5, 6)
 MIN_TEXTS = 3  # toxic texts that a word or n-gram must occur in to count
 GROUP = 50_000  # windows scored at a time
 STRIP = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
+@lru_cache(maxsize=200_000)
 def _pieces(word: str) -> set[str]:
     marked = f"^{word}$"
     return {marked[i:i + n] for n in NGRAMS for i in range(len(marked) - n + 1)}
