@@ -154,10 +154,13 @@ def items_array(items: Column | str) -> Column:
 
 
 def field_text(item: Column | str, key: str) -> Column:
-    """A JSON object field's value as text: strings as they are, numbers as
-    digits; NULL for missing keys, JSON nulls and non-object elements. Keys are
+    """A JSON object field's value as text: strings as they are, numbers in
+    plain notation (very large ones keep their exponent); NULL for missing keys, JSON nulls and non-object elements. Keys are
     case-sensitive."""
-    return F.try_variant_get(_col(item), f"$.{key}", "string")
+    text = F.try_variant_get(_col(item), f"$.{key}", "string")
+    number = F.schema_of_variant(F.try_variant_get(_col(item), f"$.{key}", "variant")) == "DOUBLE"
+    plain = F.regexp_replace(text.try_cast("decimal(38,9)").cast("string"), F.lit("\\.?0+$"), F.lit(""))
+    return F.when((text.contains("E") | text.endswith(".0")) & number, F.coalesce(plain, text)).otherwise(text)
 
 
 def json_kind(v: Column | str) -> Column:
@@ -166,5 +169,5 @@ def json_kind(v: Column | str) -> Column:
 
 
 def line_revenue(quantity: Column | str, unit_price: Column | str) -> Column:
-    """Quantity times unit price as decimal(20,2)."""
-    return (_col(quantity) * _col(unit_price)).cast(LINE_REVENUE_TYPE)
+    """Quantity times unit price as decimal(20,2); NULL when it does not fit."""
+    return (_col(quantity) * _col(unit_price)).try_cast(LINE_REVENUE_TYPE)

@@ -48,22 +48,9 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_folder(spark)}/ordermart/{job}/{uuid.uuid4().hex}"
 
 
-def read_table(spark: SparkSession, folder: str, name: str, spread_by: tuple[str, ...] = ()) -> DataFrame:
-    """One of the input tables, stored as ``<folder>/<name>.parquet``.
-
-    With ``spread_by`` columns, a scan that yields fewer input splits than the
-    session has cores (one small file of one row group, say) is hash-spread
-    over the cores by those columns, so per-row parsing downstream runs in
-    parallel. Hash placement is deterministic, so a retried task reads the same
-    rows without the sort a round-robin spread needs. A large input already
-    has more splits than cores and is read as it is.
-    """
-    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-    if spread_by:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores, *spread_by)
-    return df
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One of the input tables, stored as ``<folder>/<name>.parquet``."""
+    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def stream_reader(spark: SparkSession, folder: str, name: str, schema) -> tuple:
@@ -71,13 +58,13 @@ def stream_reader(spark: SparkSession, folder: str, name: str, schema) -> tuple:
 
     A table stored as a folder of part files is watched directly; a table
     stored as one file is watched through its parent folder, filtered to
-    that file name, so further deliveries can land beside it.
+    exactly that file name.
     """
     path = f"{folder.rstrip('/')}/{name}.parquet"
     reader = spark.readStream.schema(schema)
     if Files(spark).is_dir(path):
         return reader, path
-    return reader.option("pathGlobFilter", f"{name}*.parquet"), folder.rstrip("/")
+    return reader.option("pathGlobFilter", f"{name}.parquet"), folder.rstrip("/")
 
 
 class Files:

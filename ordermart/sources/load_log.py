@@ -47,8 +47,7 @@ def load_gate(attempts: DataFrame, results: DataFrame) -> DataFrame:
     equal the validated count. Identical repeated log rows count once.
     """
     a = attempts.dropDuplicates(["attempt_id"])
-    r = (results.dropDuplicates(["attempt_id", "file_name"])
-         .groupBy("attempt_id")
+    r = (results.groupBy("attempt_id")
          .agg(F.count(F.lit(1)).alias("results"),
               F.sum("rows_loaded").alias("rows_loaded"),
               F.when(F.count_if(F.col("errors_seen").isNull()) == 0, F.sum("errors_seen"))

@@ -26,10 +26,11 @@ from pyspark.sql import functions as F
 from ordermart.schema import RAW_COLUMNS
 
 _QUOTED = r'(?:"[^"]*+")++'
-_PLAIN = r'[^",\r\n][^,\r\n]*+'
+# A carriage return without a line feed is data.
+_PLAIN = r'(?:[^",\r\n]|\r(?!\n))(?:[^,\r\n]|\r(?!\n))*+'
 _FIELD = f"(?:{_QUOTED}|{_PLAIN}|)"
 # One record and its line end; possessive, so it never backtracks.
-RECORD_PATTERN = f"{_FIELD}(?:,{_FIELD})*+(?:\\r\\n|\\n|\\r|\\z)"
+RECORD_PATTERN = f"{_FIELD}(?:,{_FIELD})*+(?:\\r?\\n|\\z)"
 # One field followed by its comma (a comma is appended to every record).
 FIELD_PATTERN = f'(?:{_QUOTED}|[^",][^,]*+|),'
 
@@ -90,7 +91,7 @@ def decode_files(files: DataFrame) -> DataFrame:
         "file_name", "_utf8", (covered != F.length("_text")).alias("file_malformed"),
         F.transform(records, lambda r: F.struct(
             r.alias("record"),
-            F.regexp_replace(r, F.lit("(?:\\r\\n|\\n|\\r)\\z"), F.lit("")).alias("body"))).alias("_records"))
+            F.regexp_replace(r, F.lit("\\r?\\n\\z"), F.lit("")).alias("body"))).alias("_records"))
     tokenized = split.select(
         "file_name", "_utf8", "file_malformed",
         F.transform("_records", lambda r: F.struct(
@@ -130,7 +131,7 @@ def decode_records(files: DataFrame) -> DataFrame:
                               (covered != F.length("_text")).alias("file_malformed"))
     split = per_file.select("file_name", "_utf8", "file_malformed",
                             F.posexplode("_records").alias("record_number", "_record"))
-    body = F.regexp_replace("_record", F.lit("(?:\\r\\n|\\n|\\r)\\z"), F.lit(""))
+    body = F.regexp_replace("_record", F.lit("\\r?\\n\\z"), F.lit(""))
     tokens = F.regexp_extract_all(F.concat(body, F.lit(",")), F.lit(FIELD_PATTERN), F.lit(0))
     token_chars = F.aggregate(tokens, F.lit(0).cast("bigint"), lambda acc, t: acc + F.length(t))
     return split.select(
@@ -152,7 +153,9 @@ def _json_complete(text: Column) -> Column:
     """
     tag = F.xxhash64(text).cast("string")
     wrapped = F.concat(F.lit("["), text, F.lit("\n,"), tag, F.lit("]"))
-    return F.coalesce((F.get_json_object(wrapped, "$[1]") == tag) & text.rlike(JSON_STRINGS_CLEAN),
+    strict = {"allowSingleQuotes": "false", "allowUnquotedControlChars": "false", "allowNonNumericNumbers": "false"}
+    parsed = F.from_json(wrapped, "array<string>", strict)
+    return F.coalesce((F.size(parsed) == 2) & (F.try_element_at(parsed, F.lit(2)) == tag) & text.rlike(JSON_STRINGS_CLEAN),
                       F.lit(False))
 
 
@@ -269,7 +272,7 @@ def accepted_records(files: DataFrame, flag: str = "accepted") -> DataFrame:
     strings = F.col("record_strings")
     body = F.slice(strings, 2, F.greatest(F.array_size(strings) - 1, F.lit(0)))
     rows = checked.select("file_name", F.posexplode(F.when(F.col(flag), body)).alias("i", "_record"))
-    text = F.regexp_replace("_record", F.lit("(?:\\r\\n|\\n|\\r)\\z"), F.lit(""))
+    text = F.regexp_replace("_record", F.lit("\\r?\\n\\z"), F.lit(""))
     fields = F.transform(F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(FIELD_PATTERN), F.lit(0)),
                          _unquote)
     return rows.select("file_name", (F.col("i") + 1).cast("bigint").alias("record_number"),

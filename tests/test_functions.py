@@ -70,3 +70,12 @@ def test_item_json_is_strict(spark):
     got = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "s string")
            .select(parse_items("s").isNotNull()).collect()]
     assert got == [bf.parse_items(t)[0] for t in texts]
+
+
+def test_exponent_numbers_read_as_plain_text(spark):
+    from pyspark.sql import functions as F
+    from ordermart.functions.columns import field_text, line_revenue
+    rows = spark.createDataFrame([('{"q":1e7}',), ('{"q":1e3}',), ('{"q":1.5e1}',), ('{"q":"1.0E7"}',), ('{"q":3}',)], "t string")
+    assert [r[0] for r in rows.select(field_text(F.parse_json("t"), "q")).collect()] == ["10000000", "1000", "15", "1.0E7", "3"]
+    large = spark.range(1).select(F.lit("9" * 18).cast("decimal(18,0)").alias("q"), F.lit("1000000.00").cast("decimal(18,2)").alias("p"))
+    assert large.select(line_revenue("q", "p")).first()[0] is None
