@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermart.operators import checks, models, profiles, reports
 from ordermart.plans import loader, marts, refresh
 from ordermart.plans.publish import SnapshotStore
-from ordermart.sources import load_log, snapshots
+from ordermart.sources import csv_folder, load_log, snapshots
 from ordermart.session import new_run_folder, read_table
 from ordermart.streaming import file_watch
 from ordermart.streaming import weekly as weekly_stream
@@ -30,23 +30,8 @@ def _models(spark: SparkSession, folder: str) -> models.Models:
     return models.build_models(raw_orders(spark, folder))
 
 
-def _staged_models(spark: SparkSession, folder: str, stage_orders: bool = False) -> models.Models:
-    """The models of one snapshot over order lines written once.
-
-    Jobs that read the lines in several models would otherwise parse the item
-    JSON once per model. The lines (and, with ``stage_orders``, the typed
-    orders, for jobs reading several order-level models) are written as
-    Parquet to a fresh run folder in the shared folder; every model then reads
-    them with column pruning, and their lineage starts at the written files.
-    """
-    run = new_run_folder(spark, "staged")
-    raw = raw_orders(spark, folder)
-    orders = models.stg_orders(raw)
-    if stage_orders:
-        orders.write.parquet(f"{run}/stg_orders")
-        orders = spark.read.parquet(f"{run}/stg_orders")
-    models.stg_order_items(orders).write.parquet(f"{run}/stg_order_items")
-    return models.build_models(raw, orders, spark.read.parquet(f"{run}/stg_order_items"))
+def _mart_table(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
+    return marts.write_table(spark, rows, name, new_run_folder(spark, name))
 
 
 # ---- models ---------------------------------------------------------------
@@ -67,23 +52,27 @@ def stg_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_customer(spark: SparkSession, folder: str) -> DataFrame:
-    """Type 1 customer dimension."""
-    return _models(spark, folder).dim_customer
+    """Type 1 customer dimension; written as a table that replaces
+    the previous build."""
+    return _mart_table(spark, "dim_customer", _models(spark, folder).dim_customer)
 
 
 def dim_product(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per exact product code with the name of its latest line."""
-    return _models(spark, folder).dim_product
+    """One row per exact product code with the name of its latest line; written as a table that replaces
+    the previous build."""
+    return _mart_table(spark, "dim_product", _models(spark, folder).dim_product)
 
 
 def fct_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Order header fact, one row per staged row."""
-    return _models(spark, folder).fct_orders
+    """Order header fact, one row per staged row; written as a table that replaces
+    the previous build."""
+    return _mart_table(spark, "fct_orders", _models(spark, folder).fct_orders)
 
 
 def fct_order_items(spark: SparkSession, folder: str) -> DataFrame:
-    """Order line fact, one row per array position, without the name."""
-    return _models(spark, folder).fct_order_items
+    """Order line fact, one row per array position, without the name; written as a table that replaces
+    the previous build."""
+    return _mart_table(spark, "fct_order_items", _models(spark, folder).fct_order_items)
 
 
 def weekly_top_sellers(spark: SparkSession, folder: str) -> DataFrame:
@@ -146,7 +135,7 @@ def weekly_order_count_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 def not_null_violations(spark: SparkSession, folder: str) -> DataFrame:
     """NULL counts for the 43 declared not-null columns of the raw table and models."""
-    return checks.not_null_violations(_staged_models(spark, folder, stage_orders=True))
+    return checks.not_null_violations(_models(spark, folder), checks.SELECTIONS)
 
 
 def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -156,7 +145,10 @@ def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Foreign key values with no parent row, for the 5 declared relationships."""
-    return checks.orphan_keys(_staged_models(spark, folder))
+    raw = raw_orders(spark, folder)
+    orders = models.stg_orders(raw)
+    # Five relationships read the lines; the checkpoint parses the items once.
+    return checks.orphan_keys(models.build_models(raw, orders, models.stg_order_items(orders).checkpoint()))
 
 
 def flag_values_outside(spark: SparkSession, folder: str) -> DataFrame:
@@ -203,13 +195,13 @@ def source_count_mismatches(spark: SparkSession, folder: str) -> DataFrame:
 
 def weekly_results_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     """Differences between the weekly table and an independent recomputation."""
-    m = _staged_models(spark, folder)
+    m = _models(spark, folder)
     return checks.weekly_results_mismatches(m.fct_order_items, m.agg_weekly_product)
 
 
 def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """One-row money reconciliation of lines, weekly rows and header totals."""
-    return checks.revenue_reconciliation(_staged_models(spark, folder))
+    return checks.revenue_reconciliation(_models(spark, folder))
 
 
 # ---- profiles of the raw text ----------------------------------------------
@@ -343,18 +335,20 @@ def snapshot_validate_only(spark: SparkSession, folder: str) -> DataFrame:
     return loader.validate_only(snapshot_files(spark, folder))
 
 
-def _new_store(spark: SparkSession, job: str) -> SnapshotStore:
-    return SnapshotStore(spark, new_run_folder(spark, job))
+def _store(spark: SparkSession, job: str, home: str | None = None) -> SnapshotStore:
+    """The store in the folder ``home``, which a later session finds again, or a fresh one."""
+    return SnapshotStore(spark, home or new_run_folder(spark, job))
 
 
-def snapshot_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Load every delivery into a new store; one report row per file."""
-    return loader.load_snapshots(spark, snapshot_files(spark, folder), _new_store(spark, "snapshot_load"))
+def snapshot_load(spark: SparkSession, folder: str, home: str | None = None) -> DataFrame:
+    """Load every delivery; one report row per file. With ``home``, the folder
+    of a lasting store, a later call goes on from what it holds."""
+    return loader.load_snapshots(spark, snapshot_files(spark, folder), _store(spark, "snapshot_load", home))
 
 
-def snapshot_publish(spark: SparkSession, folder: str) -> DataFrame:
+def snapshot_publish(spark: SparkSession, folder: str, home: str | None = None) -> DataFrame:
     """The published raw table after loading every delivery in order."""
-    store = _new_store(spark, "snapshot_publish")
+    store = _store(spark, "snapshot_publish", home)
     loader.load_snapshots(spark, snapshot_files(spark, folder), store)
     return store.read_current()
 
@@ -362,7 +356,7 @@ def snapshot_publish(spark: SparkSession, folder: str) -> DataFrame:
 def published_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Load every delivery into a new store and list each version the raw
     table pointed to, in publication order, to audit what readers saw."""
-    store = _new_store(spark, "published_versions")
+    store = _store(spark, "published_versions")
     loader.load_snapshots(spark, snapshot_files(spark, folder), store)
     return store.history()
 
@@ -371,14 +365,24 @@ def snapshot_load_restart(spark: SparkSession, folder: str) -> DataFrame:
     """Stop the loader at several points, restart it each time, and return the
     published raw table after the final, uninterrupted run."""
     files = snapshot_files(spark, folder)
-    store = _new_store(spark, "snapshot_load_restart")
-    last = files.count() - 1
+    store = _store(spark, "snapshot_load_restart")
+    last, left = files.count() - 1, []
     for stop_at in (("staged", 0), ("gated", last), ("published", last), ("recorded", 0)):
         try:
             loader.load_snapshots(spark, files, store, stop_at=stop_at)
-        except loader.LoadInterrupted:
-            pass
+        except loader.LoadInterrupted as stopped:
+            left.append(stopped.candidates)
     loader.load_snapshots(spark, files, store)
+    for candidates in left:  # of the runs that this job itself stopped
+        if store.files.exists(candidates):
+            store.files.delete(candidates)
+    return store.read_current()
+
+
+def load_csv_folder(spark: SparkSession, deliveries: str, home: str | None = None) -> DataFrame:
+    """The published raw table after loading a folder of CSV files in order."""
+    store = _store(spark, "load_csv_folder", home)
+    loader.load_snapshots(spark, csv_folder.delivered_files(spark, deliveries), store)
     return store.read_current()
 
 
@@ -395,9 +399,13 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return checks.quality_report(build.models)
 
 
-def nightly_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Load deliveries, rebuild and check the marts, serve the weekly table."""
-    run = new_run_folder(spark, "nightly_refresh")
+def nightly_refresh(spark: SparkSession, folder: str, home: str | None = None) -> DataFrame:
+    """Load deliveries, rebuild and check the marts, serve the weekly table.
+
+    A nightly schedule passes the same ``home`` each time, so that a night
+    without a valid delivery keeps the snapshot of the night before.
+    """
+    run = home or new_run_folder(spark, "nightly_refresh")
     done = refresh.nightly_refresh(spark, snapshot_files(spark, folder),
                                    SnapshotStore(spark, f"{run}/store"), f"{run}/marts")
     return done.weekly
@@ -405,20 +413,22 @@ def nightly_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- streams -----------------------------------------------------------------
 
-def weekly_top_sellers_stream(spark: SparkSession, folder: str) -> DataFrame:
+def weekly_top_sellers_stream(spark: SparkSession, folder: str, home: str | None = None) -> DataFrame:
     """Stream the raw order rows into the incrementally kept weekly table and
-    return the table once all available input is processed."""
-    state = weekly_stream.WeeklyTopSellerState(spark, new_run_folder(spark, "weekly_top_sellers_stream"),
+    return the table once all available input is processed. A later call with
+    the same ``home`` reads only what has arrived since."""
+    state = weekly_stream.WeeklyTopSellerState(spark, home or new_run_folder(spark, "weekly_top_sellers_stream"),
                                                compact_every=50)
     query = weekly_stream.start_weekly_stream(spark, folder, state)
     query.awaitTermination()
     return state.table()
 
 
-def snapshot_file_watch(spark: SparkSession, folder: str) -> DataFrame:
+def snapshot_file_watch(spark: SparkSession, folder: str, home: str | None = None) -> DataFrame:
     """Stream the delivered snapshot files through the loader and return the
-    published raw table once every available file is processed."""
-    run = new_run_folder(spark, "snapshot_file_watch")
+    published raw table once every available file is processed. A later call
+    with the same ``home`` reads only what has arrived since."""
+    run = home or new_run_folder(spark, "snapshot_file_watch")
     store = SnapshotStore(spark, f"{run}/store")
     query = file_watch.start_file_watch(spark, folder, store, f"{run}/checkpoint")
     query.awaitTermination()

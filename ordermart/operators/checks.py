@@ -72,15 +72,26 @@ def relation(m: Models, name: str) -> DataFrame:
     return m.raw if name == "order_rows" else getattr(m, name)
 
 
-def not_null_violations(m: Models) -> DataFrame:
-    """NULL counts for the 43 declared not-null columns, one pass per relation."""
-    parts = []
+# Relations that select columns of another one, row for row.
+SELECTIONS = {"fct_orders": "stg_orders", "dim_customer": "stg_customers", "fct_order_items": "stg_order_items"}
+
+
+def not_null_violations(m: Models, selections: dict[str, str] | None = None) -> DataFrame:
+    """NULL counts for the 43 declared not-null columns, one pass per relation.
+
+    Relations not yet written may pass ``SELECTIONS``: those are counted in the
+    pass over the relation that they select from.
+    """
+    passes: dict[str, list[tuple[str, str]]] = {}
     for rel, cols in NOT_NULL:
-        counts = relation(m, rel).agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
-        stacked = counts.select(F.explode(F.array(*[
+        passes.setdefault((selections or {}).get(rel, rel), []).extend((rel, c) for c in cols)
+    parts = []
+    for source, declared in passes.items():
+        counts = relation(m, source).agg(*[
+            F.count_if(F.col(c).isNull()).alias(c) for c in dict.fromkeys(c for _, c in declared)])
+        parts.append(counts.select(F.explode(F.array(*[
             F.struct(F.lit(rel).alias("relation"), F.lit(c).alias("column_name"),
-                     F.col(c).alias("null_rows")) for c in cols])).alias("r")).select("r.*")
-        parts.append(stacked)
+                     F.col(c).alias("null_rows")) for rel, c in declared])).alias("r")).select("r.*"))
     return reduce(DataFrame.unionByName, parts)
 
 

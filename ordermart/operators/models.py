@@ -5,10 +5,10 @@ whole chain and prunes columns back to the Parquet scan. Bad values never
 remove a row: casts yield NULL and the checks report them.
 
 "Latest row per key" is written as ``max(struct(ordering..., payload...))``
-rather than a ``row_number`` window. It is an ordinary aggregate, so Spark
-combines it map-side before the shuffle: a customer or product holding a
-third of all rows shrinks to one partial row per task instead of landing
-whole in one sort. Struct comparison ranks NULL fields below every value,
+rather than a ``row_number`` window. Spark runs it as a sort aggregate that
+combines map-side: each task sorts its own rows by key, and a customer or
+product holding a third of all rows reaches the shuffle as one partial row per
+task instead of landing whole in one sort. Struct comparison ranks NULL fields below every value,
 which is the ordering the models need.
 """
 
@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.functions import (
@@ -165,8 +165,9 @@ def fct_order_items(items: DataFrame) -> DataFrame:
     return items.select(*FCT_ORDER_ITEMS_COLUMNS)
 
 
-def weekly_product_measures(lines: DataFrame, keep_null_products: bool = False) -> DataFrame:
-    """Units, distinct orders and revenue per Monday-start week and product.
+def weekly_product_measures(lines: DataFrame, *more: Column, keep_null_products: bool = False) -> DataFrame:
+    """Units, distinct orders and revenue per Monday-start week and product,
+    and any further aggregates given.
 
     Spark plans the single distinct count as a two-level aggregate keyed first
     by (week, product, order): both levels combine map-side, so a hot product
@@ -174,17 +175,29 @@ def weekly_product_measures(lines: DataFrame, keep_null_products: bool = False)
     """
     if not keep_null_products:
         lines = lines.where(F.col("product_id").isNotNull())
-    return (lines
-            .select(week_start("order_date").alias("week_start"), "product_id", "order_id",
-                    "quantity", "line_revenue")
+    return (lines.withColumn("week_start", week_start("order_date"))
             .groupBy("week_start", "product_id")
             .agg(F.sum("quantity").cast(UNITS_SUM_TYPE).alias("units_sold"),
                  F.countDistinct("order_id").alias("order_count"),
-                 F.sum("line_revenue").cast(REVENUE_SUM_TYPE).alias("revenue")))
+                 F.sum("line_revenue").cast(REVENUE_SUM_TYPE).alias("revenue"), *more))
+
+
+def weekly_top_sellers(items: DataFrame) -> DataFrame:
+    """The weekly top-seller table in one pass over the staged lines.
+
+    Each weekly row carries its product's latest line of that week; the latest
+    of them over all weeks names the product. So names need neither a second
+    scan nor a join, and the windows see only weekly rows.
+    """
+    line = F.max(F.struct("order_date", "order_id", "line_number", "product_name")).alias("_line")
+    latest = F.max("_line").over(Window.partitionBy("product_id"))
+    return weekly_product_measures(items, line).select(
+        "week_start", "product_id", latest["product_name"].alias("product_name"), "units_sold",
+        "order_count", "revenue", top_seller_flag("revenue", "week_start").alias("is_top_seller"))
 
 
 def agg_weekly_product(fct_items: DataFrame, products: DataFrame) -> DataFrame:
-    """The weekly top-seller table.
+    """The weekly top-seller table from the written fact and dimension.
 
     Aggregates the lines before joining the dimension, then flags in each week
     every product whose revenue equals the week's highest. The join leaves
@@ -298,5 +311,5 @@ def build_models(raw: DataFrame, orders: DataFrame | None = None,
         raw=raw, stg_orders=orders, stg_customers=customers, stg_order_items=items,
         dim_customer=dim_customer(customers), dim_product=products,
         fct_orders=fct_orders(orders), fct_order_items=fact_items,
-        agg_weekly_product=agg_weekly_product(fact_items, products),
+        agg_weekly_product=weekly_top_sellers(items),
     )

@@ -18,6 +18,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
+    # Checkpoints of finished jobs are removed once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -95,13 +97,16 @@ class Files:
         return sorted(str(s.getPath().getName()) for s in self._fs(folder).listStatus(self._path(folder)))
 
     def write_text(self, path: str, text: str) -> None:
-        """Write a small file atomically: to a hidden name, then rename."""
+        self.write_bytes(path, text.encode("utf-8"))
+
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Write one file atomically: to a hidden name, then rename."""
         hidden = path.rsplit("/", 1)
         tmp = f"{hidden[0]}/.{hidden[1]}.{uuid.uuid4().hex}.tmp"
         fs = self._fs(path)
         out = fs.create(self._path(tmp), False)
         try:
-            out.write(bytearray(text.encode("utf-8")))
+            out.write(bytearray(content))
         finally:
             out.close()
         if not fs.rename(self._path(tmp), self._path(path)):

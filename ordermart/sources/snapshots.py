@@ -7,7 +7,7 @@ expressions (records, then fields), evaluated JVM-side by
 items field with thousands of doubled quotes costs linear time and no stack.
 
 CSV dialect: optional UTF-8 byte order mark, comma separator, double-quote
-quoting with doubled quotes inside, no backslash escape, LF, CRLF or CR record
+quoting with doubled quotes inside, no backslash escape, LF or CRLF record
 ends, newlines allowed inside quotes. A final record end adds no record; a
 blank line is a record of one empty field. A quote opens a quoted field only
 at the start of a field. Text the expressions cannot cover (an unclosed quote,
@@ -79,10 +79,14 @@ def decode_files(files: DataFrame) -> DataFrame:
     bad_bytes boolean), in the same order.
     """
     raw_text = F.col("content").cast("string")
+    utf8 = F.is_valid_utf8(raw_text)
+    # In a file with bad bytes a replacement character marks a bad record, so
+    # those that the file really holds give way first; its text is never kept.
+    marked = F.make_valid_utf8(F.replace(raw_text, F.lit("\ufffd"), F.lit("\ufffc")))
     decoded = files.select(
         "file_name",
-        F.is_valid_utf8(raw_text).alias("_utf8"),
-        F.regexp_replace(F.make_valid_utf8(raw_text), F.lit("\\A\ufeff"), F.lit("")).alias("_text"))
+        utf8.alias("_utf8"),
+        F.regexp_replace(F.when(utf8, raw_text).otherwise(marked), F.lit("\\A\ufeff"), F.lit("")).alias("_text"))
     matches = F.regexp_extract_all(F.col("_text"), F.lit(RECORD_PATTERN), F.lit(0))
     # The expression always ends with one empty match at the end of the text.
     records = F.slice(matches, 1, F.greatest(F.array_size(matches) - 1, F.lit(0)))
@@ -108,42 +112,6 @@ def decode_files(files: DataFrame) -> DataFrame:
             (~F.col("_utf8") & r["record"].contains("\ufffd")).alias("bad_bytes"))).alias("records"))
 
 
-def decode_records(files: DataFrame) -> DataFrame:
-    """One row per CSV record of each file.
-
-    Columns: file_name, record_number (0 for the header), fields
-    (array<string>), bad_bytes (the record holds bytes that are not UTF-8),
-    malformed (the record could not be covered by the dialect),
-    file_malformed (nor could the file's record structure).
-
-    Records are exploded as plain strings right after splitting and
-    tokenised row by row, so no exploded row carries the file along.
-    """
-    raw_text = F.col("content").cast("string")
-    decoded = files.select(
-        "file_name",
-        F.is_valid_utf8(raw_text).alias("_utf8"),
-        F.regexp_replace(F.make_valid_utf8(raw_text), F.lit("\\A\ufeff"), F.lit("")).alias("_text"))
-    matches = F.regexp_extract_all(F.col("_text"), F.lit(RECORD_PATTERN), F.lit(0))
-    records = F.slice(matches, 1, F.greatest(F.array_size(matches) - 1, F.lit(0)))
-    covered = F.aggregate(records, F.lit(0).cast("bigint"), lambda acc, r: acc + F.length(r))
-    per_file = decoded.select("file_name", "_utf8", records.alias("_records"),
-                              (covered != F.length("_text")).alias("file_malformed"))
-    split = per_file.select("file_name", "_utf8", "file_malformed",
-                            F.posexplode("_records").alias("record_number", "_record"))
-    body = F.regexp_replace("_record", F.lit("\\r?\\n\\z"), F.lit(""))
-    tokens = F.regexp_extract_all(F.concat(body, F.lit(",")), F.lit(FIELD_PATTERN), F.lit(0))
-    token_chars = F.aggregate(tokens, F.lit(0).cast("bigint"), lambda acc, t: acc + F.length(t))
-    return split.select(
-        "file_name",
-        F.col("record_number").cast("bigint").alias("record_number"),
-        F.transform(tokens, _unquote).alias("fields"),
-        (~F.col("_utf8") & F.col("_record").contains("\ufffd")).alias("bad_bytes"),
-        (token_chars != F.length(body) + 1).alias("malformed"),
-        "file_malformed",
-    )
-
-
 def _json_complete(text: Column) -> Column:
     """True when the text is one complete JSON value (surrounding white space
     allowed, trailing text not, repeated object keys accepted).
@@ -290,12 +258,6 @@ def csv_strict_scan(files: DataFrame) -> DataFrame:
     return accepted_records(files, "accepted")
 
 
-def records_as_raw(records: DataFrame) -> DataFrame:
-    """The eight text columns of decoded body records."""
-    return records.where(F.col("record_number") > 0).select(
-        *[F.get(F.col("fields"), i).alias(c) for i, c in enumerate(RAW_COLUMNS)])
-
-
 def snapshot_changes(files: DataFrame) -> DataFrame:
     """What each valid delivery changes when it replaces the previous one.
 

@@ -57,12 +57,13 @@ class WeeklyTopSellerState:
     never read; a replayed batch finds the pointer and does not merge twice.
     """
 
-    def __init__(self, spark: SparkSession, root: str, compact_every: int = 0):
+    def __init__(self, spark: SparkSession, root: str, compact_every: int = 0, tasks_per_week: int = 8):
         self.spark = spark
         self.root = root.rstrip("/")
         self.weekly = f"{self.root}/weekly"
         self.checkpoint = f"{self.root}/checkpoint"
         self.compact_every = compact_every
+        self.tasks_per_week = tasks_per_week
         self.files = Files(spark)
 
     def generation(self) -> dict:
@@ -90,25 +91,26 @@ class WeeklyTopSellerState:
                   .agg(F.sum("units").cast(PARTIAL_UNITS).alias("units"),
                        F.sum("revenue").cast(PARTIAL_REVENUE).alias("revenue"))
                   .withColumn("batch_id", F.lit(-1)))
-        self._write(merged, f"{folder}/lines", "week_start", "batch_id")
+        self._write(merged, f"{folder}/lines", "order_id", "week_start", "batch_id")
         names = (self.spark.read.parquet(f"{gen['folder']}/names").where(F.col("batch_id") <= through)
                  .drop("batch_id"))
         latest = (models.latest_per_key(names, ["product_id"], ["order_date", "order_id", "line_number"],
                                         ["product_name"]).withColumn("batch_id", F.lit(-1)))
-        self._write(latest, f"{folder}/names", "batch_id")
+        self._write(latest, f"{folder}/names", "product_id", "batch_id")
         pointer = f"{self.root}/generations/{number:06d}.json"
         if not self.files.exists(pointer):
             self.files.write_text(pointer, json.dumps({"number": number, "folder": folder,
                                                        "through": through}))
 
-    def _write(self, df: DataFrame, path: str, *partitions: str) -> None:
-        """Replace exactly the given partitions, one file per partition value.
+    def _write(self, df: DataFrame, path: str, spread_by: str, *partitions: str) -> None:
+        """Replace exactly the given partitions, with a few files per value.
 
-        Grouping the batch's rows by the partition columns before writing
-        gives one file per partition instead of one per task and partition;
-        a micro-batch is bounded, and files are capped in rows.
+        Rows are grouped by the partition columns and a bounded share of
+        ``spread_by``: a busy week is written by up to ``tasks_per_week``
+        tasks, and no partition gets a file from every task of a large job.
         """
-        (df.repartition(*partitions).write.mode("overwrite")
+        share = F.pmod(F.xxhash64(spread_by), F.lit(self.tasks_per_week))
+        (df.repartition(*partitions, share).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
          .partitionBy(*partitions).parquet(path))
 
@@ -125,13 +127,13 @@ class WeeklyTopSellerState:
                         .agg(F.sum("quantity").cast(PARTIAL_UNITS).alias("units"),
                              F.sum("line_revenue").cast(PARTIAL_REVENUE).alias("revenue"))
                         .withColumn("batch_id", F.lit(batch_id)))
-            self._write(partials, self.lines, "week_start", "batch_id")
+            self._write(partials, self.lines, "order_id", "week_start", "batch_id")
             names = (models.latest_per_key(lines, ["product_id"],
                                            ["order_date", "order_id", "line_number"], ["product_name"])
                      .withColumn("batch_id", F.lit(batch_id)))
-            self._write(names, self.names, "batch_id")
+            self._write(names, self.names, "product_id", "batch_id")
             touched = lines.select(week_start("order_date").alias("week_start")).distinct()
-            self._write(self._weekly_for(touched), self.weekly, "week_start")
+            self._write(self._weekly_for(touched), self.weekly, "product_id", "week_start")
         finally:
             lines.unpersist()
 

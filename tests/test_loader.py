@@ -11,7 +11,8 @@ from ordermart import jobs
 from ordermart.plans import loader
 from ordermart.plans.publish import SnapshotStore
 from ordermart.schema import RAW_COLUMNS
-from ordermart.session import new_run_folder
+from ordermart.session import Files, new_run_folder
+from ordermart.sources.csv_folder import delivered_files, stored_name
 
 HEADER = ",".join(RAW_COLUMNS)
 
@@ -99,3 +100,42 @@ def test_published_versions_in_order(spark, store):
     loader.load_snapshots(spark, files, store)
     got = [(r.file_name, r.rows) for r in store.history().collect()]
     assert got == [("a.csv", 2), ("c.csv", 1)]
+
+
+def test_failed_gate_publishes_none_of_the_files_with_those_bytes(spark, store, monkeypatch):
+    files = files_df(spark, [("a.csv", snapshot(1)), ("b.csv", snapshot(2, 3)), ("b_again.csv", snapshot(2, 3))])
+    recount = loader._recount
+    # Made-up fault: a candidate of two rows is counted as one row short.
+    monkeypatch.setattr(loader, "_recount", lambda *a: {k: 1 for k in recount(*a)})
+    report = {r.file_name: (r.valid, r.published, r.rows_loaded) for r in loader.load_snapshots(spark, files, store).collect()}
+    assert report == {"a.csv": (True, True, 1), "b.csv": (True, False, None), "b_again.csv": (True, False, None)}
+    assert published_ids(store) == ["1"]
+
+
+def test_lasting_store_keeps_the_snapshot_when_later_files_are_bad(spark):
+    home = new_run_folder(spark, "tests")
+    loader.load_snapshots(spark, files_df(spark, [("a.csv", snapshot(1, 2))]), SnapshotStore(spark, home))
+    later = SnapshotStore(spark, home)
+    loader.load_snapshots(spark, files_df(spark, [("z.csv", b"bad")]), later)
+    assert published_ids(later) == ["1", "2"]
+
+
+def test_restart_job_leaves_no_candidates(spark, data_root, monkeypatch):
+    home = new_run_folder(spark, "tests")
+    monkeypatch.setattr(jobs, "_store", lambda *a: SnapshotStore(spark, home))
+    jobs.snapshot_load_restart(spark, os.path.join(data_root, "sf0.001"))
+    assert SnapshotStore(spark, home).files.list_names(f"{home}/candidates") == []
+
+
+def test_csv_files_of_a_folder(spark):
+    folder, files = new_run_folder(spark, "tests"), Files(spark)
+    # Made-up names with characters that paths treat specially.
+    names = ["_first 100%+é.csv", ".second/=x.csv", "third.csv"]
+    for day, name in enumerate(names):
+        files.write_bytes(f"{folder}/{stored_name(name, day * 86_400_000_000)}", snapshot(day))
+    got = {r.file_name: (r.delivered_at, bytes(r.content)) for r in delivered_files(spark, folder).collect()}
+    assert {k: v[1] for k, v in got.items()} == {n: snapshot(i) for i, n in enumerate(names)}
+    assert sorted(got, key=lambda n: got[n][0]) == names
+    assert [r.order_id for r in jobs.load_csv_folder(spark, folder).collect()] == ["2"]
+    files.write_bytes(f"{folder}/plain.csv", snapshot(9))  # modified now, so delivered last
+    assert [r.order_id for r in jobs.load_csv_folder(spark, folder).collect()] == ["9"]

@@ -253,3 +253,44 @@ def test_repartitioning_changes_nothing_and_every_week_has_a_leader(spark, table
         if r.is_top_seller == 1:
             leaders.add(r.week_start)
     assert revenue_weeks <= leaders
+
+
+@pytest.mark.parametrize("name", ["dim_customer", "dim_product", "fct_orders", "fct_order_items"])
+def test_mart_table_replaces_the_previous_build(spark, data_root, name):
+    job = getattr(jobs, name)
+    job(spark, os.path.join(data_root, "sf0.001"))
+    odd = os.path.join(data_root, "odd")
+    returned = sorted(map(norm, job(spark, odd).collect()))
+    assert returned == sorted(map(norm, spark.table(f"marts.{name}").collect()))
+    assert returned == sorted(map(norm, getattr(models.build_models(jobs.raw_orders(spark, odd)), name).collect()))
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED marts.{name}").collect()
+    assert all(r.comment for r in described[:len(spark.table(f"marts.{name}").columns)])
+    assert any(r.col_name == "Comment" and r.data_type for r in described)
+
+
+def test_latest_line_per_product(spark, table_set, expected):
+    best, lines = {}, {}
+    for ln in expected["lines"]:
+        key = (ln["order_date"] or dt.date.min, -1 if ln["order_id"] is None else ln["order_id"], ln["line_number"])
+        code = ln["product_id"]
+        best[code], lines[code] = max(best.get(code, key), key), lines.get(code, 0) + 1
+    got = {r.product_id: ((r.order_date or dt.date.min, -1 if r.order_id is None else r.order_id, r.line_number), r.lines)
+           for r in jobs.latest_line_per_product(spark, table_set).collect()}
+    assert got == {k: (best[k], lines[k]) for k in best}
+
+
+def test_order_count_leaders_and_tied_weeks(spark, table_set, expected):
+    highest, top = {}, {}
+    for (week, code), row in expected["weekly"].items():
+        highest[week] = max(highest.get(week, 0), row["order_count"])
+        if row["is_top_seller"]:
+            top.setdefault(week, []).append(code)
+    got = {(r.week_start, r.product_id): r.is_leader for r in jobs.weekly_order_count_leaders(spark, table_set).collect()}
+    assert got == {k: int(r["order_count"] == highest[k[0]]) for k, r in expected["weekly"].items()}
+    tied = {r.week_start: (r.leaders, sorted(r.product_ids)) for r in jobs.tied_top_seller_weeks(spark, table_set).collect()}
+    assert tied == {w: (len(c), sorted(c)) for w, c in top.items() if len(c) > 1}
+
+
+def test_weekly_table_reads_the_rows_once(spark, sf):
+    plan = jobs.weekly_top_sellers(spark, sf)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 1
