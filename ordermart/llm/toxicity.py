@@ -29,11 +29,11 @@ REFRESH = 10  # epochs between searches for each text's highest window
 MAX_TRAINING_TEXTS = 3000  # the bounded labelled sample that the network is fitted on
 NGRAMS = (3, 4, 5, 6)
 MIN_TEXTS = 3  # toxic texts that a word or n-gram must occur in to count
-GROUP = 50_000  # windows scored at a time
+GROUP = 10_000  # windows gathered and scored at a time
 STRIP = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
-@lru_cache(maxsize=200_000)
+@lru_cache(maxsize=20_000)
 def _pieces(word: str) -> set[str]:
     marked = f"^{word}$"
     return {marked[i:i + n] for n in NGRAMS for i in range(len(marked) - n + 1)}
@@ -170,13 +170,19 @@ class Model:
         self.evidence, self.p = Evidence(texts, toxic), parameters()
         inputs, codes, bounds = self._inputs(pa.array(texts, pa.string()))
         starts, text = _windows(bounds)
-        x = _gather(inputs, codes, starts, bounds[1:][text])
+        needed = np.r_[True, text[1:] != text[:-1]]  # a text's first window, and all with evidence
+        found = []
+        for at in range(0, len(starts), GROUP):
+            part = slice(at, at + GROUP)
+            x = _gather(inputs, codes, starts[part], bounds[1:][text[part]])
+            needed[part] |= x.any((0, 2))
+            found.append(x[:, needed[part]])
+        x, text = np.concatenate(found, axis=1), text[needed]
         moment = {k: [np.zeros_like(v), np.zeros_like(v)] for k, v in self.p.items()}
-        interesting = np.unique(np.r_[np.flatnonzero(x.any((0, 2))), np.unique(text, return_index=True)[1]])
-        x, text = x[:, interesting], text[interesting]
         for epoch in range(1, EPOCHS + 1):
             if epoch % REFRESH == 1:
-                order = np.lexsort((forward(self.p, x)[0], text))
+                logits = [forward(self.p, x[:, at:at + GROUP])[0] for at in range(0, len(text), GROUP)]
+                order = np.lexsort((np.concatenate(logits), text))
                 top = order[np.r_[text[order][1:] != text[order][:-1], True]]
             slope = (_sigmoid(forward(self.p, x[:, top])[0]) - toxic[text[top]]) / len(top)
             for k, g in gradients(self.p, x[:, top], slope.astype(np.float32)).items():
