@@ -20,7 +20,7 @@ def _held_out(parts: int):
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == 2, F.lit(False))
 
 
-def _tokenizer(name: str) -> str:
+def tokenizer(name: str) -> str:
     return tokens.read_definition(os.path.join(os.environ["TOKENIZER_DIR"], name))
 
 
@@ -45,7 +45,7 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as pieces of token sequences, similar documents side by side."""
-    return packing.with_checksum(packing.pack(read_table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json")))
+    return packing.with_checksum(packing.pack(read_table(spark, folder, "documents"), tokenizer("word_bpe_49k.json")))
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,7 +57,7 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Byte-level tokens of every document, and digests of the ids and the decoded text."""
-    return lexicon.encode_and_decode(read_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"))
+    return lexicon.encode_and_decode(read_table(spark, folder, "documents"), tokenizer("byte_bpe_50k.json"))
 
 
 def licence_labels(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.llm.words import map_texts, ranges
+from ordermart.llm.words import map_texts, ranges, text_key
 
 BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))  # first bit and width
 MAX_BITS = 3
@@ -165,24 +165,36 @@ def connected(edges: DataFrame) -> DataFrame:
         before = now
 
 
-def near_duplicates(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """doc_id, fingerprint (16 hex digits) and component_id (the group's smallest doc_id).
-
-    Null and blank texts have fingerprint zero and form one group. Repeated
-    rows stay repeated. A group whose ids are all null has a null component.
-    """
+def _grouped(docs: DataFrame, shingle: int) -> DataFrame:
+    """doc_id, signed fingerprint, component_id, and ``root``, a fingerprint that names the group."""
     prints = fingerprints(docs, shingle).checkpoint()
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).checkpoint()
     roots = connected(links(distinct))
     placed = distinct.join(roots, distinct.fingerprint == roots.node, "left").select(
         "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
     smallest = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = placed.join(smallest, "root").select("fingerprint", "component_id")
-    return prints.join(groups, "fingerprint").select(
+    return prints.join(placed.join(smallest, "root").select("fingerprint", "root", "component_id"), "fingerprint")
+
+
+def near_duplicates(docs: DataFrame, shingle: int = 3) -> DataFrame:
+    """doc_id, fingerprint (16 hex digits) and component_id (the group's smallest doc_id).
+
+    Null and blank texts have fingerprint zero and form one group. Repeated
+    rows stay repeated. A group whose ids are all null has a null component.
+    """
+    return _grouped(docs, shingle).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
-def keep_first(docs: DataFrame) -> DataFrame:
-    """One document of each group: the one with the smallest id, once."""
-    found = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+def keep_first(docs: DataFrame, shingle: int = 3) -> DataFrame:
+    """One document of each group: the one with the smallest id, once.
+
+    Rows with one id but different texts count as documents of their own. A
+    null id comes last, so it stays only where its group has no other.
+    """
+    order = [F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id"), text_key("text").alias("text_key")]
+    first = (_grouped(docs.select(F.struct(*order).alias("doc_id"), "text"), shingle)
+             .where("doc_id = component_id").groupBy("root").agg(F.min("doc_id").alias("first")).select("first.*"))
+    same = docs["doc_id"].eqNullSafe(first["doc_id"]) & (text_key(docs["text"]) == first["text_key"])
+    kept = docs.join(first, same, "left_semi").withColumn("_text_key", text_key("text"))
+    return kept.dropDuplicates(["doc_id", "_text_key"]).select(docs.columns)

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.llm.words import map_texts, word_codes
+from ordermart.llm.words import map_texts, text_key, word_codes
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
@@ -122,10 +122,11 @@ def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFram
     """Measures of every document, ``base_failed`` and the verdict ``kept``.
 
     Strata are the values of a column with few values; null is its own one.
+    ``text_key`` tells rows with equal ids apart.
     """
     strata = F.coalesce(F.col(stratum).cast("string"), F.lit(""))
-    tagged = docs.select(F.struct("doc_id", strata.alias("stratum")).alias("doc_id"), "text")
-    measured = (measures(tagged).withColumn("stratum", F.col("doc_id.stratum"))
+    tagged = docs.select(F.struct("doc_id", strata.alias("stratum"), text_key("text").alias("text_key")).alias("doc_id"), "text")
+    measured = (measures(tagged).withColumn("stratum", F.col("doc_id.stratum")).withColumn("text_key", F.col("doc_id.text_key"))
                 .withColumn("doc_id", F.col("doc_id.doc_id")).checkpoint())
     cutoffs = learn_cutoffs(measured, labels)
     shares = _shares()

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -21,6 +21,11 @@ def parts(batch: pa.RecordBatch, column: int):
             yield batch.slice(a, b - a)
 
 
+def text_key(text) -> Column:
+    """Tells rows with one doc_id but different texts apart; a null text is an empty one."""
+    return F.xxhash64(F.coalesce(text, F.lit("")))
+
+
 def map_texts(docs: DataFrame, columns: str, compute) -> DataFrame:
     """``doc_id`` and what ``compute`` returns for each batch of texts.
 
