@@ -2,7 +2,8 @@
 
 Byte-pair tokenizers never merge across the start of a run of white space, so a
 text is cut there, each distinct chunk is encoded once per batch by the
-tokenizers library, and the ids are gathered back in order.
+tokenizers library, and the ids are gathered back in order. Many chunks go to
+the library in one text, with a mark of its own token between them.
 """
 
 from __future__ import annotations
@@ -12,12 +13,13 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 # Unicode's White_Space characters.
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 CHUNK = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 PART = 20_000  # chunks encoded at a time
+MARK = "\x01\x02"  # stands between chunks; no end of it is a start of it
 REMEMBERED = 500_000
 
 
@@ -25,19 +27,30 @@ class Encoder:
     """A tokenizer, without truncation or padding, that remembers the first chunks it met."""
 
     def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+        self.tokenizer, self.marked = (Tokenizer.from_str(definition) for _ in range(2))
+        for tokenizer in (self.tokenizer, self.marked):
+            tokenizer.no_truncation()
+            tokenizer.no_padding()
+        self.marked.add_special_tokens([AddedToken(MARK, normalized=False)])
         self.known: dict[str, bytes] = {}
 
+    def _encode_new(self, chunks: list[str]) -> list[bytes]:
+        joined = MARK.join([*chunks, ""])
+        if joined.count(MARK) > len(chunks):  # a chunk holds the mark itself
+            return [np.array(e.ids, np.uint32).tobytes() for e in self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
+        ids = np.array(self.marked.encode_batch_fast([joined], add_special_tokens=False)[0].ids, np.uint32)
+        ends = np.flatnonzero(ids == self.marked.token_to_id(MARK))
+        held = ids.tobytes()
+        return [held[4 * a:4 * b] for a, b in zip([0, *(ends[:-1] + 1).tolist()], ends.tolist())]
+
     def encode(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the chunks, and where each chunk's ids begin."""
         ids = [self.known.get(c) for c in chunks]
         new = [i for i, x in enumerate(ids) if x is None]
         for at in range(0, len(new), PART):
             part = new[at:at + PART]
-            for i, e in zip(part, self.tokenizer.encode_batch_fast([chunks[i] for i in part], add_special_tokens=False)):
-                ids[i] = np.array(e.ids, np.uint32).tobytes()
+            for i, own in zip(part, self._encode_new([chunks[i] for i in part])):
+                ids[i] = own
         for i in new[:max(0, REMEMBERED - len(self.known))]:
             if len(chunks[i]) <= 40:
                 self.known[chunks[i]] = ids[i]

@@ -61,6 +61,22 @@ def test_fingerprints_and_groups_match_brute_force(docs, empty):
     assert near_dedup.keep_first(docs).count() == len(set(group))
 
 
+def test_one_document_of_each_group_stays(spark):
+    a, b = "one two three four five six", "red green blue white black grey"
+    rows = [(1, a), (1, a), (1, b), (None, a), (None, "sun moon star sky cloud rain"), (None, "sun moon star sky cloud rain"), (7, b)]
+    kept = near_dedup.keep_first(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, a), (1, b), rows[4]], key=str)
+
+
+def test_marks_inside_texts_do_not_shift_ids():
+    chunks = ["a", " b" + tokens.MARK + "c", tokens.MARK[0], tokens.MARK[1] + "x", "<|endoftext|>"]
+    definition = _definition("byte_bpe_50k.json")
+    for part in (chunks, chunks[:1] + chunks[2:]):
+        ids, at = tokens.Encoder(definition).encode(part)
+        own = [Tokenizer.from_str(definition).encode(c, add_special_tokens=False).ids for c in part]
+        assert [ids[x:y].tolist() for x, y in zip(at[:-1], at[1:])] == own
+
+
 def test_trees_find_every_link():
     rng = np.random.default_rng(3)
     base = rng.integers(0, 2 ** 63, 40, dtype=np.int64)
