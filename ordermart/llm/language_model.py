@@ -8,7 +8,8 @@ each word of one block in EVERY is taken off the counts.
 
 Texts are dealt into blocks. Each block counts its distinct words and bigrams,
 a shuffle adds the counts up over the corpus, and every block gets back the
-totals of just what it holds. So no task and no broadcast holds the whole model.
+totals of just what it holds, in the order of its keys. So no task and no
+broadcast holds the whole model.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +31,16 @@ STEPS = 4  # cells per doubling in the table of held-out estimates
 END = np.uint64(0x9E3779B97F4A7C15)
 
 
+def _pack(numbers: np.ndarray) -> bytes:
+    """64-bit numbers, compressed; their high bytes, mostly zero, stand together."""
+    return zstandard.compress(numbers.view(np.uint8).reshape(-1, 8).T.tobytes())
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view(np.int64).ravel()
+
+
 def _word_keys(words: pa.Array) -> np.ndarray:
     """A 64-bit key for each distinct word."""
     return np.fromiter((xxhash.xxh64_intdigest(w) for w in words.to_pylist()), np.uint64, len(words))
@@ -58,7 +70,7 @@ def _local_counts(table: pa.Table):
 
 
 def _totals(blocks: DataFrame, parts: int) -> DataFrame:
-    """Packed corpus totals of the keys that a block shares with others.
+    """Packed corpus totals of each block's keys, one row per range of keys.
 
     Rows of block -1 carry the number of training tokens and distinct words.
     """
@@ -70,29 +82,22 @@ def _totals(blocks: DataFrame, parts: int) -> DataFrame:
         cells = [(i, a, b) for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
         return pa.table({"part": pa.array([c[0] for c in cells], pa.int64()),
                          "block": pa.repeat(table.column("block")[0], len(cells)),
-                         "keys": pa.array([keys[a:b].tobytes() for _, a, b in cells], pa.binary()),
-                         "counts": pa.array([counts[a:b].astype(np.int64).tobytes() for _, a, b in cells], pa.binary())})
+                         "keys": pa.array([_pack(np.diff(keys[a:b], prepend=np.uint64(0))) for _, a, b in cells], pa.binary()),
+                         "counts": pa.array([_pack(counts[a:b].astype(np.int64)) for _, a, b in cells], pa.binary())})
 
     def add(table: pa.Table) -> pa.Table:
-        blocks_ = table.column("block").to_pylist()
-        held = [np.frombuffer(x, np.uint64) for x in table.column("keys").to_pylist()]
-        keys, place, shared = np.unique(np.concatenate(held), return_inverse=True, return_counts=True)
-        local = np.concatenate([np.frombuffer(x, np.int64) for x in table.column("counts").to_pylist()])
+        held = [np.cumsum(_unpack(x).view(np.uint64)) for x in table.column("keys").to_pylist()]
+        keys, place = np.unique(np.concatenate(held), return_inverse=True)
         total = np.zeros(len(keys), np.int64)
-        np.add.at(total, place, local)
+        np.add.at(total, place, np.concatenate([_unpack(x) for x in table.column("counts").to_pylist()]))
         words = total[keys % 2 == 0]
-        rows = [(-1, b"", np.array([words.sum(), (words > 0).sum()], np.int64).tobytes())]
-        at = 0
-        for block, own in zip(blocks_, held):
-            found = place[at:at + len(own)]
-            differ = (shared[found] > 1) & (total[found] != local[at:at + len(own)])
-            rows.append((block, own[differ].tobytes(), total[found[differ]].tobytes()))
-            at += len(own)
-        return pa.table({n: pa.array([r[i] for r in rows], k) for i, (n, k) in enumerate(
-            (("block", pa.int64()), ("keys", pa.binary()), ("totals", pa.binary())))})
+        ends = np.cumsum([len(x) for x in held])[:-1]
+        totals = [_pack(np.array([words.sum(), (words > 0).sum()], np.int64)), *(_pack(total[x]) for x in np.split(place, ends))]
+        return pa.table({"block": pa.array([-1, *table.column("block").to_pylist()], pa.int64()),
+                         "part": pa.repeat(table.column("part")[0], len(totals)), "totals": pa.array(totals, pa.binary())})
 
     packed = blocks.groupBy("block").applyInArrow(count, "part bigint, block bigint, keys binary, counts binary")
-    return packed.groupBy("part").applyInArrow(add, "block bigint, keys binary, totals binary")
+    return packed.groupBy("part").applyInArrow(add, "block bigint, part bigint, totals binary")
 
 
 def _estimates(texts: pa.Table, slices: pa.Table, tokens: int, deleted: bool):
@@ -100,9 +105,8 @@ def _estimates(texts: pa.Table, slices: pa.Table, tokens: int, deleted: bool):
 
     With ``deleted`` each training word's own occurrence is taken off first.
     """
-    keys, counts, word, pair, learn, bounds = _local_counts(texts)
-    for own, totals in zip(slices.column("keys").to_pylist(), slices.column("totals").to_pylist()):
-        counts[np.searchsorted(keys, np.frombuffer(own, np.uint64))] = np.frombuffer(totals, np.int64)
+    _, _, word, pair, learn, bounds = _local_counts(texts)
+    counts = np.concatenate([_unpack(x) for x in slices.sort_by("part").column("totals").to_pylist()])
     context = counts[np.roll(word, 1)]
     off = learn.astype(np.int64) if deleted else 0
     single, double, context = counts[word] - off, counts[pair] - off, context - off
@@ -146,7 +150,7 @@ def score_texts(docs: DataFrame, learn) -> DataFrame:
                          F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(count)).alias("block"))
     slices = _totals(blocks, count).checkpoint()
     sums = slices.where("block = -1").select("totals").toLocalIterator()
-    tokens, distinct = (int(x) for x in sum((np.frombuffer(r.totals, np.int64) for r in sums), np.zeros(2, np.int64)))
+    tokens, distinct = (int(x) for x in sum((_unpack(r.totals) for r in sums), np.zeros(2, np.int64)))
     slices = slices.where("block >= 0")
 
     def held_out(texts: pa.Table, own: pa.Table) -> pa.Table:
