@@ -6,7 +6,7 @@ have a share. The weights depend on how often the context was seen; they are
 learned by expectation-maximisation on held-out counts: the own occurrence of
 each word of one block in EVERY is taken off the counts.
 
-Texts are dealt into blocks. Each block counts its distinct words and bigrams,
+Texts are dealt into blocks where they are read. Each block counts its distinct words and bigrams,
 a shuffle adds the counts up over the corpus, and every block gets back the
 totals of just what it holds, in the order of its keys. So no task and no
 broadcast holds the whole model.
@@ -16,8 +16,10 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -69,14 +71,45 @@ def _local_counts(table: pa.Table):
     return keys, counts, place[:len(word)], place[len(word):], learn, bounds
 
 
-def _totals(blocks: DataFrame, parts: int) -> DataFrame:
+def _deal(batches):
+    """Batches with each row's block: the next BLOCK_BYTES of text of a partition, however it is batched."""
+    partition, before = TaskContext.get().partitionId(), 0
+    for batch in batches:
+        size = before + np.cumsum(pc.binary_length(batch.column("text")).to_numpy().astype(np.int64))
+        before = int(size[-1]) if len(size) else before
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array((size // BLOCK_BYTES << 32) + partition, pa.int64())],
+                                         [*batch.schema.names, "block"])
+
+
+def _whole_blocks(batches):
+    """One table per block."""
+    held, current = [], None
+    for batch in _deal(batches):
+        block = batch.column("block").to_numpy()
+        cuts = np.r_[0, np.flatnonzero(np.diff(block)) + 1, len(block)]
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            if b > a:
+                if held and block[a] != current:
+                    yield pa.Table.from_batches(held)
+                    held = []
+                current = block[a]
+                held.append(batch.slice(a, b - a))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _totals(rows: DataFrame, parts: int) -> DataFrame:
     """Packed corpus totals of each block's keys, one row per range of keys.
 
     Rows of block -1 carry the number of training tokens and distinct words.
     """
     edges = (np.arange(1, parts, dtype=object) * 2 ** 64 // parts).astype(np.uint64)
 
-    def count(table: pa.Table) -> pa.Table:
+    def count(batches):
+        for table in _whole_blocks(batches):
+            yield from cells_of(table).to_batches()
+
+    def cells_of(table: pa.Table) -> pa.Table:
         keys, counts, *_ = _local_counts(table)
         cuts = np.r_[0, np.searchsorted(keys, edges), len(keys)]
         cells = [(i, a, b) for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
@@ -96,7 +129,7 @@ def _totals(blocks: DataFrame, parts: int) -> DataFrame:
         return pa.table({"block": pa.array([-1, *table.column("block").to_pylist()], pa.int64()),
                          "part": pa.repeat(table.column("part")[0], len(totals)), "totals": pa.array(totals, pa.binary())})
 
-    packed = blocks.groupBy("block").applyInArrow(count, "part bigint, block bigint, keys binary, counts binary")
+    packed = rows.mapInArrow(count, "part bigint, block bigint, keys binary, counts binary")
     return packed.groupBy("part").applyInArrow(add, "block bigint, part bigint, totals binary")
 
 
@@ -140,15 +173,16 @@ def score_texts(docs: DataFrame, learn) -> DataFrame:
 
     Returns doc_id, n_tokens (words and one end), n_known, train_tokens,
     base_score (add-one unigrams) and score. A null text counts as empty: its
-    end alone. Without training texts every word is unknown.
+    end alone. Without training texts every word is unknown. ``docs`` is read
+    several times and must give the same order each time, as stored tables do.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
     text = F.coalesce(F.col("text"), F.lit(""))
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     count = max(1, -(-size // BLOCK_BYTES))
-    blocks = docs.select("doc_id", text.alias("text"), learn.alias("learn"),
-                         F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(count)).alias("block"))
-    slices = _totals(blocks, count).checkpoint()
+    rows = docs.select("doc_id", text.alias("text"), learn.alias("learn"))
+    blocks = rows.mapInArrow(_deal, f"doc_id {id_type}, text string, learn boolean, block bigint")
+    slices = _totals(rows, count).checkpoint()
     sums = slices.where("block = -1").select("totals").toLocalIterator()
     tokens, distinct = (int(x) for x in sum((_unpack(r.totals) for r in sums), np.zeros(2, np.int64)))
     slices = slices.where("block >= 0")
