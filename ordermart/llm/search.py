@@ -24,22 +24,22 @@ SHARD_BYTES = 32_000_000
 BLOCK = 64  # documents
 
 
-def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit key for every word, and the bounds of the texts."""
+def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct words' 64-bit keys, sorted, each word's place among them, and the bounds of the texts."""
     codes, bounds, words = word_codes(texts)
-    keys = np.fromiter((xxhash.xxh64_intdigest(w) for w in words.to_pylist()), np.uint64, len(words))
-    return keys.view(np.int64)[codes], bounds
+    keys, place = np.unique(np.fromiter((xxhash.xxh64_intdigest(w) for w in words.to_pylist()), np.uint64, len(words)).view(np.int64),
+                            return_inverse=True)
+    return keys, place[codes], bounds
 
 
 class Shard:
     """Inverted index of one shard, with each block's highest weight (without rarity)."""
 
     def __init__(self, texts: pa.Array, mean: float):
-        keys, bounds = _terms(texts)
+        self.terms, term, bounds = _terms(texts)
         self.size = len(texts)
         self.blocks = -(-self.size // BLOCK)
         lengths = np.diff(bounds)
-        self.terms, term = np.unique(keys, return_inverse=True)
         posting, times = np.unique(term * self.size + np.repeat(np.arange(self.size), lengths), return_counts=True)
         term, self.docs = posting // self.size, posting % self.size
         norm = K1 * (1 - B + B * lengths / mean)
@@ -47,7 +47,7 @@ class Shard:
         cell = term * self.blocks + self.docs // BLOCK
         first = np.flatnonzero(np.r_[True, cell[1:] != cell[:-1]][:len(cell)])
         self.first = np.r_[first, len(cell)]
-        self.block = cell[first] % self.blocks
+        self.block = (cell[first] % self.blocks).astype(np.min_scalar_type(self.blocks))  # short numbers sort fast
         self.highest = np.maximum.reduceat(self.weights, first) if len(first) else np.empty(0)
         self.starts = np.searchsorted(cell[first], np.arange(len(self.terms) + 1) * self.blocks)
 
@@ -63,7 +63,7 @@ class Shard:
             return docs, scores
         order = np.argsort(self.block[cells], kind="stable")
         cells, weight = cells[order], rarity[owner[order]]
-        at = np.searchsorted(self.block[cells], np.arange(self.blocks + 1))
+        at = np.r_[0, np.cumsum(np.bincount(self.block[cells], minlength=self.blocks))]
         bound = np.bincount(self.block[cells], self.highest[cells] * weight, minlength=self.blocks) * (1 + 1e-9)
         best, done, step = np.argsort(-bound), 0, 4
         while done < self.blocks and bound[best[done]] > 0 and bound[best[done]] >= threshold:
@@ -71,9 +71,9 @@ class Shard:
             part = part[(bound[part] > 0) & (bound[part] >= threshold)]
             own, _ = ranges(at[part], at[part + 1])
             held, of = ranges(self.first[cells[own]], self.first[cells[own] + 1])
-            found, place = np.unique(self.docs[held], return_inverse=True)
-            docs = np.r_[docs, found]
-            scores = np.r_[scores, np.bincount(place, self.weights[held] * weight[own][of])]
+            reached = np.bincount(self.docs[held], self.weights[held] * weight[own][of])
+            found = np.flatnonzero(reached)
+            docs, scores = np.r_[docs, found], np.r_[scores, reached[found]]
             if len(scores) >= k:
                 threshold = np.partition(scores, -k)[-k]
                 docs, scores = docs[scores >= threshold], scores[scores >= threshold]
@@ -85,11 +85,11 @@ def corpus_counts(docs: DataFrame) -> DataFrame:
     """term and the number of documents that hold it; for term null, the number of words."""
     def run(batches):
         for batch in (part for whole in batches for part in parts(whole, 0)):
-            keys, bounds = _terms(batch.column(0))
-            term, code = np.unique(keys, return_inverse=True)
+            term, code, bounds = _terms(batch.column(0))
             doc = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
             held = np.bincount(np.unique(code * len(bounds) + doc) // len(bounds), minlength=len(term))
-            yield pa.RecordBatch.from_arrays([pa.array([*term.tolist(), None], pa.int64()), pa.array([*held.tolist(), len(keys)], pa.int64())], ["term", "n"])
+            total = np.arange(len(term) + 1) == len(term)
+            yield pa.RecordBatch.from_arrays([pa.array(np.r_[term, 0], mask=total), pa.array(np.r_[held, len(code)])], ["term", "n"])
 
     rows = docs.select(F.coalesce("text", F.lit("")).alias("text")).mapInArrow(run, "term bigint, n bigint")
     return rows.groupBy("term").agg(F.sum("n").alias("n"))
@@ -110,8 +110,8 @@ def top_k(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     mean = max(1.0, (counts.where("term is null").agg(F.sum("n")).first()[0] or 0) / max(1, total))
 
     def distinct_terms(texts):
-        keys, bounds = _terms(texts)
-        return [pa.array([np.unique(keys[a:b]) for a, b in zip(bounds[:-1], bounds[1:])], pa.list_(pa.int64()))]
+        keys, code, bounds = _terms(texts)
+        return [pa.array([keys[np.unique(code[a:b])] for a, b in zip(bounds[:-1], bounds[1:])], pa.list_(pa.int64()))]
 
     rarity = F.log1p((total - F.col("n") + 0.5) / (F.col("n") + 0.5))
     asked = (map_texts(queries.select(F.col("query_id").alias("doc_id"), "text"), "terms array<bigint>", distinct_terms)
