@@ -3,8 +3,8 @@
 The probability of a word mixes three estimates: how often it followed the word
 before it, how often it occurs at all, and the same smoothed so that unseen words
 have a share. The weights depend on how often the context was seen; they are
-learned by expectation-maximisation on held-out counts: the own occurrence of
-each word of one block in EVERY is taken off the counts.
+learned by expectation-maximisation on held-out counts: for every training word
+of the corpus, its own occurrence is taken off the counts.
 
 Texts are dealt into blocks where they are read. Each block counts its distinct words and bigrams,
 a shuffle adds the counts up over the corpus, and every block gets back the
@@ -28,7 +28,6 @@ from ordermart.llm.words import word_codes
 BLOCK_BYTES = 8_000_000
 CONTEXTS = np.array([1, 2, 4, 8, 16, 64, 256, 1024, 8192, 65536])  # lower ends of the context-frequency buckets
 ROUNDS = 30
-EVERY = 8
 STEPS = 4  # cells per doubling in the table of held-out estimates
 END = np.uint64(0x9E3779B97F4A7C15)
 
@@ -190,11 +189,12 @@ def score_texts(docs: DataFrame, learn) -> DataFrame:
     def held_out(texts: pa.Table, own: pa.Table) -> pa.Table:
         bigram, unigram, bucket, _, learn_, _ = _estimates(texts, own, tokens, True)
         log = [np.where(x > 0, np.round(np.log2(np.maximum(x, 1e-18)) * STEPS), -1000).astype(np.int64) for x in (bigram, unigram)]
-        cells, times = np.unique(np.stack([bucket, *log], axis=1)[learn_], axis=0, return_counts=True)
-        return pa.table({"bucket": cells[:, 0], "bigram": cells[:, 1], "unigram": cells[:, 2], "times": times.astype(np.int64)})
+        # One number per cell sorts faster than three; logarithms lie between -1000 and 0.
+        cells, times = np.unique(((bucket << 10 | log[0] + 1000) << 10 | log[1] + 1000)[learn_], return_counts=True)
+        return pa.table({"bucket": cells >> 20, "bigram": (cells >> 10 & 1023) - 1000, "unigram": (cells & 1023) - 1000,
+                         "times": times.astype(np.int64)})
 
-    some = F.col("block") % EVERY == 0
-    table = (blocks.where(some).groupBy("block").cogroup(slices.where(some).groupBy("block"))
+    table = (blocks.select("text", "learn", "block").groupBy("block").cogroup(slices.groupBy("block"))
              .applyInArrow(held_out, "bucket bigint, bigram bigint, unigram bigint, times bigint")
              .groupBy("bucket", "bigram", "unigram").agg(F.sum("times")).collect())
     value = lambda step: 2.0 ** (step / STEPS) if step > -1000 else 0.0

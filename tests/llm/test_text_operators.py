@@ -145,6 +145,19 @@ def test_base_score_and_mixture(spark, docs, empty):
     assert language_model.score_texts(empty, ~learn).count() == 0
 
 
+def test_scores_do_not_depend_on_partitions(spark, docs):
+    rows = [(r.doc_id, r.text) for r in docs.collect()]
+
+    def scores(parts):  # the first partition is empty if there are several
+        held = spark.sparkContext.parallelize(range(parts), parts).flatMap(
+            lambda i: [r for k, r in enumerate(rows) if parts == 1 or k % (parts - 1) == i - 1])
+        found = language_model.score_texts(spark.createDataFrame(held, "doc_id bigint, text string"), ~jobs._held_out(7))
+        return {r.doc_id: r.score for r in found.collect()}
+
+    whole = scores(1)
+    assert scores(2) == pytest.approx(whole) and scores(12) == pytest.approx(whole)
+
+
 def test_quality_measures_and_bound(spark, docs, empty):
     labels = spark.createDataFrame([(i, 1, 0) for i in range(50)] + [(1, None, None)], "doc_id bigint, quality int, toxic int")
     found = {r.doc_id: r for r in quality.judge(docs, labels).collect()}
