@@ -24,7 +24,7 @@ SHARD_BYTES = 32_000_000
 BLOCK = 64  # documents
 
 
-def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct words' 64-bit keys, sorted, each word's place among them, and the bounds of the texts."""
     codes, bounds, words = word_codes(texts)
     keys, place = np.unique(np.fromiter((xxhash.xxh64_intdigest(w) for w in words.to_pylist()), np.uint64, len(words)).view(np.int64),
@@ -36,7 +36,7 @@ class Shard:
     """Inverted index of one shard, with each block's highest weight (without rarity)."""
 
     def __init__(self, texts: pa.Array, mean: float):
-        self.terms, term, bounds = _terms(texts)
+        self.terms, term, bounds = word_terms(texts)
         self.size = len(texts)
         self.blocks = -(-self.size // BLOCK)
         lengths = np.diff(bounds)
@@ -85,7 +85,7 @@ def corpus_counts(docs: DataFrame) -> DataFrame:
     """term and the number of documents that hold it; for term null, the number of words."""
     def run(batches):
         for batch in (part for whole in batches for part in parts(whole, 0)):
-            term, code, bounds = _terms(batch.column(0))
+            term, code, bounds = word_terms(batch.column(0))
             doc = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
             held = np.bincount(np.unique(code * len(bounds) + doc) // len(bounds), minlength=len(term))
             total = np.arange(len(term) + 1) == len(term)
@@ -110,7 +110,7 @@ def top_k(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     mean = max(1.0, (counts.where("term is null").agg(F.sum("n")).first()[0] or 0) / max(1, total))
 
     def distinct_terms(texts):
-        keys, code, bounds = _terms(texts)
+        keys, code, bounds = word_terms(texts)
         return [pa.array([keys[np.unique(code[a:b])] for a, b in zip(bounds[:-1], bounds[1:])], pa.list_(pa.int64()))]
 
     rarity = F.log1p((total - F.col("n") + 0.5) / (F.col("n") + 0.5))

@@ -110,6 +110,18 @@ def test_packing_holds_every_token_once(docs, empty):
     assert packing.pack(empty, _definition("word_bpe_49k.json")).count() == 0
 
 
+def test_similar_documents_meet_across_shards(spark):
+    rng = random.Random(2)
+    common = [f"w{i}" for i in range(300)]
+    texts = [(i, " ".join([*rng.choices(common, k=2500), *[f"topic{i % 600}"] * 5])) for i in range(1200)]
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string").repartition(4)
+    assert sum(len(t) for _, t in texts) > 5 * packing.SHARD_BYTES
+    held = [set() for _ in texts]
+    for p in packing.pack(docs, _definition("word_bpe_49k.json")).select("doc_id", "sequence_id").collect():
+        held[p.doc_id].add(p.sequence_id)
+    assert sum(bool(held[i] & held[i + 600]) for i in range(600)) > 500
+
+
 def test_encoding_equals_the_library(docs, empty):
     tokenizer = Tokenizer.from_str(_definition("byte_bpe_50k.json"))
     found = {r.doc_id: tuple(r)[1:] for r in lexicon.encode_and_decode(docs, _definition("byte_bpe_50k.json")).collect()}
