@@ -1,17 +1,18 @@
 """Licence scans with a positional index of rare words.
 
-The index holds each template's words with their positions. A file is looked up
-by its licence words, rarest first by inverse document frequency over all files;
-hits that agree on where a template would begin place it. A template counts only
-if its mandatory key phrase stands there word for word. Three plain phrases give
-base labels beside that, wherever they stand.
+The index holds several notices per licence: headers, permission texts, titles
+and addresses. Each has a mandatory key phrase. A file is looked up by the
+phrase's rarest word, by inverse document frequency over all files, and a notice
+counts only where its whole phrase stands word for word. SPDX lines are read as
+lists of licence identifiers. Three plain phrases give base labels beside that,
+wherever they stand.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections import Counter, defaultdict
+from collections import defaultdict
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -20,22 +21,49 @@ from pyspark.sql import functions as F
 
 from ordermart.llm.words import map_texts
 
-# Notices as licences word them, and the phrase that each must hold.
-TEMPLATES = {
-    "apache-2.0": ("licensed under the apache license version 2 0", "apache license version 2 0"),
-    "bsd": ("redistribution and use in source and binary forms with or without modification are permitted", "source and binary forms"),
-    "cc-by-nc-4.0": ("licensed under cc by nc 4 0", "cc by nc 4 0"),
-    "cc-by-sa-4.0": ("licensed under cc by sa 4 0", "cc by sa 4 0"),
-    "cc-by-4.0": ("licensed under cc by 4 0", "cc by 4 0"),
-    "gpl-3.0": ("this work is licensed under the gnu general public license version 3", "gnu general public license version 3"),
-    "gpl-2.0": ("this work is licensed under the gnu general public license version 2", "gnu general public license version 2"),
-    "mit": ("released under the mit license", "mit license"),
-    "mpl-2.0": ("subject to the terms of the mozilla public license v 2 0", "mozilla public license v 2 0"),
+FSF = "as published by the free software foundation"
+# Notices as licences word them, with the phrase that each must hold in brackets.
+NOTICES = {
+    "agpl-3.0": ["[gnu affero general public license version 3]", "[gnu affero general public license v3]",
+                 f"under the terms of the [gnu affero general public license {FSF} either version 3] of the license",
+                 f"under the terms of the [gnu affero general public license {FSF} version 3]"],
+    "apache-2.0": ["licensed under the [apache license version 2 0]", "[apache license 2 0]", "http www [apache org licenses license 2 0]"],
+    "bsd": ["redistribution and use in [source and binary forms] with or without modification are permitted"],
+    "cc-by-nc-4.0": ["licensed under [cc by nc 4 0]", "creative commons [attribution noncommercial 4 0] international",
+                     "[creativecommons org licenses by nc 4 0]"],
+    "cc-by-sa-4.0": ["licensed under [cc by sa 4 0]", "creative commons [attribution sharealike 4 0] international",
+                     "[creativecommons org licenses by sa 4 0]"],
+    "cc-by-4.0": ["licensed under [cc by 4 0]", "creative [commons attribution 4 0] international", "[creativecommons org licenses by 4 0]"],
+    "cc0-1.0": ["[cc0 1 0] universal", "[creativecommons org publicdomain zero 1 0]"],
+    "gpl-3.0": ["this work is licensed under the [gnu general public license version 3]", "[gnu general public license v3]",
+                f"under the terms of the [gnu general public license {FSF} either version 3] of the license",
+                f"under the terms of the [gnu general public license {FSF} version 3]"],
+    "gpl-2.0": ["this work is licensed under the [gnu general public license version 2]", "[gnu general public license v2]",
+                f"under the terms of the [gnu general public license {FSF} either version 2] of the license",
+                f"under the terms of the [gnu general public license {FSF} version 2]"],
+    "isc": ["[isc license]", *(f"[permission to use copy modify {x} distribute this software for any purpose with or without fee "
+                               "is hereby granted provided that] the above copyright notice" for x in ("and or", "and"))],
+    "lgpl-3.0": ["[gnu lesser general public license version 3]", "[gnu lesser general public license v3]",
+                 f"under the terms of the [gnu lesser general public license {FSF} either version 3] of the license",
+                 f"under the terms of the [gnu lesser general public license {FSF} version 3]"],
+    "lgpl-2.1": ["[gnu lesser general public license version 2 1]", "[gnu lesser general public license v2 1]",
+                 f"under the terms of the [gnu lesser general public license {FSF} either version 2 1] of the license",
+                 f"under the terms of the [gnu lesser general public license {FSF} version 2 1]"],
+    "mit": ["released under the [mit license]", "permission is hereby granted [free of charge to any person obtaining a copy of this "
+            "software and associated documentation files] the software to deal in the software without restriction"],
+    "mpl-2.0": ["subject to the terms of the [mozilla public license v 2 0]", "[mozilla public license version 2 0]", "[mozilla org mpl 2 0]"],
+    "unlicense": ["this is [free and unencumbered software released into the public domain]"],
 }
+# (label, words, words of the phrase, words before the phrase)
+TEMPLATES = [(label, re.findall(r"\w+", x), re.findall(r"\w+", x[x.index("["):x.index("]")]), len(x[:x.index("[")].split()))
+             for label, notices in NOTICES.items() for x in notices]
+SPDX = ("spdx", "license", "identifier")
+IDENTIFIERS = {tuple(re.findall(r"\w+", x.replace(".", " "))): x for x in NOTICES if x != "bsd"} | {
+    ("bsd", "2", "clause"): "bsd", ("bsd", "3", "clause"): "bsd"}
+JOINED = {w for x in IDENTIFIERS for w in x} | {"or", "and", "with", "only", "later"}
 BASE = {("cc", "by"): "cc-by", ("general", "public", "license"): "gpl", ("all", "rights", "reserved"): "reserved"}
-RARE = 4  # rare words that place a template
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-KNOWN = {w for text, _ in TEMPLATES.values() for w in text.split()} | {w for phrase in BASE for w in phrase}
+KNOWN = {w for _, text, _, _ in TEMPLATES for w in text} | {w for phrase in (*BASE, SPDX) for w in phrase} | JOINED
 
 
 def _known_words(texts: pa.Array) -> tuple[list[int], list[list[tuple[int, str]]]]:
@@ -67,6 +95,16 @@ def rarity(found: DataFrame) -> dict[str, float]:
     return {w: math.log((1 + total) / (1 + n)) for w, n in rows}
 
 
+def _identified(at: dict[int, str], place: int) -> set[str]:
+    """Labels of the SPDX expression that begins at a word's place."""
+    labels = set()
+    while at.get(place) in JOINED:
+        own = [x for x in IDENTIFIERS if all(at.get(place + k) == w for k, w in enumerate(x))]
+        labels.update(IDENTIFIERS[x] for x in own)
+        place += max(map(len, own), default=1)
+    return labels
+
+
 def scan(words: list[tuple[int, str]], idf: dict[str, float]) -> dict:
     """Base places, labels and score of one file from its licence words."""
     at = dict(words)
@@ -77,16 +115,18 @@ def scan(words: list[tuple[int, str]], idf: dict[str, float]) -> dict:
     for i, w in words:
         where[w].append(i)
     labels, score = set(), 0.0
-    for name, (text, phrase) in TEMPLATES.items():
-        template, key = text.split(), phrase.split()
-        lead = text[:text.index(phrase)].count(" ")
-        rare = sorted({w for w in template if w in own}, key=lambda w: (-idf.get(w, 0), w))[:RARE]
-        starts = Counter(i - k for w in rare for k, t in enumerate(template) if t == w for i in where[w])
-        for start, votes in starts.items():
-            if votes < min(2, len(key)) or any(at.get(start + lead + k) != w for k, w in enumerate(key)):
+    for i in where["spdx"]:
+        if all(at.get(i + k) == w for k, w in enumerate(SPDX)) and (named := _identified(at, i + len(SPDX))):
+            labels, score = labels | named, 1.0
+    for name, template, key, lead in TEMPLATES:
+        if not own.issuperset(key):
+            continue
+        rare = max(key, key=lambda w: (idf.get(w, 0), w))
+        for start in (i - key.index(rare) for i in where[rare]):
+            if any(at.get(start + k) != w for k, w in enumerate(key)):
                 continue
             weights = [idf.get(w, 0) + 1 for w in template]
-            matched = sum(x for k, (w, x) in enumerate(zip(template, weights)) if at.get(start + k) == w)
+            matched = sum(x for k, (w, x) in enumerate(zip(template, weights)) if at.get(start - lead + k) == w)
             labels.add(name)
             score = max(score, matched / sum(weights))
     base = {label for _, label in places}

@@ -203,6 +203,22 @@ def test_licences(spark, empty):
     assert licenses.scan_licences(empty).count() == 0
 
 
+@pytest.mark.parametrize("text, labels", [
+    ("Permission is hereby granted, free of charge, to any person obtaining a copy\n// of this software and associated documentation files", "mit"),
+    ("# SPDX-License-Identifier: MIT", "mit"),
+    ("/* SPDX-License-Identifier: (GPL-2.0-or-later OR BSD-3-Clause) */ int x;", "bsd,gpl-2.0"),
+    ("the GNU General Public License as published by\n * the Free Software Foundation, either version 3 of the License", "gpl,gpl-3.0"),
+    ("GNU LESSER GENERAL PUBLIC LICENSE\n Version 2.1, February 1999", "gpl,lgpl-2.1"),
+    ("GNU Affero General Public License as published by the Free Software Foundation, either version 3", "agpl-3.0,gpl"),
+    ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+     "provided that the above", "isc"),
+    ("free of charge to any person; copy of this software", ""),
+])
+def test_common_notices(text, labels):
+    _, words = licenses._known_words(pa.array([text]))
+    assert licenses.scan(words[0], {})["labels"] == labels
+
+
 def test_search_equals_full_scoring(docs, empty):
     texts = [(t or "").encode().lower().split() for t in _texts()]
     mean, held = sum(map(len, texts)) / len(texts), Counter(w for t in texts for w in set(t))
