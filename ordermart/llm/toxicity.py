@@ -2,7 +2,8 @@
 
 Every word enters the network as a word input and character inputs: how much
 more often the word, and its character n-grams, occur in toxic than in clean
-labelled texts. A GRU reads each window of words in both directions, attention
+labelled texts. A very long word, such as a text without spaces, enters as
+several overlapping parts. A GRU reads each window of words in both directions, attention
 pools its states, and a text scores as its most toxic window. Windows overlap
 by half and cover the whole text, so one insult in a long text is found.
 Labels belong to texts, not windows, so training follows the window that
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.llm.words import map_texts, word_codes
+from ordermart.llm.words import map_texts, ranges, word_codes
 
 WIDTH = 16
 STEP = 8
@@ -30,6 +31,8 @@ MAX_TRAINING_TEXTS = 3000  # the bounded labelled sample that the network is fit
 NGRAMS = (3, 4, 5, 6)
 MIN_TEXTS = 3  # toxic texts that a word or n-gram must occur in to count
 GROUP = 10_000  # windows gathered and scored at a time
+LONGEST = 200  # characters of a word that enter as one input
+PART = 12  # characters of each part of a longer one, about a word's; a mean over more would hide an insult
 STRIP = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
@@ -43,6 +46,23 @@ def _plain(word: str) -> str:
     return word.strip(STRIP.decode())
 
 
+def _parts(word: str) -> list[tuple[str, str]]:
+    """(word, marked characters) of a word's inputs: one, or all parts of a very long word.
+
+    Those are the words between Unicode white space; what is still long is cut so that parts overlap by half.
+    """
+    if len(word) <= LONGEST:
+        return [(word, f"^{word}$")]
+    parts = []
+    for own in map(_plain, word.split()):
+        marked = f"^{own}$"
+        if len(own) <= LONGEST:
+            parts.append((own, marked))
+        else:
+            parts += [(own, marked[i:i + PART]) for i in range(0, len(marked) - PART // 2, PART // 2)]
+    return parts
+
+
 def _sigmoid(x):
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
@@ -76,17 +96,17 @@ class Evidence:
                     odds[key] = float(value)
         return odds
 
-    def inputs(self, words: list[str]) -> np.ndarray:
-        """One row per word: word evidence, strongest and mean n-gram evidence."""
-        out = np.zeros((len(words), 3), np.float32)
-        for i, word in enumerate(words):
-            word = _plain(word)
-            marked = f"^{word[:200]}$"
+    def inputs(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Word evidence, strongest and mean n-gram evidence of every word's parts, and where each word's begin."""
+        cut = [_parts(_plain(w)) for w in words]
+        starts = np.cumsum([0, *map(len, cut)], dtype=np.int64)
+        out = np.zeros((starts[-1], 3), np.float32)
+        for i, (word, marked) in enumerate(part for own in cut for part in own):
             found = [self.pieces[p] for j in range(len(marked) - 2) if marked[j:j + 3] in self.starts
                      for n in NGRAMS if j + n <= len(marked) and (p := marked[j:j + n]) in self.pieces]
             if found:
                 out[i] = self.words.get(word, 0), max(found), sum(found) / len(marked)
-        return out
+        return out, starts
 
 
 def parameters(seed: int = 7) -> dict[str, np.ndarray]:
@@ -192,8 +212,10 @@ class Model:
 
     def _inputs(self, texts):
         codes, bounds, words = word_codes(texts)
-        rows = self.evidence.inputs([w.lower() for w in words.to_pylist()])
-        return np.vstack([rows, np.zeros((1, 3), np.float32)]), codes, bounds
+        rows, at = self.evidence.inputs([w.lower() for w in words.to_pylist()])
+        every, _ = ranges(at[codes], at[codes + 1])
+        before = np.concatenate([[0], np.cumsum(at[codes + 1] - at[codes])])
+        return np.vstack([rows, np.zeros((1, 3), np.float32)]), every, before[bounds]
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """0 to 1 for each text, from its highest window."""

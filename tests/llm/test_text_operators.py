@@ -254,6 +254,10 @@ def test_toxicity_learns_and_gradients_hold(empty):
     texts = [t + " Vile! " + t if bad else t for t, bad in zip(texts, toxic)]  # an insult made up for the test
     model = toxicity.Model(texts[:80], toxic[:80])
     assert ((model.score(pa.array([*texts[80:], ""])) >= 0.3) == [*toxic[80:], 0]).all()
+    joined = "\u00a0".join(["sun", "moon", "tree", "road", "stone"] * 60)  # one word to the splitter
+    assert ((model.score(pa.array([joined, joined + "\u00a0Vile!\u00a0" + joined, joined + "\u00a0Vile!"])) >= 0.3) == [0, 1, 1]).all()
+    unbroken = [t.replace(" ", "") * 2 for t in texts]
+    assert ((toxicity.Model(unbroken[:80], toxic[:80]).score(pa.array(unbroken[80:])) >= 0.3) == toxic[80:]).all()
     p = {k: v.astype(float) for k, v in toxicity.parameters().items()}
     x = np.random.default_rng(0).normal(size=(5, 3, 3))
     slope = np.array([1.0, -2.0, 0.5])
