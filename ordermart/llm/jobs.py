@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.llm import chat, language_model, lexicon, licenses, near_dedup, packing, quality, search, tokens, toxicity
+from ordermart.llm import (chat, language_model, lexicon, licenses, near_dedup, packing, personal_data, quality, search,
+                           tokens, toxicity)
 from ordermart.session import read_table
 
 TOXIC_FROM = 0.3
@@ -89,3 +90,16 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     queries = docs.where("doc_id % 50 = 0").select(F.col("doc_id").alias("query_id"), "text")
     return search.top_k(docs, queries)
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data of every document: rule matches counted and digested, then all spans as text."""
+    docs = read_table(spark, folder, "documents")
+    found = personal_data.find(docs, personal_data.learn(personal_data.training_passages(docs)))
+
+    def written(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    by_rule = F.filter("spans", lambda s: s.by_rule)
+    counts = [F.size(F.filter(by_rule, lambda s, kind=kind: s.kind == kind)).cast("bigint").alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(written(by_rule), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
