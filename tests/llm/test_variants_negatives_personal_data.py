@@ -27,7 +27,7 @@ def spelled(spark):
     words += ["aaaaaa", "aaaaaaa", "x" * 300, "x" * 299 + "y", "Éclairs", "éclairs", "éclair", "zebras", "zebraz"]
     weights = [4 ** (i % 5) for i in range(len(words))]
     texts = [" ".join(rng.choices(words, weights, k=1000)) for _ in range(60)] + [None, "", "ZEBRAS zebras,zebras-zebras zebras1zebras " * 9, "x" * 300 + " "]
-    texts += [texts[0]] * 3 + [f"{words[0]} " * 4000]
+    texts += ["tumble " * 200 + "tumbla " * 30 + "tumblaa " * 5, *[texts[0]] * 3] + [f"{words[0]} " * 4000]
     return texts, spark.createDataFrame([(t, "clash", 1) for t in texts], "text string, word string, n int").repartition(3)
 
 
