@@ -100,6 +100,8 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     def written(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
 
+    def count(kind):
+        return F.size(F.filter(by_rule, lambda s: s.kind == kind)).cast("bigint").alias(f"n_{kind}")
+
     by_rule = F.filter("spans", lambda s: s.by_rule)
-    counts = [F.size(F.filter(by_rule, lambda s, kind=kind: s.kind == kind)).cast("bigint").alias(f"n_{kind}") for kind in personal_data.KINDS]
-    return found.select("doc_id", *counts, F.sha2(written(by_rule), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
+    return found.select("doc_id", *map(count, personal_data.KINDS), F.sha2(written(by_rule), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))

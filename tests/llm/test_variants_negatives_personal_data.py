@@ -1,6 +1,8 @@
 """Spelling variants, hard negatives and personal data against brute-force versions, on small built rows."""
 
+import hashlib
 import itertools
+import os
 import random
 import re
 from collections import Counter
@@ -9,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ordermart.llm import hard_negatives, personal_data, spelling
+from ordermart.llm import hard_negatives, jobs, personal_data, spelling
 
 
 def _one_edit(a, b):
@@ -163,6 +165,18 @@ def test_repeated_data_are_found_in_other_notations(spark, passages):
     assert all(s.by_rule for r in personal_data.find(docs, untrained).collect() for s in r.spans)
 
 
+def test_spans_are_counted_and_digested(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    texts = {r.doc_id: r.text for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
+    found = jobs.personal_data_spans(spark, folder).collect()
+    assert len(found) == len(texts) and any(r.n_email + r.n_ip + r.n_card + r.n_phone for r in found)
+    for r in found:
+        spans = [(personal_data.KINDS[k - 1], a, b) for k, a, b in personal_data.rule_spans(texts[r.doc_id] or "")]
+        assert r[1:5] == tuple(sum(s[0] == kind for s in spans) for kind in personal_data.KINDS)
+        assert r.base_sha256 == hashlib.sha256(",".join(f"{k}:{a}:{b}" for k, a, b in spans).encode()).hexdigest()
+        assert {f"{k}:{a}:{b}" for k, a, b in spans} <= set(r.spans.split(","))
+
+
 def test_messages_give_exact_chances_on_a_tree():
     rng = np.random.default_rng(5)
     field = personal_data.Field(rng.normal(size=(128, 5)), rng.normal(size=(5, 5)), rng.normal(size=(5, 5)))
