@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermart.operators import checks, models, profiles, reports
+from ordermart.operators import behaviour, checks, models, profiles, reports
 from ordermart.plans import loader, marts, refresh
 from ordermart.plans.publish import SnapshotStore
 from ordermart.sources import csv_folder, load_log, snapshots
@@ -131,6 +131,24 @@ def weekly_order_count_approx(spark: SparkSession, folder: str) -> DataFrame:
     return models.weekly_order_count_approx(_models(spark, folder).fct_order_items)
 
 
+# ---- buying behaviour -------------------------------------------------------
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of product codes sharing an order, with how much more often than chance."""
+    return behaviour.products_bought_together(_models(spark, folder).fct_order_items)
+
+
+def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers by the week of their first order: who orders again, and for how much."""
+    m = _models(spark, folder)
+    return behaviour.customer_retention(m.fct_orders, m.fct_order_items)
+
+
+def price_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines whose price differs from the product's line before."""
+    return behaviour.price_changes(_models(spark, folder).fct_order_items)
+
+
 # ---- data checks ----------------------------------------------------------
 
 def not_null_violations(spark: SparkSession, folder: str) -> DataFrame:
