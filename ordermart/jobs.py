@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermart.operators import behaviour, checks, models, profiles, reports
-from ordermart.plans import loader, marts, refresh
+from ordermart.operators import behaviour, checks, models, profiles, reports, restatements
+from ordermart.plans import loader, marts, quarantine, refresh
+from ordermart.plans.daily import DailyRuns
 from ordermart.plans.publish import SnapshotStore
 from ordermart.sources import csv_folder, load_log, snapshots
 from ordermart.session import new_run_folder, read_table
@@ -330,6 +331,11 @@ def snapshot_changes(spark: SparkSession, folder: str) -> DataFrame:
     return snapshots.snapshot_changes(snapshot_files(spark, folder))
 
 
+def weekly_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly product figures that each valid delivery adds, removes or changes."""
+    return restatements.weekly_restatements(snapshot_files(spark, folder))
+
+
 def csv_strict_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Records of the delivered files a strict CSV reader accepts."""
     return snapshots.csv_strict_scan(snapshot_files(spark, folder))
@@ -429,6 +435,20 @@ def nightly_refresh(spark: SparkSession, folder: str, home: str | None = None) -
     return done.weekly
 
 
+def daily_refresh_runs(spark: SparkSession, folder: str, home: str | None = None) -> DataFrame:
+    """Load, mart build and checks once per delivery day; one audit row per run.
+
+    A schedule passes the same ``home`` each time: days that have run are skipped.
+    """
+    return DailyRuns(spark, home or new_run_folder(spark, "daily_refresh_runs")).run_all(snapshot_files(spark, folder))
+
+
+def order_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw rows kept out of the marts, with the reasons; the accepted orders are
+    written beside them and built into marts of their own."""
+    return quarantine.split_orders(spark, raw_orders(spark, folder), new_run_folder(spark, "order_quarantine")).quarantined
+
+
 # ---- streams -----------------------------------------------------------------
 
 def weekly_top_sellers_stream(spark: SparkSession, folder: str, home: str | None = None) -> DataFrame:

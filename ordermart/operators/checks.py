@@ -134,14 +134,18 @@ def flag_values_outside(weekly: DataFrame, accepted: tuple = (0, 1)) -> DataFram
             .groupBy(flag.alias("value")).agg(F.count(F.lit(1)).alias("n")))
 
 
+def breaks_raw_contract() -> Column:
+    """Whether a raw row has non-digit ids, a blank name, an unreadable date, or
+    a total that is not unsigned money fitting decimal(18,2)."""
+    return (~is_digits("customer_id") | ~is_digits("order_id")
+            | (F.coalesce(F.trim("customer_name"), F.lit("")) == "")
+            | strict_date("order_date").isNull()
+            | ~is_money_text("order_total") | to_money("order_total").isNull())
+
+
 def raw_contract_violations(raw: DataFrame) -> DataFrame:
-    """Raw rows with non-digit ids, a blank name, an unreadable date, or a
-    total that is not unsigned money fitting decimal(18,2)."""
-    bad = (~is_digits("customer_id") | ~is_digits("order_id")
-           | (F.coalesce(F.trim("customer_name"), F.lit("")) == "")
-           | strict_date("order_date").isNull()
-           | ~is_money_text("order_total") | to_money("order_total").isNull())
-    return raw.where(bad)
+    """Raw rows that break the raw contract."""
+    return raw.where(breaks_raw_contract())
 
 
 def items_not_arrays(stg: DataFrame) -> DataFrame:
@@ -155,20 +159,23 @@ def _is_json_string(item: Column, key: str) -> Column:
                       F.lit(False))
 
 
-def item_contract_violations(stg: DataFrame) -> DataFrame:
-    """Array elements that break the item contract, as (order_id, line_number)."""
-    el = order_elements(stg, "order_id")
-    item = F.col("item")
+def keeps_item_contract(item: Column) -> Column:
+    """Whether an array element is an object with a product code and name, a
+    whole positive quantity and an unsigned price."""
     qty, price = field_text(item, "quantity"), field_text(item, "price")
 
     def good_text(key: str) -> Column:
         return _is_json_string(item, key) & (F.coalesce(F.trim(field_text(item, key)), F.lit("")) != "")
 
-    ok = (F.coalesce(json_kind(item).startswith("OBJECT"), F.lit(False))
-          & good_text("product_id") & good_text("product_name")
-          & is_whole_text(qty) & F.coalesce(to_quantity(qty) > 0, F.lit(False))
-          & is_money_text(price) & to_money(price).isNotNull())
-    return el.where(~ok).select("order_id", "line_number")
+    return (F.coalesce(json_kind(item).startswith("OBJECT"), F.lit(False))
+            & good_text("product_id") & good_text("product_name")
+            & is_whole_text(qty) & F.coalesce(to_quantity(qty) > 0, F.lit(False))
+            & is_money_text(price) & to_money(price).isNotNull())
+
+
+def item_contract_violations(stg: DataFrame) -> DataFrame:
+    """Array elements that break the item contract, as (order_id, line_number)."""
+    return order_elements(stg, "order_id").where(~keeps_item_contract(F.col("item"))).select("order_id", "line_number")
 
 
 def order_item_grain_violations(fct_items: DataFrame) -> DataFrame:

@@ -26,10 +26,11 @@ from ordermart.functions import (
 from ordermart.schema import RAW_COLUMNS, REVENUE_SUM_TYPE, UNITS_SUM_TYPE
 
 
-def stg_orders(raw: DataFrame) -> DataFrame:
+def stg_orders(raw: DataFrame, *keep: str) -> DataFrame:
     """Type each raw row: ids, date, total and parsed items; the name trimmed.
 
-    One row per raw row, repeats kept. Phone and email pass through unchanged.
+    One row per raw row, repeats kept. Phone, email and any further columns
+    named in ``keep`` pass through unchanged.
     """
     parsed = with_parsed_items(raw, "order_items", "_items")
     return parsed.select(
@@ -40,7 +41,7 @@ def stg_orders(raw: DataFrame) -> DataFrame:
         to_id("order_id").alias("order_id"),
         strict_date("order_date").alias("order_date"),
         to_money("order_total").alias("order_total"),
-        F.col("_items").alias("order_items"),
+        F.col("_items").alias("order_items"), *keep,
     )
 
 
@@ -53,9 +54,9 @@ def order_elements(stg: DataFrame, *keep: str) -> DataFrame:
     return stg.select(*keep, F.posexplode(items_array("order_items")).alias("line_number", "item"))
 
 
-def stg_order_items(stg: DataFrame) -> DataFrame:
+def stg_order_items(stg: DataFrame, *keep: str) -> DataFrame:
     """Flatten the item arrays into typed order lines keyed by order and position."""
-    lines = order_elements(stg, "order_id", "customer_id", "order_date")
+    lines = order_elements(stg, "order_id", "customer_id", "order_date", *keep)
     quantity = to_quantity(field_text("item", "quantity"))
     unit_price = to_money(field_text("item", "price"))
     return lines.select(
@@ -69,7 +70,7 @@ def stg_order_items(stg: DataFrame) -> DataFrame:
         blank_to_null(field_text("item", "product_name")).alias("product_name"),
         quantity.alias("quantity"),
         unit_price.alias("unit_price"),
-        line_revenue(quantity, unit_price).alias("line_revenue"),
+        line_revenue(quantity, unit_price).alias("line_revenue"), *keep,
     )
 
 
@@ -165,9 +166,10 @@ def fct_order_items(items: DataFrame) -> DataFrame:
     return items.select(*FCT_ORDER_ITEMS_COLUMNS)
 
 
-def weekly_product_measures(lines: DataFrame, *more: Column, keep_null_products: bool = False) -> DataFrame:
-    """Units, distinct orders and revenue per Monday-start week and product,
-    and any further aggregates given.
+def weekly_product_measures(lines: DataFrame, *more: Column, keep_null_products: bool = False,
+                            by: tuple[str, ...] = ()) -> DataFrame:
+    """Units, distinct orders and revenue per Monday-start week and product
+    (and any further columns ``by``), and any further aggregates given.
 
     Spark plans the single distinct count as a two-level aggregate keyed first
     by (week, product, order): both levels combine map-side, so a hot product
@@ -176,7 +178,7 @@ def weekly_product_measures(lines: DataFrame, *more: Column, keep_null_products:
     if not keep_null_products:
         lines = lines.where(F.col("product_id").isNotNull())
     return (lines.withColumn("week_start", week_start("order_date"))
-            .groupBy("week_start", "product_id")
+            .groupBy(*by, "week_start", "product_id")
             .agg(F.sum("quantity").cast(UNITS_SUM_TYPE).alias("units_sold"),
                  F.countDistinct("order_id").alias("order_count"),
                  F.sum("line_revenue").cast(REVENUE_SUM_TYPE).alias("revenue"), *more))
