@@ -91,6 +91,9 @@ class Files:
     def is_dir(self, path: str) -> bool:
         return self.exists(path) and bool(self._fs(path).getFileStatus(self._path(path)).isDirectory())
 
+    def make_folder(self, path: str) -> None:
+        self._fs(path).mkdirs(self._path(path))
+
     def list_names(self, folder: str) -> list[str]:
         if not self.exists(folder):
             return []

@@ -9,11 +9,15 @@ stored name never does.
 
 from __future__ import annotations
 
+import uuid
 from urllib.parse import quote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermart.session import Files
+
 STORED = r"^at=(-?\d+)=(.*)$"
 
 
@@ -22,6 +26,25 @@ def stored_name(file_name: str, delivered_micros: int) -> str:
     return f"at={delivered_micros}={quote(file_name, safe='')}"
 
 
+def store_files(files: DataFrame, folder: str) -> None:
+    """Write every delivery (file_name, delivered_at, content) as a file of its own.
+
+    Tasks write their own rows, each file under a hidden name that is then
+    renamed, so a repeated task leaves whole files and no second copy.
+    """
+    Files(files.sparkSession).make_folder(folder)
+
+    def write(rows):
+        system, root = FileSystem.from_uri(folder)
+        for row in rows:
+            hidden = f"{root}/.{uuid.uuid4().hex}.tmp"
+            with system.open_output_stream(hidden) as out:
+                out.write(row.content)
+            system.move(hidden, f"{root}/{stored_name(row.file_name, row.micros)}")
+
+    files.select("file_name", F.unix_micros("delivered_at").alias("micros"), "content").foreachPartition(write)
+
+
 def delivered_files(spark: SparkSession, folder: str) -> DataFrame:
     """file_name, delivered_at and content of every file in the folder; read-only."""
     files = spark.read.format("binaryFile").load(folder)

@@ -10,8 +10,8 @@ CSV dialect: optional UTF-8 byte order mark, comma separator, double-quote
 quoting with doubled quotes inside, no backslash escape, LF or CRLF record
 ends, newlines allowed inside quotes. A final record end adds no record; a
 blank line is a record of one empty field. A quote opens a quoted field only
-at the start of a field. Text the expressions cannot cover (an unclosed quote,
-text after a closing quote) marks the record, or the file, as malformed.
+at the start of a field. An unclosed quote or text after a closing quote makes
+its record malformed, and no other.
 
 One file is decoded by one task, like Spark's own multi-line CSV reader; a
 large snapshot should be delivered as several files. Records are exploded
@@ -28,8 +28,11 @@ from ordermart.schema import RAW_COLUMNS
 _QUOTED = r'(?:"[^"]*+")++'
 # A carriage return without a line feed is data.
 _PLAIN = r'(?:[^",\r\n]|\r(?!\n))(?:[^,\r\n]|\r(?!\n))*+'
-_FIELD = f"(?:{_QUOTED}|{_PLAIN}|)"
-# One record and its line end; possessive, so it never backtracks.
+# A field as far as it goes, right or wrong: text may follow a closing quote,
+# and a quote that is never closed takes the rest of the file.
+_FIELD = f'(?:{_QUOTED}(?!")(?:[^,\\r\\n]|\\r(?!\\n))*+|(?:"[^"]*+")*+"[^"]*+\\z|{_PLAIN}|)'
+# One record and its line end; possessive, so it never backtracks. Together the
+# records cover the whole text.
 RECORD_PATTERN = f"{_FIELD}(?:,{_FIELD})*+(?:\\r?\\n|\\z)"
 # One field followed by its comma (a comma is appended to every record).
 FIELD_PATTERN = f'(?:{_QUOTED}|[^",][^,]*+|),'
@@ -73,8 +76,7 @@ def _unquote(token: Column) -> Column:
 def decode_files(files: DataFrame) -> DataFrame:
     """One row per file with its records decoded, before any explode.
 
-    Columns: file_name, file_malformed (the record splitter could not cover
-    the whole text), record_strings (the records as text, header first) and
+    Columns: file_name, record_strings (the records as text, header first) and
     records: array of struct(fields array<string>, malformed boolean,
     bad_bytes boolean), in the same order.
     """
@@ -90,20 +92,19 @@ def decode_files(files: DataFrame) -> DataFrame:
     matches = F.regexp_extract_all(F.col("_text"), F.lit(RECORD_PATTERN), F.lit(0))
     # The expression always ends with one empty match at the end of the text.
     records = F.slice(matches, 1, F.greatest(F.array_size(matches) - 1, F.lit(0)))
-    covered = F.aggregate(records, F.lit(0).cast("bigint"), lambda acc, r: acc + F.length(r))
     split = decoded.select(
-        "file_name", "_utf8", (covered != F.length("_text")).alias("file_malformed"),
+        "file_name", "_utf8",
         F.transform(records, lambda r: F.struct(
             r.alias("record"),
             F.regexp_replace(r, F.lit("\\r?\\n\\z"), F.lit("")).alias("body"))).alias("_records"))
     tokenized = split.select(
-        "file_name", "_utf8", "file_malformed",
+        "file_name", "_utf8",
         F.transform("_records", lambda r: F.struct(
             r["record"].alias("record"), r["body"].alias("body"),
             F.regexp_extract_all(F.concat(r["body"], F.lit(",")), F.lit(FIELD_PATTERN), F.lit(0))
             .alias("tokens"))).alias("_records"))
     return tokenized.select(
-        "file_name", "file_malformed",
+        "file_name",
         F.transform("_records", lambda r: r["record"]).alias("record_strings"),
         F.transform("_records", lambda r: F.struct(
             F.transform(r["tokens"], _unquote).alias("fields"),
@@ -216,19 +217,18 @@ def _file_checks(files: DataFrame) -> DataFrame:
 
     n = F.array_size(body).cast("bigint")
     counts = dec.select(
-        "file_name", "record_strings", "file_malformed", "records",
+        "file_name", "record_strings", "records",
         n.alias("source_rows"),
         _count(recs, lambda r: r["bad_bytes"]).alias("encoding"),
         (~header_ok).cast("bigint").alias("header"),
-        (_count(body, lambda r: ~_eight(r)) + F.col("file_malformed").cast("bigint")).alias("field_count"),
+        _count(body, lambda r: ~_eight(r)).alias("field_count"),
         _count(body, lambda r: _eight(r) & ~_json_complete(items(r))).alias("items_json"),
         _count(body, lambda r: _eight(r) & _json_complete(items(r))
                & (F.coalesce(F.json_array_length(items(r)), F.lit(0)) == 0)).alias("items_array"),
         (n == 0).cast("bigint").alias("no_records"),
         header_ok.alias("_header_ok"))
     valid = sum((F.col(r) for r in VALIDATION_RULES[1:]), F.col(VALIDATION_RULES[0])) == 0
-    accepted = (F.col("_header_ok") & ~F.col("file_malformed") & (F.col("encoding") == 0)
-                & (F.col("field_count") == 0))
+    accepted = F.col("_header_ok") & (F.col("encoding") == 0) & (F.col("field_count") == 0)
     return counts.select("file_name", "record_strings", "source_rows", *VALIDATION_RULES,
                          valid.alias("valid"), accepted.alias("accepted"))
 

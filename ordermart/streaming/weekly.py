@@ -41,6 +41,15 @@ MAX_ROWS_PER_FILE = 5_000_000
 PARTIAL_UNITS = "decimal(38,0)"
 PARTIAL_REVENUE = "decimal(38,2)"
 
+# Columns of the state folders, partition columns last. They are always read by
+# these, so that a folder without rows, or with nothing but unreadable dates, reads well.
+LINES_SCHEMA = (f"product_id string, order_id decimal(38,0), units {PARTIAL_UNITS}, revenue {PARTIAL_REVENUE}, "
+                "week_start date, batch_id bigint")
+NAMES_SCHEMA = ("product_id string, order_date date, order_id decimal(38,0), line_number int, product_name string, "
+                "batch_id bigint")
+WEEKLY_SCHEMA = ("product_id string, units_sold decimal(28,0), order_count bigint, revenue decimal(30,2), "
+                 "is_top_seller int, week_start date")
+
 WEEKLY_COLUMNS = ("week_start", "product_id", "product_name", "units_sold", "order_count",
                   "revenue", "is_top_seller")
 
@@ -86,13 +95,13 @@ class WeeklyTopSellerState:
         """Merge the partials of batches up to ``through`` into a new generation."""
         number = gen["number"] + 1
         folder = f"{self.root}/generation-{number:06d}-{uuid.uuid4().hex}"
-        partials = self.spark.read.parquet(f"{gen['folder']}/lines").where(F.col("batch_id") <= through)
+        partials = self._read(f"{gen['folder']}/lines", LINES_SCHEMA).where(F.col("batch_id") <= through)
         merged = (partials.groupBy("week_start", "product_id", "order_id")
                   .agg(F.sum("units").cast(PARTIAL_UNITS).alias("units"),
                        F.sum("revenue").cast(PARTIAL_REVENUE).alias("revenue"))
                   .withColumn("batch_id", F.lit(-1)))
         self._write(merged, f"{folder}/lines", "order_id", "week_start", "batch_id")
-        names = (self.spark.read.parquet(f"{gen['folder']}/names").where(F.col("batch_id") <= through)
+        names = (self._read(f"{gen['folder']}/names", NAMES_SCHEMA).where(F.col("batch_id") <= through)
                  .drop("batch_id"))
         latest = (models.latest_per_key(names, ["product_id"], ["order_date", "order_id", "line_number"],
                                         ["product_name"]).withColumn("batch_id", F.lit(-1)))
@@ -102,6 +111,12 @@ class WeeklyTopSellerState:
             self.files.write_text(pointer, json.dumps({"number": number, "folder": folder,
                                                        "through": through}))
 
+    def _read(self, path: str, schema: str) -> DataFrame:
+        """Rows of a state folder; none before its first write."""
+        if not self.files.exists(path):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(path)
+
     def _write(self, df: DataFrame, path: str, spread_by: str, *partitions: str) -> None:
         """Replace exactly the given partitions, with a few files per value.
 
@@ -143,7 +158,7 @@ class WeeklyTopSellerState:
         The semi-join on the partition column lets Spark prune the partial
         folders to the touched weeks. NULL weeks are matched null-safely.
         """
-        partials = self.spark.read.parquet(self.lines)
+        partials = self._read(self.lines, LINES_SCHEMA)
         picked = partials.join(weeks, partials["week_start"].eqNullSafe(weeks["week_start"]),
                                "left_semi")
         per_order = picked.groupBy("week_start", "product_id", "order_id").agg(
@@ -156,15 +171,10 @@ class WeeklyTopSellerState:
 
     def table(self) -> DataFrame:
         """The current weekly top-seller table."""
-        if not Files(self.spark).exists(self.weekly):
-            schema = ("week_start date, product_id string, product_name string, "
-                      "units_sold decimal(28,0), order_count bigint, revenue decimal(30,2), "
-                      "is_top_seller int")
-            return self.spark.createDataFrame([], schema)
-        names = self.spark.read.parquet(self.names).drop("batch_id")
+        names = self._read(self.names, NAMES_SCHEMA).drop("batch_id")
         latest = models.latest_per_key(names, ["product_id"], ["order_date", "order_id", "line_number"],
                                        ["product_name"]).select("product_id", "product_name")
-        weekly = self.spark.read.parquet(self.weekly)
+        weekly = self._read(self.weekly, WEEKLY_SCHEMA)
         return weekly.join(latest, "product_id", "inner").select(*WEEKLY_COLUMNS)
 
 

@@ -12,7 +12,7 @@ from ordermart.plans import loader
 from ordermart.plans.publish import SnapshotStore
 from ordermart.schema import RAW_COLUMNS
 from ordermart.session import Files, new_run_folder
-from ordermart.sources.csv_folder import delivered_files, stored_name
+from ordermart.sources.csv_folder import delivered_files, store_files
 
 HEADER = ",".join(RAW_COLUMNS)
 
@@ -131,11 +131,19 @@ def test_csv_files_of_a_folder(spark):
     folder, files = new_run_folder(spark, "tests"), Files(spark)
     # Made-up names with characters that paths treat specially.
     names = ["_first 100%+é.csv", ".second/=x.csv", "third.csv"]
-    for day, name in enumerate(names):
-        files.write_bytes(f"{folder}/{stored_name(name, day * 86_400_000_000)}", snapshot(day))
+    for _ in range(2):  # as when tasks are repeated
+        store_files(files_df(spark, [(name, snapshot(day)) for day, name in enumerate(names)]), folder)
+    store_files(files_df(spark, [("_first 100%+é.csv", snapshot(0))]), f"file://{folder}")
+    assert len(files.list_names(folder)) == 3
     got = {r.file_name: (r.delivered_at, bytes(r.content)) for r in delivered_files(spark, folder).collect()}
     assert {k: v[1] for k, v in got.items()} == {n: snapshot(i) for i, n in enumerate(names)}
     assert sorted(got, key=lambda n: got[n][0]) == names
     assert [r.order_id for r in jobs.load_csv_folder(spark, folder).collect()] == ["2"]
     files.write_bytes(f"{folder}/plain.csv", snapshot(9))  # modified now, so delivered last
     assert [r.order_id for r in jobs.load_csv_folder(spark, folder).collect()] == ["9"]
+
+
+def test_a_folder_without_files_gives_no_rows(spark):
+    folder = new_run_folder(spark, "tests")
+    store_files(files_df(spark, [("a.csv", b"")]).limit(0), folder)
+    assert jobs.load_csv_folder(spark, folder).count() == 0

@@ -37,6 +37,26 @@ def test_weekly_stream_with_late_rows_and_a_restart(spark, data_root):
     assert rows(restarted.table()) == rows(models.build_models(raw).agg_weekly_product)
 
 
+def test_batches_without_lines_or_dates(spark, data_root):
+    raw = jobs.raw_orders(spark, os.path.join(data_root, "sf0.001"))
+    state = weekly_stream.WeeklyTopSellerState(spark, new_run_folder(spark, "tests"), compact_every=2)
+    assert state.table().count() == 0
+    undated = raw.withColumn("order_date", F.lit("soon"))
+    batches = [raw.limit(0), raw.withColumn("order_items", F.lit("[]")), undated, raw]
+    for number, batch in enumerate(batches):
+        state.process_batch(batch, number)
+        seen = batches[0]
+        for own in batches[:number + 1]:
+            seen = seen.union(own)
+        assert rows(state.table()) == rows(models.build_models(seen).agg_weekly_product)
+
+
+def test_stream_over_an_empty_table(spark, data_root):
+    folder = new_run_folder(spark, "tests")
+    jobs.raw_orders(spark, os.path.join(data_root, "sf0.001")).limit(0).write.parquet(f"{folder}/order_rows.parquet")
+    assert jobs.weekly_top_sellers_stream(spark, folder).count() == 0
+
+
 def test_replayed_batch_counts_once(spark, data_root):
     raw = jobs.raw_orders(spark, os.path.join(data_root, "sf0.001"))
     state = weekly_stream.WeeklyTopSellerState(spark, new_run_folder(spark, "tests"))
