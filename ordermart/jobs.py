@@ -11,13 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermart.operators import behaviour, checks, models, profiles, reports, restatements
+from ordermart.operators import behaviour, checks, identities, models, profiles, quantiles, reports, restatements
 from ordermart.plans import loader, marts, quarantine, refresh
 from ordermart.plans.daily import DailyRuns
 from ordermart.plans.publish import SnapshotStore
 from ordermart.sources import csv_folder, load_log, snapshots
 from ordermart.session import new_run_folder, read_table
-from ordermart.streaming import file_watch
+from ordermart.streaming import bursts, file_watch
 from ordermart.streaming import weekly as weekly_stream
 
 
@@ -150,6 +150,19 @@ def price_changes(spark: SparkSession, folder: str) -> DataFrame:
     return behaviour.price_changes(_models(spark, folder).fct_order_items)
 
 
+def customer_identities(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer numbers that share phones or emails, grouped into identities."""
+    return identities.customer_identities(_models(spark, folder).stg_orders)
+
+
+def order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Median, 90th and 99th percentile order values of 1, 4, 13 and 52 weeks,
+    answered from the weekly summaries that this job stores."""
+    stored = f"{new_run_folder(spark, 'order_value_quantiles')}/weekly_summaries"
+    quantiles.summarise_weeks(_models(spark, folder).fct_orders).write.parquet(stored)
+    return quantiles.period_quantiles(spark.read.parquet(stored))
+
+
 # ---- data checks ----------------------------------------------------------
 
 def not_null_violations(spark: SparkSession, folder: str) -> DataFrame:
@@ -471,3 +484,12 @@ def snapshot_file_watch(spark: SparkSession, folder: str, home: str | None = Non
     query = file_watch.start_file_watch(spark, folder, store, f"{run}/checkpoint")
     query.awaitTermination()
     return store.read_current()
+
+
+def order_bursts_stream(spark: SparkSession, folder: str, home: str | None = None) -> DataFrame:
+    """Stream the raw order rows into bursts of orders per customer and return
+    them once all available input is processed. A later call with the same
+    ``home`` reads only what has arrived since."""
+    state = bursts.BurstState(spark, home or new_run_folder(spark, "order_bursts_stream"))
+    bursts.start_burst_stream(spark, folder, state).awaitTermination()
+    return state.table()

@@ -11,7 +11,11 @@ from itertools import combinations
 import pytest
 
 from ordermart import jobs
-from ordermart.operators import behaviour, models
+from ordermart.operators import behaviour, identities, models
+from ordermart.schema import RAW_SCHEMA
+from ordermart.session import new_run_folder
+from ordermart.streaming.bursts import BurstState
+from tests.bruteforce import clean_email, clean_phone
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -89,3 +93,81 @@ def test_a_price_after_zero_has_no_ratio(spark):
     rows = [("a", dt.date(2024, 1, d), 1, 0, Decimal(p)) for d, p in ((1, 0), (2, 3), (3, 3))]
     lines = spark.createDataFrame(rows, "product_id string, order_date date, order_id int, line_number int, unit_price decimal(18,2)")
     assert [tuple(r[4:]) for r in behaviour.price_changes(lines).collect()] == [(dt.date(2024, 1, 1), Decimal(0), Decimal(3), None)]
+
+
+@pytest.fixture(scope="module")
+def orders(spark, folder):
+    return models.stg_orders(jobs.raw_orders(spark, folder)).drop("order_items").collect()
+
+
+def test_customer_identities(spark, folder, orders):
+    root = {r.customer_id: r.customer_id for r in orders if r.customer_id is not None}
+
+    def find(x):
+        while root[x] != x:
+            x = root[x]
+        return x
+
+    holder = {}
+    for r in orders:
+        for contact in (("phone", clean_phone(r.customer_phone)), ("email", clean_email(r.customer_email))):
+            if r.customer_id is not None and contact[1] is not None:
+                a, b = find(r.customer_id), find(holder.setdefault(contact, r.customer_id))
+                root[max(a, b)] = min(a, b)
+    size = Counter(map(find, root))
+    found = {r.customer_id: (r.identity_id, r.customers) for r in jobs.customer_identities(spark, folder).collect()}
+    assert max(size.values()) > 1 and found == {c: (find(c), size[find(c)]) for c in root}
+
+
+def test_long_chains_and_stars_are_one_component(spark):
+    links = [(i, i + 1) for i in range(100)] + [(i, 1000) for i in range(500, 900)] + [(7, 7)]
+    found = {r.node: r.root for r in identities.connected_components(spark.createDataFrame(links, "a int, b int")).collect()}
+    assert found == {i: 0 for i in range(1, 101)} | {i: 500 for i in (*range(501, 900), 1000)}
+
+
+def test_order_value_quantiles(spark, folder, orders):
+    weeks = defaultdict(list)
+    for r in orders:
+        if r.order_date is not None and r.order_total is not None:
+            weeks[r.order_date - dt.timedelta(days=r.order_date.weekday())].append(r.order_total)
+    found = jobs.order_value_quantiles(spark, folder).collect()
+    assert {(r.week_start, r.weeks) for r in found} == {(w, n) for w in weeks for n in (1, 4, 13, 52)} and len(found) == 4 * len(weeks)
+    for r in found:
+        values = [v for back in range(r.weeks) for v in weeks.get(r.week_start - dt.timedelta(days=7 * back), ())]
+        assert r.orders == len(values) and r.p50 <= r.p90 <= r.p99
+        for q, value in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            assert sum(v < value for v in values) <= (q + 0.01) * len(values)
+            assert sum(v <= value for v in values) >= (q - 0.01) * len(values)
+
+
+def _bursts(orders):
+    dates, out = defaultdict(lambda: defaultdict(set)), {}
+    for r in orders:
+        if None not in (r.customer_id, r.order_id, r.order_date):
+            dates[r.customer_id][r.order_date].add(r.order_id)
+    for customer, days in dates.items():
+        runs = []
+        for day in sorted(days):
+            if not runs or (day - runs[-1][1]).days > 7:
+                runs.append([day, day, set()])
+            runs[-1][1] = day
+            runs[-1][2] |= days[day]
+        out |= {(customer, first): (last, len(ids)) for first, last, ids in runs if len(ids) > 1}
+    return out
+
+
+def test_bursts_of_a_stream(spark, folder, orders):
+    found = {tuple(r[:2]): tuple(r[2:]) for r in jobs.order_bursts_stream(spark, folder).collect()}
+    assert found and found == _bursts(orders)
+
+
+def test_late_and_replayed_batches_join_bursts(spark):
+    rows = [("1", i, f"2024-01-{d:02}") for i, d in enumerate((1, 15, 22, 8, 30, 1))] + [("2", 9, "2024-01-01"), ("x", 10, "2024-01-01")]
+    raw = spark.createDataFrame([(c, "n", "", "", str(i), day, "1", "[]") for c, i, day in rows], RAW_SCHEMA)
+    state = BurstState(spark, new_run_folder(spark, "tests"), buckets=2)
+    assert state.table().count() == 0
+    for number, ids in enumerate([["none"], ["1", "0", "9", "10"], ["2"], ["2"], ["3", "4", "5"]]):
+        seen = raw.where(raw.order_id.isin(ids))
+        for _ in range(2):  # each batch is replayed once
+            state.process_batch(seen, number)
+    assert [tuple(map(str, r)) for r in state.table().collect()] == [("1", "2024-01-01", "2024-01-22", "5")]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 import pytest
@@ -71,6 +72,23 @@ def test_verify_reports_agree_with_profile(raw):
     assert counts == {"raw": 3, "customers": 3, "products": 3, "orders": 3, "items": 4}
 
 
+def test_reports_of_weeks_and_missing_contacts(raw):
+    m = models.build_models(raw)
+    weekly, customers = m.agg_weekly_product.collect(), m.dim_customer.collect()
+    assert tuple(reports.verify_weekly_coverage(m.agg_weekly_product).first()) == (
+        len({r.week_start for r in weekly if r.week_start}), len(weekly))
+    missing = tuple(sum(r[c] is None for r in customers) for c in ("customer_phone", "customer_email"))
+    assert tuple(reports.verify_missing_contacts(m.dim_customer).first()) == missing and sum(missing)
+
+
+def test_prices_per_raw_code_and_name(spark):
+    items = [("A", "a", "1.00"), ("A", "a", 1), ("A", "a", "2.5"), (" A", "a", "1"), ("A", None, "1")]
+    text = json.dumps([{"product_id": code, "product_name": name, "quantity": 1, "price": price} for code, name, price in items])
+    rows = spark.createDataFrame([("1", "n", "", "", "1", "2024-01-01", "1", t) for t in (text, text, "[]")], RAW_SCHEMA)
+    found = {tuple(r[:2]): tuple(r[2:]) for r in profiles.profile_product_prices(rows).collect()}
+    assert found == {("A", "a"): (6, 2), (" A", "a"): (2, 1), ("A", None): (2, 1)}
+
+
 def test_profile_jobs_run_on_delivered_rows(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     assert jobs.snapshot_profile(spark, folder).count() == 1
