@@ -6,7 +6,8 @@ highest weight. A query visits blocks in the order of the score they could reach
 at best, summed from the block maxima, and stops when none can reach its k-th
 best score so far. Document frequencies and lengths are those of the whole
 corpus, so scores compare across shards and their merged best are exact.
-Queries stream past each shard, so their number is not bounded by memory.
+Queries are broadcast in rounds of bounded size, and every shard answers each
+with its k best documents at most, however many are equal.
 """
 
 from __future__ import annotations
@@ -17,10 +18,11 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermart.llm.words import map_texts, parts, ranges, word_codes
+from ordermart.llm.words import map_texts, parts, ranges, text_key, word_codes
 
 K1, B = 1.2, 0.75
-SHARD_BYTES = 32_000_000
+SHARD_BYTES = 16_000_000
+ROUND_TERMS = 2_000_000  # distinct words of the queries broadcast at once, 16 bytes each
 BLOCK = 64  # documents
 
 
@@ -52,7 +54,7 @@ class Shard:
         self.starts = np.searchsorted(cell[first], np.arange(len(self.terms) + 1) * self.blocks)
 
     def top(self, query: np.ndarray, rarity: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Documents with at least the k-th best score, and their scores."""
+        """The k best documents and their scores, ties by place in the shard."""
         docs, scores, threshold = np.empty(0, np.int64), np.empty(0), 0.0
         place = np.searchsorted(self.terms, query)
         known = place < len(self.terms)
@@ -78,7 +80,8 @@ class Shard:
                 threshold = np.partition(scores, -k)[-k]
                 docs, scores = docs[scores >= threshold], scores[scores >= threshold]
             done, step = done + step, step * 2
-        return docs, scores
+        best = np.lexsort((docs, -scores))[:k]
+        return docs[best], scores[best]
 
 
 def corpus_counts(docs: DataFrame) -> DataFrame:
@@ -114,49 +117,54 @@ def top_k(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
         return [pa.array([keys[np.unique(code[a:b])] for a, b in zip(bounds[:-1], bounds[1:])], pa.list_(pa.int64()))]
 
     rarity = F.log1p((total - F.col("n") + 0.5) / (F.col("n") + 0.5))
-    asked = (map_texts(queries.select(F.col("query_id").alias("doc_id"), "text"), "terms array<bigint>", distinct_terms)
-             .dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("query_id"), F.explode("terms").alias("term"))
-             .join(counts, "term").groupBy("query_id")
-             .agg(F.sort_array(F.collect_list(F.struct("term", rarity.alias("rarity")))).alias("terms")))
-    rows = docs.select(F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(shards)).alias("shard"),
-                       F.lit(False).alias("asks"), "doc_id", text.alias("text"))
-    every = asked.select(F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(shards - 1).cast("bigint"))).alias("shard"), F.lit(True).alias("asks"), "query_id", "terms")
-
-    def search(batches):
-        shard, held, index, ids = None, [], None, None
-        for batch in batches:
-            numbers, asks = batch.column(0).to_numpy(), batch.column(1).to_numpy(zero_copy_only=False)
-            cuts = np.flatnonzero((numbers[1:] != numbers[:-1]) | (asks[1:] != asks[:-1])) + 1
-            for a, b in zip(np.r_[0, cuts], np.r_[cuts, len(numbers)]):
-                if a == b:
-                    continue
-                part = batch.slice(a, b - a)
-                if numbers[a] != shard:
-                    shard, held, index = numbers[a], [], None
-                if not asks[a]:
-                    held.append(part.select([2, 3]))
-                    continue
-                if not held:
-                    continue
-                if index is None:
-                    table = pa.Table.from_batches(held).combine_chunks()
-                    index, ids = Shard(table.column(1).combine_chunks(), mean), table.column(0).combine_chunks()
-                query_ids, docs_, scores = [], [], []
-                terms = part.column(5)
-                pairs, bounds = terms.flatten(), terms.offsets.to_numpy() - terms.offsets[0].as_py()
-                keys, rare = (pairs.field(i).to_numpy() for i in (0, 1))
-                for i in range(part.num_rows):
-                    own = slice(bounds[i], bounds[i + 1])
-                    found, score = index.top(keys[own], rare[own], k)
-                    query_ids.append(np.full(len(found), i))
-                    docs_.append(found)
-                    scores.append(score)
+    query = F.struct(F.col("query_id").alias("id"), text_key("text").alias("text_key"))  # one id may ask with several texts
+    asked = (map_texts(queries.select(query.alias("doc_id"), "text"), "terms array<bigint>", distinct_terms)
+             .dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("query"), F.explode("terms").alias("term"))
+             .join(counts, "term").groupBy("query")
+             .agg(F.sort_array(F.collect_list(F.struct("term", rarity.alias("rarity")))).alias("terms")).checkpoint())
+    rounds = -(-(asked.agg(F.sum(F.size("terms"))).first()[0] or 0) // ROUND_TERMS)
+    # Within a shard documents lie in the order of their ids, so that ties are cut by id.
+    dealt = (docs.select(F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(shards)).alias("shard"), "doc_id", text.alias("text"))
+             .repartition("shard").sortWithinPartitions("shard", "doc_id"))
+
+    def answer(sent):
+        def search(held):
+            table = pa.Table.from_batches(held).combine_chunks()
+            held.clear()
+            ids, index = table.column(1).combine_chunks(), Shard(table.column(2).combine_chunks(), mean)
+            del table
+            asks, terms = sent.value
+            bounds = terms.offsets.to_numpy()
+            keys, rare = (terms.values.field(i).to_numpy() for i in (0, 1))
+            for begin in range(0, len(asks), 500):
+                found = [index.top(keys[a:b], rare[a:b], k) for a, b in zip(bounds[begin:begin + 500], bounds[begin + 1:begin + 501])]
+                owner = np.repeat(np.arange(len(found)), [len(d) for d, _ in found]) + begin
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(4).take(pa.array(np.concatenate(query_ids))), ids.take(pa.array(np.concatenate(docs_))),
-                     pa.array(np.concatenate(scores))], ["query_id", "doc_id", "score"])
-
-    found = (rows.unionByName(every, allowMissingColumns=True).select("shard", "asks", "doc_id", "text", "query_id", "terms")
-             .repartition("shard").sortWithinPartitions("shard", "asks")
-             .mapInArrow(search, f"query_id {query_type}, doc_id {id_type}, score double"))
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
-    return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")
+                    [asks.take(pa.array(owner)), ids.take(pa.array(np.concatenate([d for d, _ in found]))),
+                     pa.array(np.concatenate([score for _, score in found]))], ["query", "doc_id", "score"])
+
+        def run(batches):
+            held = []
+            for batch in batches:
+                shard = batch.column(0).to_numpy()
+                cuts = np.flatnonzero(shard[1:] != shard[:-1]) + 1
+                for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(shard)]):
+                    if held and held[-1].column(0)[0].as_py() != shard[a]:
+                        yield from search(held)
+                    held.append(batch.slice(a, b - a))
+            if held:
+                yield from search(held)
+
+        return run
+
+    columns = f"query struct<id:{query_type},text_key:bigint>, doc_id {id_type}, score double"
+    found = docs.sparkSession.createDataFrame([], columns)
+    for part in range(rounds):
+        own = asked.where(F.pmod(F.xxhash64("query"), F.lit(rounds)) == part).toArrow().combine_chunks()
+        if own.num_rows:
+            sent = docs.sparkSession.sparkContext.broadcast(tuple(own.column(c).combine_chunks() for c in ("query", "terms")))
+            found = found.union(dealt.mapInArrow(answer(sent), columns).checkpoint())
+            sent.destroy()
+    best = Window.partitionBy("query").orderBy(F.desc("score"), "doc_id")
+    return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+            .select(F.col("query.id").alias("query_id"), "rank", "doc_id", "score"))

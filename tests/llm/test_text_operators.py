@@ -236,6 +236,19 @@ def test_search_equals_full_scoring(docs, empty):
     assert search.top_k(empty, queries).count() == 0
 
 
+def test_equal_texts_give_k_rows(spark, monkeypatch):
+    texts = [(i, "one two three") for i in range(3000, 0, -1)] + [(i, "two") for i in range(5000, 5020)] + [(7, "four"), (9000, "four")]
+    docs = spark.createDataFrame(texts, "doc_id int, text string").repartition(3)
+    queries = spark.createDataFrame([(7, "one"), (7, "four"), (7, "one"), (8, None)], "query_id int, text string")
+    shard = search.Shard(pa.array([t for _, t in texts]), 3.0)
+    assert len(shard.top(shard.terms, np.ones(len(shard.terms)), 10)[0]) == 10
+    for shard_bytes, terms in ((16_000_000, 2_000_000), (5_000, 1)):  # one shard and round, then several
+        monkeypatch.setattr(search, "SHARD_BYTES", shard_bytes)
+        monkeypatch.setattr(search, "ROUND_TERMS", terms)
+        found = search.top_k(docs, queries).collect()
+        assert sorted((r.rank, r.doc_id) for r in found if r.query_id == 7) == sorted([*((i, i) for i in range(1, 11)), (1, 7), (2, 9000)])
+
+
 def test_rollup_counts_repeated_batches_once(spark, docs, tmp_path):
     store = str(tmp_path)
     counts = token_rollup.count_tokens(docs, _definition("byte_bpe_50k.json"), "v1").cache()
