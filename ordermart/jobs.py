@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.operators import behaviour, checks, identities, models, profiles, quantiles, reports, restatements
 from ordermart.plans import loader, marts, quarantine, refresh
+from ordermart.plans.archive import OrderArchive
 from ordermart.plans.daily import DailyRuns
 from ordermart.plans.publish import SnapshotStore
 from ordermart.sources import csv_folder, load_log, snapshots
@@ -150,6 +151,11 @@ def price_changes(spark: SparkSession, folder: str) -> DataFrame:
     return behaviour.price_changes(_models(spark, folder).fct_order_items)
 
 
+def sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Units that each product is expected to sell in each of the next four weeks."""
+    return behaviour.sales_forecast(weekly_top_sellers(spark, folder))
+
+
 def customer_identities(spark: SparkSession, folder: str) -> DataFrame:
     """Customer numbers that share phones or emails, grouped into identities."""
     return identities.customer_identities(_models(spark, folder).stg_orders)
@@ -367,6 +373,11 @@ def load_attempt_report(spark: SparkSession, folder: str) -> DataFrame:
                                         snapshot_files(spark, folder))
 
 
+def load_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of failed loads per file, and whether a later load ended them."""
+    return load_log.load_incidents(read_table(spark, folder, "load_attempts"), read_table(spark, folder, "copy_results"))
+
+
 def snapshot_validate_only(spark: SparkSession, folder: str) -> DataFrame:
     """Validate and fingerprint every delivered file; writes nothing."""
     return loader.validate_only(snapshot_files(spark, folder))
@@ -456,6 +467,24 @@ def daily_refresh_runs(spark: SparkSession, folder: str, home: str | None = None
     return DailyRuns(spark, home or new_run_folder(spark, "daily_refresh_runs")).run_all(snapshot_files(spark, folder))
 
 
+def _archive(spark: SparkSession, folder: str, home: str | None) -> OrderArchive:
+    archive = OrderArchive(spark, home or new_run_folder(spark, "order_archive"))
+    archive.merge(snapshot_files(spark, folder))
+    return archive
+
+
+def order_archive(spark: SparkSession, folder: str, home: str | None = None) -> DataFrame:
+    """Every order ever delivered in its newest version. A later call with the
+    same ``home`` merges only files that are new."""
+    return _archive(spark, folder, home).table()
+
+
+def customer_history(spark: SparkSession, folder: str, home: str | None = None) -> DataFrame:
+    """Customers' past names, phones and emails with the dates they held, from
+    the same archive as ``order_archive``."""
+    return _archive(spark, folder, home).history()
+
+
 def order_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Raw rows kept out of the marts, with the reasons; the accepted orders are
     written beside them and built into marts of their own."""

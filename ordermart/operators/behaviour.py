@@ -1,4 +1,4 @@
-"""How customers buy: products bought together, returning customers, price moves."""
+"""How customers buy: products bought together, returning customers, price moves, coming sales."""
 
 from __future__ import annotations
 
@@ -91,3 +91,22 @@ def price_changes(lines: DataFrame) -> DataFrame:
     ratio = F.col("unit_price").cast("double") / F.nullif(F.col("previous_price").cast("double"), F.lit(0.0))
     return (firsts.unionByName(rest).where(F.col("unit_price") != F.col("previous_price"))
             .select(*place, "previous_date", "previous_price", "unit_price", (ratio - 1).alias("change")))
+
+
+def sales_forecast(weekly: DataFrame, history: int = 26, ahead: int = 4) -> DataFrame:
+    """Units of each product expected in each of the next ``ahead`` weeks.
+
+    The forecast is the product's median week of the last ``history`` ones,
+    weeks without sales counting as 0. The median keeps the sum of absolute
+    misses small, and single bulk orders do not move it. Products without a
+    sale in the last 52 weeks have none.
+    """
+    dated = weekly.where(F.col("week_start").isNotNull())
+    age = F.datediff("_last", "week_start") / 7
+    sold = F.greatest(F.coalesce(F.col("units_sold").cast("double"), F.lit(0.0)), F.lit(0.0))
+    recent = (dated.crossJoin(dated.agg(F.max("week_start").alias("_last")))  # one row
+              .where(age < 52).groupBy("product_id", "_last").agg(F.collect_list(F.when(age < history, sold)).alias("_sold")))
+    units = F.array_sort(F.concat("_sold", F.array_repeat(F.lit(0.0), F.lit(history) - F.size("_sold"))))
+    middle = (F.get(units, (history - 1) // 2) + F.get(units, history // 2)) / 2
+    return recent.select("product_id", middle.alias("units_forecast"), "_last", F.explode(F.sequence(F.lit(1), F.lit(ahead))).alias("_week")) \
+        .select("product_id", F.date_add("_last", F.col("_week") * 7).alias("week_start"), "units_forecast")

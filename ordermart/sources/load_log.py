@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.sources.snapshots import source_fingerprint
@@ -80,3 +80,25 @@ def load_attempt_report(attempts: DataFrame, results: DataFrame, files: DataFram
                     F.col("expected_rows").alias("source_rows"),
                     F.when(F.col("ok"), F.col("candidate_rows")).alias("rows_loaded"),
                     F.coalesce(F.col("ok"), F.lit(False)).alias("published")))
+
+
+def load_incidents(attempts: DataFrame, results: DataFrame) -> DataFrame:
+    """Unbroken runs of failed loads of one file: when they began, how many
+    attempts failed, the last error, and the successful load that ended them.
+
+    An incident without ``resolved_at`` is open and needs someone's attention.
+    Attempts that only validate play no part.
+    """
+    gate = load_gate(attempts, results).select("attempt_id", "ok")
+    loads = attempts.dropDuplicates(["attempt_id"]).where("mode = 'load'").join(gate, "attempt_id")
+    earlier = (Window.partitionBy("file_name").orderBy("requested_at", "attempt_id")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    # Each success closes its run: it counts with the failures before it.
+    runs = loads.withColumn("_run", F.coalesce(F.count_if("ok").over(earlier), F.lit(0)))
+    failed = F.when(~F.col("ok"), F.struct("requested_at", "attempt_id", "raised_error"))
+    return (runs.groupBy("file_name", "_run")
+            .agg(F.min(failed).alias("first"), F.max(failed).alias("last"), F.count_if(~F.col("ok")).alias("attempts"),
+                 F.max(F.when(F.col("ok"), F.col("requested_at"))).alias("resolved_at"))
+            .where("attempts > 0")
+            .select("file_name", F.col("first.attempt_id").alias("first_attempt"), F.col("first.requested_at").alias("started_at"),
+                    "attempts", F.col("last.raised_error").alias("last_error"), "resolved_at"))

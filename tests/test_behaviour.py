@@ -171,3 +171,16 @@ def test_late_and_replayed_batches_join_bursts(spark):
         for _ in range(2):  # each batch is replayed once
             state.process_batch(seen, number)
     assert [tuple(map(str, r)) for r in state.table().collect()] == [("1", "2024-01-01", "2024-01-22", "5")]
+
+
+def test_forecast_beats_repeating_the_last_week(spark, data_root):
+    weekly = jobs.weekly_top_sellers(spark, os.path.join(data_root, "sf0.1")).where("week_start is not null").cache()
+    last = weekly.agg({"week_start": "max"}).first()[0] - dt.timedelta(days=28)
+    found = behaviour.sales_forecast(weekly.where(weekly.week_start <= last)).collect()
+    sold = {(r.product_id, r.week_start): float(r.units_sold or 0) for r in weekly.collect()}
+    assert {r.week_start for r in found} == {last + dt.timedelta(days=7 * n) for n in (1, 2, 3, 4)}
+    assert {r.product_id for r in found} == {p for p, w in sold if last - dt.timedelta(days=7 * 52) < w <= last}
+    missed = sum(abs(r.units_forecast - sold.get((r.product_id, r.week_start), 0)) for r in found)
+    repeated = sum(abs(sold.get((r.product_id, last), 0) - sold.get((r.product_id, r.week_start), 0)) for r in found)
+    assert missed < 0.9 * repeated
+    assert behaviour.sales_forecast(weekly.limit(0)).count() == 0

@@ -11,6 +11,7 @@ import pytest
 from ordermart import jobs
 from ordermart.operators import checks, models, restatements
 from ordermart.plans import daily, quarantine
+from ordermart.plans.archive import OrderArchive, customer_history
 from ordermart.plans.daily import DailyRuns
 from ordermart.schema import RAW_SCHEMA
 from ordermart.session import new_run_folder
@@ -138,3 +139,58 @@ def test_totals_off_by_more_than_a_cent_are_quarantined(spark):
     assert sorted((r.order_id, r.order_total, r.copies, r.reasons) for r in found.collect()) == [
         ("1", "1.00", 2, "repeated_id"), ("1", "1.01", 1, "repeated_id"), ("2", "1.01", 1, ""), ("3", "1.02", 1, "total"),
         ("4", "1.00", 1, "items"), ("5", "1.00", 1, "line,total"), ("6", "x", 1, "order,total")]
+
+
+def order(i, customer="1", day="2024-01-05", name="Ann", phone="p", email=""):
+    # Made-up order record.
+    return f'{customer},{name},{phone},{email},{i},{day},1.00,"[{{""product_id"":""A""}}]"'
+
+
+def test_archive_keeps_every_order_in_its_newest_version(spark):
+    def file(*records):
+        return "\n".join([",".join(RAW_SCHEMA.fieldNames()), *records]).encode()
+
+    files = files_df(spark, [("a", file(order(1), order(2, name="Old"), order("007"))), ("b", b"bad"),
+                             ("c", file(order(2, name="First"), order(2, name=""), order("x"), order(7)))])
+    expected = [("1", "Ann", "a", "a", True), ("2", "", "a", "c", False), ("7", "Ann", "a", "c", False)]
+
+    def shown(archive):
+        return sorted((str(r.order_id), r.customer_name, r.first_file, r.last_file, r.dropped) for r in archive.table().collect())
+
+    whole = OrderArchive(spark, new_run_folder(spark, "tests"))
+    assert whole.table().count() == whole.history().count() == 0
+    whole.merge(files)
+    assert shown(whole) == expected
+    for names in (["a", "b", "c"], ["c", "b", "a"]):
+        home = new_run_folder(spark, "tests")
+        for name in names:
+            OrderArchive(spark, home).merge(files.where(files.file_name == name))
+            merges = len(whole.files.list_names(f"{home}/merges"))
+        OrderArchive(spark, home).merge(files)
+        assert shown(OrderArchive(spark, home)) == expected and text(OrderArchive(spark, home).history()) == text(whole.history())
+        assert len(whole.files.list_names(f"{home}/merges")) == merges
+
+
+def test_customer_details_hold_until_they_change(spark):
+    rows = [(1, "1", "Ann", "+1"), (2, "1", "Ann", "+1"), (3, "5", "Ann", "N/A"), (4, "5", "Ann ", "+2"), (5, "9", "Ann", "+1"),
+            (6, "3", " Ann", '"+1"'), (7, "8", "Ann", "+2"), (8, "x", "Bo", "")]
+    raw = spark.createDataFrame([("1", name, phone, "A@x.test", str(i), f"2024-01-0{day}", "1", "[]") for i, day, name, phone in rows], RAW_SCHEMA)
+    found = sorted((r.valid_from.day, r.valid_to and r.valid_to.day, r.customer_name, r.customer_phone, r.customer_email, r.is_current, r.orders)
+                   for r in customer_history(raw).collect())
+    assert found == [(1, 5, "Ann", "+1", "a@x.test", False, 3), (5, 9, "Ann", "+2", "a@x.test", False, 3), (9, None, "Ann", "+1", "a@x.test", True, 1)]
+
+
+def test_load_incidents(spark, data_root):
+    folder = os.path.join(data_root, "sf0.1")
+    ok = {r.attempt_id: r.ok for r in jobs.load_gate(spark, folder).collect()}
+    attempts = {r.attempt_id: r for r in spark.read.parquet(f"{folder}/load_attempts.parquet").collect() if r.mode == "load"}
+    expected, open_ = [], {}
+    for r in sorted(attempts.values(), key=lambda r: (r.file_name, r.requested_at, r.attempt_id)):
+        if not ok[r.attempt_id]:
+            run = open_.setdefault(r.file_name, [r.file_name, r.attempt_id, r.requested_at, 0, None, None])
+            run[3:5] = run[3] + 1, r.raised_error
+        elif r.file_name in open_:
+            expected.append(tuple([*open_.pop(r.file_name)[:5], r.requested_at]))
+    expected += map(tuple, open_.values())
+    found = [tuple(r) for r in jobs.load_incidents(spark, folder).collect()]
+    assert found and sorted(found, key=lambda r: r[1]) == sorted(expected, key=lambda r: r[1])
