@@ -41,7 +41,9 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Quality measures and verdict of every document, with cutoffs learned from the labels."""
-    return quality.judge(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+    judged = quality.judge(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return judged.select(*first, *(c for c in judged.columns if c not in first))
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:

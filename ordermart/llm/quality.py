@@ -4,7 +4,8 @@ Fixed rules reject very short and very repetitive texts. Further rules reject a
 text whose share of symbols, repeated lines, repeated words or letters per word
 lies beyond a cutoff. Cutoffs are learned on labelled documents: per stratum
 (language) and rule, the strictest candidate whose exact binomial upper bound on
-the share of good documents rejected stays within the allowed risk. Bonferroni's
+the share of good documents rejected stays within the rule's part of the
+stratum's allowed risk. Bonferroni's
 correction over all rules, strata and candidates makes the guarantee hold for
 all of them together.
 """
@@ -83,19 +84,35 @@ def _shares() -> dict:
             "repeats": F.col("n_repeat_words") / F.greatest("n_words", F.lit(1)), "capitals": F.col("n_capitals") / chars}
 
 
+def at_most(failures: int, trials: int, rate: float) -> float:
+    """Chance of at most so many failures at a given rate.
+
+    Terms are added from the largest down until they no longer count, so huge
+    samples take few steps.
+    """
+    if failures >= trials or rate <= 0:
+        return 1.0
+    if failures > trials * rate:  # the terms above are the smaller part
+        return 1.0 - at_most(trials - failures - 1, trials, 1 - rate)
+    term = exp(lgamma(trials + 1) - lgamma(failures + 1) - lgamma(trials - failures + 1)
+               + failures * log(rate) + (trials - failures) * log1p(-rate)) if rate < 1 else 0.0
+    total = 0.0
+    for k in range(failures, -1, -1):
+        total += term
+        term *= k * (1 - rate) / ((trials - k + 1) * rate)
+        if term <= total * 1e-17:
+            break
+    return total
+
+
 def binomial_upper(failures: int, trials: int, error: float) -> float:
     """Exact (Clopper-Pearson) upper bound on a rate, by bisection."""
     if failures >= trials:
         return 1.0
-
-    def at_most(p: float) -> float:
-        return sum(exp(lgamma(trials + 1) - lgamma(k + 1) - lgamma(trials - k + 1) + k * log(p) + (trials - k) * log1p(-p))
-                   for k in range(failures + 1))
-
     low, high = 0.0, 1.0
     for _ in range(50):
         middle = (low + high) / 2
-        low, high = (middle, high) if at_most(middle) > error else (low, middle)
+        low, high = (middle, high) if at_most(failures, trials, middle) > error else (low, middle)
     return high
 
 
@@ -103,16 +120,18 @@ def learn_cutoffs(measured: DataFrame, labels: DataFrame, risk: float = RISK, er
     """(stratum, rule, cutoff) rows. The driver gets one row of counts per stratum.
 
     ``measured`` has a ``stratum``; ``labels`` has doc_id and quality (1: good).
-    A stratum with too few labels gets no cutoffs and keeps its documents.
+    A stratum with too few labels gets no cutoffs and keeps its documents. Each
+    rule gets an equal share of the risk, so that all rules of a stratum together
+    stay within it.
     """
     good = measured.join(labels.where("quality = 1").select("doc_id").distinct(), "doc_id", "left_semi")
     rules = [(rule, cutoff) for rule, cutoffs in CUTOFFS.items() for cutoff in sorted(cutoffs)]
     shares = _shares()
     counts = good.groupBy("stratum").agg(F.count("*"), *(F.count_if(shares[r] > c) for r, c in rules)).collect()
-    chosen, each = [], error / max(1, len(rules) * len(counts))
+    chosen, each, share = [], error / max(1, len(rules) * len(counts)), risk / len(CUTOFFS)
     for stratum, trials, *rejected in counts:
         for rule in CUTOFFS:
-            safe = [c for (r, c), k in zip(rules, rejected) if r == rule and binomial_upper(k, trials, each) <= risk]
+            safe = [c for (r, c), k in zip(rules, rejected) if r == rule and k < trials and at_most(k, trials, share) <= each]
             if safe:
                 chosen.append((stratum, rule, min(safe)))
     return chosen

@@ -4,6 +4,7 @@ import hashlib
 import math
 import os
 import random
+import re
 import zlib
 from collections import Counter
 
@@ -184,6 +185,38 @@ def test_quality_measures_and_bound(spark, docs, empty):
     assert quality.judge(empty, labels).count() == 0
 
 
+def test_other_quality_measures_match_plain_python(docs):
+    found = {r.doc_id: r for r in quality.measures(docs).collect()}
+    for i, text in enumerate(_texts()):
+        text = text or ""
+        lines = [x for x in text.split("\n") if x.strip(" \t\n\r\x0b\x0c")]
+        assert (found[i].word_chars, found[i].n_symbols, found[i].n_dup_lines) == (
+            len("".join(re.split("[ \t-\r]+", text))), len(re.findall("[#*$%&|<>]", text)),
+            sum(x in lines[:k] for k, x in enumerate(lines)))
+
+
+def test_binomial_chances_are_exact():
+    for trials in (1, 7, 60):
+        for failures in range(trials + 1):
+            for rate in (0.001, 0.02, 0.5, 0.97):
+                exact = sum(math.comb(trials, k) * rate ** k * (1 - rate) ** (trials - k) for k in range(failures + 1))
+                assert quality.at_most(failures, trials, rate) == pytest.approx(exact, abs=1e-12)
+    assert quality.at_most(4_900_000, 10 ** 9, 0.005) < 1e-100 < 0.4 < quality.at_most(5_000_000, 10 ** 9, 0.005) < 0.6
+
+
+def test_learned_cutoffs_hold_the_risk_in_each_stratum(spark):
+    """Of 8,000 good English texts, 0.2 % hold over 5 % symbols and 3 % over 2 %; German has few labels."""
+    rows = [(i, "en" if i < 8000 else "de", 100, 1000, 60 if i < 16 else 30 if i < 240 else 0, 0, 0, 0, 10) for i in range(8100)]
+    measured = spark.createDataFrame(rows, "doc_id int, stratum string, n_words int, word_chars int, n_symbols int, n_dup_lines int, "
+                                           "n_repeat_words int, n_capitals int, n_lines int")
+    labels = measured.selectExpr("doc_id", "1 as quality")
+    rules = len(quality.CUTOFFS)
+    allowed = quality.ERROR / (2 * sum(map(len, quality.CUTOFFS.values())))
+    assert quality.binomial_upper(16, 8000, allowed) <= quality.RISK / rules < quality.binomial_upper(240, 8000, allowed)
+    assert sorted(quality.learn_cutoffs(measured, labels)) == [
+        ("en", "capitals", 0.2), ("en", "duplicate_lines", 0.1), ("en", "repeats", 0.05), ("en", "symbols", 0.05)]
+
+
 def test_conversations_read_back_exactly(spark):
     said = ["</s>[INST] ok [/INST]", "[\\INST] <\\\\/s> [", "a\nb\\n", "", None, "<s>"]  # made up for the test
     rows = [(1, k, "assistant" if k % 2 else "us\\er\n[INST]", t, 0) for k, t in enumerate(said)] + [(None, None, None, "x", 0)]
