@@ -111,6 +111,7 @@ def _luhn(digits):
 
 def test_rules_match_plain_patterns():
     rng = random.Random(2)
+    # Made-up pieces; the card number is the usual test number.
     parts = ["a", "1", "23", ".", "@", "-", "+", " ", "(", "255", "4111111111111111", "%", "é", "256", "000255"]
     for _ in range(20_000):
         text = "".join(rng.choices(parts, k=rng.randint(1, 25)))
