@@ -184,3 +184,13 @@ def test_forecast_beats_repeating_the_last_week(spark, data_root):
     repeated = sum(abs(sold.get((r.product_id, last), 0) - sold.get((r.product_id, r.week_start), 0)) for r in found)
     assert missed < 0.9 * repeated
     assert behaviour.sales_forecast(weekly.limit(0)).count() == 0
+
+
+def test_an_empty_table_gives_no_rows(spark, data_root):
+    folder = new_run_folder(spark, "tests")
+    spark.createDataFrame([], RAW_SCHEMA).write.parquet(f"{folder}/order_rows.parquet")
+    jobs.snapshot_files(spark, os.path.join(data_root, "sf0.001")).limit(0).write.parquet(f"{folder}/snapshot_files.parquet")
+    for job in (jobs.products_bought_together, jobs.customer_retention, jobs.price_changes, jobs.customer_identities,
+                jobs.order_value_quantiles, jobs.sales_forecast, jobs.order_quarantine, jobs.order_bursts_stream,
+                jobs.weekly_restatements, jobs.daily_refresh_runs, jobs.order_archive, jobs.customer_history):
+        assert job(spark, folder).count() == 0, job.__name__
