@@ -224,6 +224,18 @@ def test_conversations_read_back_exactly(spark):
     assert chat.read_turns(found[1].formatted) == [(r[2], r[3] or "") for r in rows[:-1]]
     assert chat.read_loss(found[1].formatted, found[1].loss_spans) == "".join(t or "" for t in said[1::2])
     assert chat.read_turns(found[None].formatted) == [("", "x")]
+    assert chat.format_conversations(spark.createDataFrame([], "conv_id int, turn int, role string, text string")).count() == 0
+
+
+def test_conversations_assembled_in_columns_equal_joined_strings(monkeypatch):
+    monkeypatch.setattr(chat, "COPIED_BYTES", 7)  # so that copies begin and end within texts
+    rng = random.Random(3)
+    turns = [(rng.choice(["user", "assistant", "", "né"]), rng.choice(["", "é" * 5, "日本 x", "plain text " * 4])) for _ in range(200)]
+    bounds = np.array([0, 0, *sorted(rng.sample(range(200), 30)), 200, 200])
+    formatted, spans = chat.assemble(*(pa.array(x) for x in zip(*turns)), bounds)
+    for text, marked, a, b in zip(formatted.to_pylist(), spans.to_pylist(), bounds[:-1], bounds[1:]):
+        assert text == "".join(f"[INST] {r}\n{t}{'</s>' if r == 'assistant' else '[/INST]'}" for r, t in turns[a:b])
+        assert [text[m["start"]:m["start"] + m["length"]] for m in marked] == [t for r, t in turns[a:b] if r == "assistant"]
 
 
 def test_licences(spark, empty):
@@ -248,8 +260,27 @@ def test_licences(spark, empty):
     ("free of charge to any person; copy of this software", ""),
 ])
 def test_common_notices(text, labels):
-    _, words = licenses._known_words(pa.array([text]))
-    assert licenses.scan(words[0], {})["labels"] == labels
+    _, at, words = licenses.known_words(pa.array([text]))
+    assert licenses.scan(at, words, licenses.Index(np.zeros(len(licenses.KNOWN))))[4].to_pylist() == [labels]
+
+
+def test_licences_equal_a_search_for_every_phrase():
+    """Texts made up of licence words and parts of notices, against plain string search."""
+    rng = random.Random(4)
+    parts = [" ".join(text) for _, text, _, _ in licenses.TEMPLATES] + [" ".join(x) for x in licenses.BASE] + licenses.KNOWN + ["x"] * 50
+    parts = [" ".join(p.split()[:rng.randint(1, 40)]) for p in parts] + parts
+    texts = [" ".join(rng.choices([p for p in parts if "spdx" not in p], k=rng.randint(0, 60))) for _ in range(300)]
+    _, at, words = licenses.known_words(pa.array(texts))
+    index = licenses.Index(np.array([rng.random() for _ in licenses.KNOWN]))
+    n_base, first, last, base, labels, score = (x.to_pylist() for x in licenses.scan(at, words, index))
+    for i, text in enumerate(texts):
+        own = text.split()
+        places = [(k, label) for phrase, label in licenses.BASE.items() for k in range(len(own)) if tuple(own[k:k + len(phrase)]) == phrase]
+        named = {label for label, _, key, _ in licenses.TEMPLATES if f" {' '.join(key)} " in f" {text} "}
+        assert (n_base[i], first[i], last[i]) == (len(places), min((k for k, _ in places), default=None), max((k for k, _ in places), default=None))
+        assert (base[i], labels[i]) == tuple(",".join(sorted(x)) for x in ({b for _, b in places}, {b for _, b in places} | named))
+        assert 0 <= score[i] <= 1 and (score[i] > 0) == bool(labels[i])
+    assert sum(map(bool, labels)) > 100
 
 
 def test_search_equals_full_scoring(docs, empty):
