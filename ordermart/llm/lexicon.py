@@ -86,11 +86,11 @@ def frequent_chunks(docs: DataFrame, limit: int = FREQUENT) -> list[bytes]:
     """The most frequent chunks over all documents, sorted."""
     def count(batches):
         for batch in (part for whole in batches for part in parts(whole, 0)):
-            codes, _, chunks = chunk_codes(batch.column(0).to_pylist())
+            codes, _, chunks = chunk_codes(batch.column(0))
             yield pa.RecordBatch.from_arrays([pa.array(chunks, pa.string()), pa.array(np.bincount(codes, minlength=len(chunks)))], ["chunk", "n"])
 
     counted = docs.select("text").where("text is not null").mapInArrow(count, "chunk string, n bigint")
-    top = counted.groupBy("chunk").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "chunk").limit(limit)
+    top = counted.groupBy("chunk").agg(F.sum("n").alias("n")).where("n > 0").orderBy(F.desc("n"), "chunk").limit(limit)
     return sorted(r.chunk.encode() for r in top.collect())
 
 
@@ -143,7 +143,7 @@ def encode_and_decode(docs: DataFrame, definition: str) -> DataFrame:
     def digests(texts: pa.Array) -> list:
         if not codec:
             codec.append(Codec(sent.value[0], np.load(SparkFiles.get(name), mmap_mode="r"), sent.value[1]))
-        codes, bounds, chunks = chunk_codes(texts.to_pylist())
+        codes, bounds, chunks = chunk_codes(texts)
         ids = codec[0].encode(chunks)
         written = [",".join(map(str, x)).encode() for x in ids]
         decoded = [b"".join(map(codec[0].bytes.__getitem__, x)) for x in ids]

@@ -13,11 +13,13 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import AddedToken, Tokenizer
 
 # Unicode's White_Space characters.
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 CHUNK = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+CUT = "\x00"  # marks the cuts of a text; texts that hold it are cut by the pattern
 PART = 20_000  # chunks encoded at a time
 MARK = "\x01\x02"  # stands between chunks; no end of it is a start of it
 REMEMBERED = 500_000
@@ -63,15 +65,24 @@ def encoder(definition: str) -> Encoder:
     return Encoder(definition)
 
 
-def chunk_codes(texts: list[str]) -> tuple[np.ndarray, np.ndarray, list[str]]:
-    """Chunks as numbers into a list of distinct chunks: (codes, bounds, distinct chunks)."""
-    seen: dict[str, int] = {}
-    codes, bounds = [], [0]
-    for text in texts:
-        own = np.fromiter((seen.setdefault(c, len(seen)) for c in CHUNK.findall(text)), np.int64)
-        codes.append(own)
-        bounds.append(bounds[-1] + len(own))
-    return np.concatenate(codes) if codes else np.empty(0, np.int64), np.array(bounds), list(seen)
+def chunk_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]:
+    """Chunks as numbers into a list of distinct chunks: (codes, bounds, distinct chunks).
+
+    Texts are cut before a blank or a line break that begins a run of white
+    space, and between a letter and a mark such as a comma, so that there are fewer distinct chunks.
+    """
+    if pc.any(pc.match_substring(texts, CUT)).as_py():
+        found = pa.array([CHUNK.findall(text) for text in texts.to_pylist()], pa.list_(pa.string()))
+    else:
+        for space in " \n":
+            texts = pc.replace_substring(texts, space, CUT + space)
+        texts = pc.replace_substring_regex(texts, r"(\pL)([,.;:!?])", rf"\1{CUT}\2")
+        found = pc.split_pattern(pc.replace_substring_regex(texts, f"([{SPACE}]){CUT}", "\\1"), CUT)
+    coded = found.flatten().dictionary_encode()
+    codes, chunks = coded.indices.to_numpy().astype(np.int64), coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+    full = codes != (chunks.index("") if "" in chunks else -1)
+    before = np.concatenate([[0], np.cumsum(full)])
+    return codes[full], before[found.offsets.to_numpy() - found.offsets[0].as_py()], chunks
 
 
 def read_definition(path: str) -> str:
@@ -81,7 +92,7 @@ def read_definition(path: str) -> str:
 
 def token_counts(texts: pa.Array, definition: str) -> np.ndarray:
     """Number of tokens of each text."""
-    codes, bounds, chunks = chunk_codes(texts.to_pylist())
+    codes, bounds, chunks = chunk_codes(texts)
     lengths = np.diff(encoder(definition).encode(chunks)[1])
     total = np.concatenate([[0], np.cumsum(lengths[codes])]).astype(np.int64)
     return total[bounds[1:]] - total[bounds[:-1]]
