@@ -22,7 +22,7 @@ CHUNK = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 CUT = "\x00"  # marks the cuts of a text; texts that hold it are cut by the pattern
 PART = 20_000  # chunks encoded at a time
 MARK = "\x01\x02"  # stands between chunks; no end of it is a start of it
-REMEMBERED = 500_000
+REMEMBERED = 690_000  # what a Python dict holds before it doubles
 
 
 class Encoder:
@@ -47,7 +47,7 @@ class Encoder:
 
     def encode(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the chunks, and where each chunk's ids begin."""
-        ids = [self.known.get(c) for c in chunks]
+        ids = list(map(self.known.get, chunks))
         new = [i for i, x in enumerate(ids) if x is None]
         for at in range(0, len(new), PART):
             part = new[at:at + PART]
@@ -56,7 +56,7 @@ class Encoder:
         for i in new[:max(0, REMEMBERED - len(self.known))]:
             if len(chunks[i]) <= 40:
                 self.known[chunks[i]] = ids[i]
-        return np.frombuffer(b"".join(ids), np.uint32), np.cumsum([0, *(len(x) // 4 for x in ids)], dtype=np.int64)
+        return np.frombuffer(b"".join(ids), np.uint32), np.concatenate([[0], np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids)) // 4)])
 
 
 @lru_cache(maxsize=2)
