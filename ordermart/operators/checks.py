@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.functions import (
-    field_text, is_digits, is_money_text, is_whole_text, items_array, json_kind,
-    strict_date, to_money, to_quantity,
+    is_digits, is_money_text, is_whole_text, items_array, items_fields, json_kind,
+    strict_date, to_money, to_quantity, value_text,
 )
-from ordermart.operators.models import Models, order_elements, weekly_product_measures
+from ordermart.operators.models import Models, weekly_product_measures
 
 # Declared not-null checks: relation -> checked columns (43 in all).
 NOT_NULL = (
@@ -154,28 +154,24 @@ def items_not_arrays(stg: DataFrame) -> DataFrame:
     return stg.where(n == 0).select("order_id")
 
 
-def _is_json_string(item: Column, key: str) -> Column:
-    return F.coalesce(json_kind(F.try_variant_get(item, f"$.{key}", "variant")) == "STRING",
-                      F.lit(False))
-
-
 def keeps_item_contract(item: Column) -> Column:
-    """Whether an array element is an object with a product code and name, a
-    whole positive quantity and an unsigned price."""
-    qty, price = field_text(item, "quantity"), field_text(item, "price")
+    """Whether an element of ``items_fields`` is an object with a product code
+    and name, a whole positive quantity and an unsigned price."""
+    qty, price = value_text(item["quantity"]), value_text(item["price"])
 
     def good_text(key: str) -> Column:
-        return _is_json_string(item, key) & (F.coalesce(F.trim(field_text(item, key)), F.lit("")) != "")
+        return (F.coalesce(json_kind(item[key]) == "STRING", F.lit(False))
+                & (F.coalesce(F.trim(F.try_variant_get(item[key], "$", "string")), F.lit("")) != ""))
 
-    return (F.coalesce(json_kind(item).startswith("OBJECT"), F.lit(False))
-            & good_text("product_id") & good_text("product_name")
+    return (good_text("product_id") & good_text("product_name")
             & is_whole_text(qty) & F.coalesce(to_quantity(qty) > 0, F.lit(False))
             & is_money_text(price) & to_money(price).isNotNull())
 
 
 def item_contract_violations(stg: DataFrame) -> DataFrame:
     """Array elements that break the item contract, as (order_id, line_number)."""
-    return order_elements(stg, "order_id").where(~keeps_item_contract(F.col("item"))).select("order_id", "line_number")
+    elements = stg.select("order_id", F.posexplode(items_fields("order_items")).alias("line_number", "item"))
+    return elements.where(~keeps_item_contract(F.col("item"))).select("order_id", "line_number")
 
 
 def order_item_grain_violations(fct_items: DataFrame) -> DataFrame:
