@@ -73,6 +73,13 @@ def test_a_stop_at_any_step_never_mixes_runs(spark, deliveries, monkeypatch, ste
     assert shown(DailyRuns(spark, home, "tests_daily").run_all(deliveries)) == EXPECTED
 
 
+def test_waiting_days_are_loaded_in_one_pass(spark, deliveries, monkeypatch):
+    loads, load = [], daily.load_snapshots
+    monkeypatch.setattr(daily, "load_snapshots", lambda *args: loads.append(1) or load(*args))
+    assert shown(DailyRuns(spark, new_run_folder(spark, "tests"), "tests_daily").run_all(deliveries)) == EXPECTED
+    assert len(loads) == 1
+
+
 def test_no_deliveries_give_no_runs(spark, deliveries):
     assert DailyRuns(spark, new_run_folder(spark, "tests")).run_all(deliveries.limit(0)).count() == 0
 
