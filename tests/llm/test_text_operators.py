@@ -123,6 +123,29 @@ def test_similar_documents_meet_across_shards(spark):
     assert sum(bool(held[i] & held[i + 600]) for i in range(600)) > 500
 
 
+def test_packing_counts_terms_over_all_documents(spark):
+    texts = [(i, f"Common{i % 2} word, pair{i // 2}\n again again") for i in range(24_000)]
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string").repartition(4)
+    read = packing.tokenized(docs, _definition("word_bpe_49k.json"), "<u2")
+    ranked = packing.shared_terms(read.where("ids is null"))
+    assert len(ranked) == 12_000 + 5  # each pair, common0, common1, "word", the comma and "again"
+
+
+def test_stored_ids_give_the_same_terms(spark):
+    texts = ["", " ", "one two  two", "two, one\nthree"] * 5
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").coalesce(1)
+    rows = packing.tokenized(docs, _definition("word_bpe_49k.json"), "<u2").toArrow()
+    stored = rows.filter(rows["ids"].is_valid())
+    _, _, terms, bounds = packing._read(stored["ids"], stored["starts"], "<u2")
+    assert np.diff(bounds).tolist() == [0, 0, 3, 4] * 5
+    held = {}
+    for a, b in zip(bounds[:-1], bounds[1:]):
+        for term in set(terms[a:b].tolist()):
+            held[term] = held.get(term, 0) + 1
+    counted = rows.filter(rows["ids"].is_null()).to_pylist()
+    assert held == {t: n for r in counted for t, n in zip(np.frombuffer(r["terms"], np.uint32).tolist(), np.frombuffer(r["held"], np.int64).tolist())}
+
+
 def test_encoding_equals_the_library(docs, empty):
     tokenizer = Tokenizer.from_str(_definition("byte_bpe_50k.json"))
     found = {r.doc_id: tuple(r)[1:] for r in lexicon.encode_and_decode(docs, _definition("byte_bpe_50k.json")).collect()}
