@@ -74,11 +74,13 @@ def price_changes(lines: DataFrame) -> DataFrame:
     Lines are compared within each product and day; only a day's first line
     looks back, to the last line of the product's previous day. So a product
     on a third of all lines is spread over its days, and only one row per day
-    is ordered by product alone.
+    is ordered by product alone. The distinct lines are stored once, since
+    three steps read them: no step makes the lines again, and no task groups
+    lines and compares them at the same time.
     """
     place = ["product_id", "order_date", "order_id", "line_number"]
     complete = lines.dropna(subset=[*place, "unit_price"]).select(*place, "unit_price")
-    once = complete.repartition("product_id", "order_date").groupBy(*place).agg(F.max("unit_price").alias("unit_price"))
+    once = complete.repartition("product_id", "order_date").groupBy(*place).agg(F.max("unit_price").alias("unit_price")).checkpoint()
     within = Window.partitionBy("product_id", "order_date").orderBy("order_id", "line_number")
     compared = once.select("*", F.lag("unit_price").over(within).alias("previous_price"))
     days = once.groupBy("product_id", "order_date").agg(F.max(F.struct("order_id", "line_number", "unit_price")).alias("last"))

@@ -95,6 +95,14 @@ def test_a_price_after_zero_has_no_ratio(spark):
     assert [tuple(r[4:]) for r in behaviour.price_changes(lines).collect()] == [(dt.date(2024, 1, 1), Decimal(0), Decimal(3), None)]
 
 
+def test_price_changes_read_the_lines_once(spark):
+    lines = spark.range(40).selectExpr("'A' product_id", "date'2024-01-01' order_date", "id order_id", "explode(array(0, 1)) line_number",
+                                       "cast(id % 2 + 1 as decimal(18,2)) unit_price")
+    found = behaviour.price_changes(lines)
+    assert found.count() == 39
+    assert "Generate" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 @pytest.fixture(scope="module")
 def orders(spark, folder):
     return models.stg_orders(jobs.raw_orders(spark, folder)).drop("order_items").collect()
