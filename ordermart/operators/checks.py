@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.functions import (
-    is_digits, is_money_text, is_whole_text, items_array, items_fields, json_kind,
-    strict_date, to_money, to_quantity, value_text,
+    is_digits, is_money_text, is_whole_text, items_array, items_fields, json_kind, line_revenue,
+    plain_text, strict_date, to_money, to_quantity,
 )
 from ordermart.operators.models import Models, weekly_product_measures
 
@@ -154,24 +154,39 @@ def items_not_arrays(stg: DataFrame) -> DataFrame:
     return stg.where(n == 0).select("order_id")
 
 
-def keeps_item_contract(item: Column) -> Column:
-    """Whether an element of ``items_fields`` is an object with a product code
-    and name, a whole positive quantity and an unsigned price."""
-    qty, price = value_text(item["quantity"]), value_text(item["price"])
+def judged_items(items: Column | str) -> Column:
+    """Each element of the parsed items as a struct of ``good``, whether it keeps the
+    item contract, and ``revenue``, its quantity times price.
 
-    def good_text(key: str) -> Column:
-        return (F.coalesce(json_kind(item[key]) == "STRING", F.lit(False))
-                & (F.coalesce(F.trim(F.try_variant_get(item[key], "$", "string")), F.lit("")) != ""))
-
-    return (good_text("product_id") & good_text("product_name")
-            & is_whole_text(qty) & F.coalesce(to_quantity(qty) > 0, F.lit(False))
-            & is_money_text(price) & to_money(price).isNotNull())
+    A good element is an object with a product code and name, a whole positive
+    quantity and an unsigned price. Array functions evaluate an expression anew
+    wherever it stands, so each step reads only what the step before worked out.
+    """
+    def text(value: Column) -> Column:
+        return F.try_variant_get(value, "$", "string")
+
+    def good_text(value: Column) -> Column:
+        return (F.coalesce(json_kind(value) == "STRING", F.lit(False))
+                & (F.coalesce(F.trim(text(value)), F.lit("")) != ""))
+
+    read = F.transform(items_fields(items), lambda e: F.struct(
+        (good_text(e["product_id"]) & good_text(e["product_name"])).alias("named"), e["quantity"].alias("quantity"),
+        text(e["quantity"]).alias("quantity_text"), e["price"].alias("price"), text(e["price"]).alias("price_text")))
+    texts = F.transform(read, lambda e: F.struct(
+        e["named"].alias("named"), plain_text(e["quantity_text"], e["quantity"]).alias("quantity"),
+        plain_text(e["price_text"], e["price"]).alias("price")))
+    typed = F.transform(texts, lambda e: F.struct(
+        (e["named"] & is_whole_text(e["quantity"]) & is_money_text(e["price"])).alias("well_formed"),
+        to_quantity(e["quantity"]).alias("quantity"), to_money(e["price"]).alias("price")))
+    return F.transform(typed, lambda e: F.struct(
+        (e["well_formed"] & F.coalesce(e["quantity"] > 0, F.lit(False)) & e["price"].isNotNull()).alias("good"),
+        line_revenue(e["quantity"], e["price"]).alias("revenue")))
 
 
 def item_contract_violations(stg: DataFrame) -> DataFrame:
     """Array elements that break the item contract, as (order_id, line_number)."""
-    elements = stg.select("order_id", F.posexplode(items_fields("order_items")).alias("line_number", "item"))
-    return elements.where(~keeps_item_contract(F.col("item"))).select("order_id", "line_number")
+    elements = stg.select("order_id", F.posexplode(judged_items("order_items")).alias("line_number", "item"))
+    return elements.where(~F.col("item.good")).select("order_id", "line_number")
 
 
 def order_item_grain_violations(fct_items: DataFrame) -> DataFrame:

@@ -12,8 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.functions import items_fields, line_revenue, to_id, to_money, to_quantity, value_text, with_parsed_items
-from ordermart.operators.checks import MONEY_TOLERANCE, breaks_raw_contract, keeps_item_contract, quality_report
+from ordermart.functions import to_id, to_money, with_parsed_items
+from ordermart.operators.checks import MONEY_TOLERANCE, breaks_raw_contract, judged_items, quality_report
 from ordermart.plans.marts import Build, mart_build
 from ordermart.schema import RAW_COLUMNS
 
@@ -40,12 +40,8 @@ def judge_rows(raw: DataFrame) -> DataFrame:
     """
     rows = raw.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     parsed = with_parsed_items(rows, "order_items", "_items")
-    elements = items_fields("_items")
     typed = parsed.select(*RAW_COLUMNS, "copies", to_id("order_id").alias("_id"), to_money("order_total").alias("_total"),
-                          F.coalesce(F.transform(elements, lambda e: F.struct(
-                              keeps_item_contract(e).alias("good"),
-                              line_revenue(to_quantity(value_text(e["quantity"])), to_money(value_text(e["price"]))).alias("revenue"),
-                          )), F.array()).alias("_lines"))
+                          F.coalesce(judged_items("_items"), F.array()).alias("_lines"))
     money = "decimal(38,2)"
     lines_total = F.aggregate("_lines", F.lit(0).cast(money), lambda total, line: (total + line.revenue).cast(money))
     off = F.coalesce(F.abs(F.col("_total") - lines_total) > F.lit(MONEY_TOLERANCE).cast("decimal(3,2)"), F.lit(True))

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordermart import jobs
+from ordermart.functions import parse_items
 from ordermart.operators import checks, models
 from ordermart.schema import RAW_SCHEMA
 
@@ -102,3 +103,12 @@ def test_weekly_flags_ties_and_null_names(clean):
 def test_not_null_counts_on_delivered_rows(spark, data_root):
     got = jobs.not_null_violations(spark, os.path.join(data_root, "odd")).collect()
     assert len(got) == 43 and all(r.null_rows >= 0 for r in got)
+
+
+def test_judged_items(spark):
+    cases = [(line(), True, "10.00"), (line(qty='"2.0"'), True, "20.00"), (line(price="1E+1"), True, "10.00"), ("7", False, None),
+             (line(qty="null"), False, None), (line(qty="-1"), False, "-10.00"), (line(pid="12"), False, "10.00")]
+    text = spark.createDataFrame([(items(*[c[0] for c in cases]),), ("{}",), (None,)], "text string")
+    found = [r.lines for r in text.select(checks.judged_items(parse_items("text")).alias("lines")).collect()]
+    assert found[1:] == [None, None]
+    assert [(e.good, e.revenue and str(e.revenue)) for e in found[0]] == [c[1:] for c in cases]
