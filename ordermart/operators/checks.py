@@ -100,10 +100,15 @@ def _as_text(c: Column) -> Column:
 
 
 def duplicate_keys(m: Models) -> DataFrame:
-    """Non-NULL key values occurring in more than one row, for the 8 keys."""
+    """Non-NULL key values occurring in more than one row, for the 8 keys.
+
+    Keys are grouped together with their hash. Numbered keys shrink to a fraction
+    when shuffled, and Spark sizes its tasks by shuffled bytes; a hash does not
+    shrink, so a task gets no more keys than its memory should hold.
+    """
     parts = [
-        relation(m, rel).where(F.col(col).isNotNull())
-        .groupBy(_as_text(F.col(col)).alias("key_value")).agg(F.count(F.lit(1)).alias("n"))
+        relation(m, rel).where(F.col(col).isNotNull()).select(_as_text(F.col(col)).alias("key_value"))
+        .groupBy(F.xxhash64("key_value"), "key_value").agg(F.count(F.lit(1)).alias("n"))
         .where(F.col("n") > 1)
         .select(F.lit(rel).alias("relation"), F.lit(col).alias("column_name"), "key_value", "n")
         for rel, col in UNIQUE

@@ -105,6 +105,24 @@ def test_not_null_counts_on_delivered_rows(spark, data_root):
     assert len(got) == 43 and all(r.null_rows >= 0 for r in got)
 
 
+def test_tasks_get_no_more_keys_than_their_memory_should_hold(spark, clean):
+    # 40,000 numbered orders, each delivered twice, whose plain keys would shrink to fit few tasks.
+    many = spark.range(80_000).select((F.col("id") % 40_000).cast("string").alias("order_id"))
+    settings = {"spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+                "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k"}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        found = (checks.duplicate_keys(replace(clean, raw=many)).where("relation = 'order_rows' and n = 2")
+                 .groupBy(F.spark_partition_id()).count().collect())
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+    assert sum(r["count"] for r in found) == 40_000
+    assert max(r["count"] for r in found) < 6_000
+
+
 def test_judged_items(spark):
     cases = [(line(), True, "10.00"), (line(qty='"2.0"'), True, "20.00"), (line(price="1E+1"), True, "10.00"), ("7", False, None),
              (line(qty="null"), False, None), (line(qty="-1"), False, "-10.00"), (line(pid="12"), False, "10.00")]
