@@ -336,6 +336,27 @@ def test_equal_texts_give_k_rows(spark, monkeypatch):
         assert sorted((r.rank, r.doc_id) for r in found if r.query_id == 7) == sorted([*((i, i) for i in range(1, 11)), (1, 7), (2, 9000)])
 
 
+def test_estimates_lose_no_best_document(monkeypatch):
+    rng = random.Random(5)
+    texts = [" ".join(f"w{int(rng.paretovariate(.4)) % 5000}" for _ in range(rng.randint(5, 90))) for _ in range(600)]
+    shard, k = search.Shard(pa.array(texts), 45.0), 5
+    words, code, bounds = search.word_terms(pa.array([*texts[:60], "unknown", ""]))
+    own = [np.unique(code[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
+    rarity, codes, bounds = np.random.default_rng(5).random(len(words)) * 9 + .1, np.concatenate(own), np.cumsum([0, *map(len, own)])
+    best = [shard.top(words[x], rarity[x], k) for x in own]
+    last = np.array([scores[-1] if len(scores) == k else 0 for _, scores in best])
+    for cells in (1_000_000, 2_000):  # one batch of queries, then several
+        monkeypatch.setattr(search, "BATCH_CELLS", cells)
+        for least in (np.zeros(len(own)), last):
+            near = dict(shard.candidates(words, rarity, codes, bounds, least, k))
+            assert set(near) == set(range(60))
+            for query, docs in near.items():
+                found = shard.top(words[own[query]], rarity[own[query]], k, docs)
+                assert [x.tolist() for x in found] == [x.tolist() for x in best[query]]
+        beyond = list(shard.candidates(words, rarity, codes, bounds, last * 1.01 + 1e-9, k))
+        assert all(len(docs) < k for query, docs in beyond if query < 60)  # what cannot enter the result is not returned
+
+
 def test_rollup_counts_repeated_batches_once(spark, docs, tmp_path):
     store = str(tmp_path)
     counts = token_rollup.count_tokens(docs, _definition("byte_bpe_50k.json"), "v1").cache()
